@@ -386,3 +386,23 @@ FROM (SELECT reference_evaluation_panel, count(DISTINCT oaire_result_id) AS work
              count(DISTINCT CASE WHEN oaire_result_id IN (SELECT oaire_result_id FROM unknown_only)
                                  THEN oaire_result_id END) AS unknown_only
       FROM cd GROUP BY reference_evaluation_panel) t""")
+
+
+def _validation(table: str, first: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, r.rule, r.violations
+FROM (SELECT count(*) AS n, count(*) FILTER (WHERE {first} IS NULL) AS nulls,
+             (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) d) AS distinct_rows
+      FROM {table}) s,
+     (VALUES ('rows'), ('null_key'), ('repeated_row')) v(rule_name),
+     LATERAL (SELECT v.rule_name AS rule,
+                     CAST(CASE v.rule_name WHEN 'rows' THEN s.n WHEN 'null_key' THEN s.nulls
+                          ELSE s.n - s.distinct_rows END AS BIGINT) AS violations) r"""
+
+
+EXTRACT_VALIDATION_SQL = "\nUNION ALL\n".join(_validation(t, c) for t, c in [
+    ("grants", "grant_id"), ("funder_project", "project_number"),
+    ("graph_project", "oaire_project_id"), ("result", "oaire_result_id"),
+    ("result_project", "oaire_result_id"), ("result_urls", "oaire_result_id"),
+    ("result_pids", "oaire_result_id"), ("final_pubs", "oaire_id"), ("oa_snapshot", "doi"),
+    ("datasources", "id"), ("registry", "opendoar_uri"), ("funder_datasets", "dataset_id")])
