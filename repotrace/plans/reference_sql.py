@@ -406,3 +406,17 @@ EXTRACT_VALIDATION_SQL = "\nUNION ALL\n".join(_validation(t, c) for t, c in [
     ("result_project", "oaire_result_id"), ("result_urls", "oaire_result_id"),
     ("result_pids", "oaire_result_id"), ("final_pubs", "oaire_id"), ("oa_snapshot", "doi"),
     ("datasources", "id"), ("registry", "opendoar_uri"), ("funder_datasets", "dataset_id")])
+
+URL_STREAM_HOST_COUNTS_SQL = URL_HOSTS_SQL
+URL_STREAM_DAILY_SOURCE_COUNTS_SQL = with_chain("""
+SELECT data_source_id, CAST(collected_at AS DATE) AS day, count(*) AS rows,
+       count(DISTINCT oaire_result_id) AS works
+FROM result_urls GROUP BY 1, 2""")
+URL_STREAM_DEDUP_SQL = with_chain("""
+SELECT DISTINCT oaire_result_id, oaire_url, data_source_id, collected_at FROM result_urls""")
+LINK_STREAM_GRANT_WORKS_SQL = with_chain("""
+SELECT p.corda_id, count(DISTINCT rp.oaire_result_id) AS works
+FROM result_project rp JOIN funded_projects p ON p.oaire_project_id = rp.oaire_project_id
+WHERE p.corda_id IS NOT NULL
+GROUP BY p.corda_id""")
+DEPOSIT_MONTHLY_MERGE_SQL = FUNDED_WORK_URLS_SQL

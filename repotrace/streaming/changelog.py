@@ -1,0 +1,73 @@
+"""A batch-keyed change log for streaming aggregates in update mode.
+
+Each micro-batch appends the keys whose aggregate changed, with their new values, to a folder
+named after the batch id, then adds a commit marker. A batch that runs again after a restart
+finds its marker and writes nothing, so no change is applied twice. The current table is,
+per key, the row of the newest batch that mentions it.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class ChangeLog:
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.keys = list(keys)
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _fs(self, path: str):
+        p = self._Path(path)
+        return p.getFileSystem(self._conf), p
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.folder}/_commits/{batch_id:020d}"
+
+    def committed(self) -> list[int]:
+        fs, folder = self._fs(f"{self.folder}/_commits")
+        if not fs.exists(folder):
+            return []
+        return sorted(int(s.getPath().getName()) for s in fs.listStatus(folder))
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        fs, marker = self._fs(self._marker(batch_id))
+        if fs.exists(marker):
+            return
+        path = f"{self.folder}/batch={batch_id:020d}"
+        df.withColumn("__batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(
+            f"{path}/attempt-{time.time_ns():020d}-{_uid()}")
+        fs.create(marker, False).close()
+
+    def current(self, schema_of: DataFrame | None = None) -> DataFrame:
+        """Per key, the values written by the newest committed batch."""
+        batches = self.committed()
+        if not batches:
+            if schema_of is None:
+                raise FileNotFoundError(f"no committed batch in {self.folder}")
+            return schema_of.limit(0)
+        paths = []
+        fs, _ = self._fs(self.folder)
+        for b in batches:
+            folder = self._Path(f"{self.folder}/batch={b:020d}")
+            attempts = [s.getPath().toString() for s in fs.listStatus(folder)
+                        if s.getPath().getName().startswith("attempt-")]
+            # attempts are named in time order; the last one is the attempt that committed
+            paths.append(sorted(attempts)[-1])
+        rows = self.spark.read.parquet(*paths)
+        values = [c for c in rows.columns if c not in self.keys and c != "__batch"]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col("__batch")).alias("__v"))
+        return latest.select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+
+
+def _uid() -> str:
+    import uuid
+    return uuid.uuid4().hex[:12]
