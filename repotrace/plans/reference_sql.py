@@ -420,3 +420,34 @@ FROM result_project rp JOIN funded_projects p ON p.oaire_project_id = rp.oaire_p
 WHERE p.corda_id IS NOT NULL
 GROUP BY p.corda_id""")
 DEPOSIT_MONTHLY_MERGE_SQL = FUNDED_WORK_URLS_SQL
+
+GRANT_LINEAGE_PANEL_SQL = """
+WITH RECURSIVE walk(start, cur, path, steps) AS (
+  SELECT grant_id, grant_id, [grant_id], 0 FROM grants
+  UNION ALL
+  SELECT w.start, g.grant_id, list_append(w.path, g.grant_id), w.steps + 1
+  FROM walk w
+  JOIN grants c ON c.grant_id = w.cur
+  JOIN grants g ON g.grant_id = c.original_grant
+  WHERE NOT list_contains(w.path, g.grant_id))
+SELECT w.start AS grant_id,
+       arg_min(g.reference_evaluation_panel, w.steps)
+         FILTER (WHERE g.reference_evaluation_panel IS NOT NULL) AS reference_evaluation_panel,
+       CAST(min(w.steps) FILTER (WHERE g.reference_evaluation_panel IS NOT NULL) AS INTEGER)
+         AS hops,
+       arg_max(w.cur, w.steps) AS root_grant
+FROM walk w JOIN grants g ON g.grant_id = w.cur
+GROUP BY w.start"""
+
+WORK_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE m AS (
+  SELECT DISTINCT oaire_result_id AS w,
+         coalesce(pid_type, '<none>') || ' ' || lower(trim(pid)) AS p
+  FROM result_pids),
+e AS (SELECT DISTINCT a.w AS src, b.w AS dst FROM m a JOIN m b ON a.p = b.p),
+reach(src, dst) AS (
+  SELECT src, dst FROM e
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN e ON e.src = r.dst)
+SELECT src AS oaire_result_id, min(dst) AS cluster_id, count(DISTINCT dst) AS cluster_size
+FROM reach GROUP BY src"""
