@@ -76,11 +76,20 @@ def _programme_links(projects: DataFrame, result_project: DataFrame,
     return result_project.join(keep, "oaire_project_id", "inner")
 
 
+def _work_keyed(links: DataFrame) -> DataFrame:
+    """Distinct link rows, hash-partitioned by work id.
+
+    Partitioning by the work id first lets the deduplication and the following joins on the
+    work id share one shuffle, instead of one shuffle on all columns and another on the id.
+    """
+    return links.repartition("oaire_result_id").distinct()
+
+
 def funded_work_urls(projects: DataFrame, result_project: DataFrame, result_urls: DataFrame,
                      result: DataFrame) -> DataFrame:
     """Distinct (work, hosting source, grant, URL, host) of programme works, with work type."""
-    links = (_programme_links(projects, result_project)
-             .select("oaire_result_id", "corda_id").distinct())
+    links = _work_keyed(_programme_links(projects, result_project)
+                        .select("oaire_result_id", "corda_id"))
     urls = result_urls.select("oaire_result_id", "data_source_id", "oaire_url",
                               url_host("oaire_url").alias("domain"))
     works = result.select("oaire_result_id", "oaire_result_type")
@@ -91,9 +100,9 @@ def funded_work_urls(projects: DataFrame, result_project: DataFrame, result_urls
 def funded_work_pids(projects: DataFrame, result_project: DataFrame, result_pids: DataFrame,
                      result: DataFrame) -> DataFrame:
     """Distinct persistent identifiers of programme works with project, grant and type."""
-    links = (_programme_links(projects, result_project, ("funding_stream",))
-             .select("oaire_result_id", "oaire_project_id", "oaire_datasrc_id", "corda_id",
-                     "funding_stream").distinct())
+    links = _work_keyed(_programme_links(projects, result_project, ("funding_stream",))
+                        .select("oaire_result_id", "oaire_project_id", "oaire_datasrc_id",
+                                "corda_id", "funding_stream"))
     works = result.select("oaire_result_id", "oaire_result_type")
     return (links.join(result_pids, "oaire_result_id").join(works, "oaire_result_id")
             .select("oaire_result_id", "oaire_project_id", "oaire_datasrc_id", "corda_id",
@@ -110,7 +119,7 @@ def funded_work_dois(work_pids: DataFrame) -> DataFrame:
 def funded_work_dois_direct(projects: DataFrame, result_project: DataFrame,
                             result_pids: DataFrame, result: DataFrame) -> DataFrame:
     """Distinct DOIs of programme works, reading only the DOI rows of the identifier table."""
-    links = _programme_links(projects, result_project).select("oaire_result_id").distinct()
+    links = _work_keyed(_programme_links(projects, result_project).select("oaire_result_id"))
     dois = (result_pids.where(F.col("pid_type") == DOI_TYPE)
             .select("oaire_result_id", F.col("pid").alias("doi")))
     works = result.select("oaire_result_id", "oaire_result_type")

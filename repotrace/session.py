@@ -38,7 +38,7 @@ def build_session(master: str | None = None, app_name: str = "repotrace",
         builder = builder.master(master)
     for key, value in SCALE_SETTINGS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():

@@ -26,8 +26,8 @@ def arriving(spark: SparkSession, source: str, table: str,
              max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of Parquet files with the table's declared schema.
 
-    ``source`` is a folder that files arrive in, or a single Parquet file (its folder is
-    watched for that file name only).
+    ``source`` is a folder that files arrive in (subfolders included), or a single Parquet
+    file (its folder is watched for that file name only).
     """
     reader = spark.readStream.schema(EXTRACTS[table])
     if max_files_per_trigger:
@@ -35,7 +35,7 @@ def arriving(spark: SparkSession, source: str, table: str,
     if source.endswith(".parquet"):
         folder, name = os.path.split(source.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+    return reader.option("recursiveFileLookup", "true").parquet(source)
 
 
 def _run_update(df: DataFrame, log: ChangeLog, checkpoint: str) -> None:
