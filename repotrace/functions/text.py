@@ -15,9 +15,14 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters treated as white space around values: blank, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trim_space(c: Column | str) -> Column:
-    """Remove surrounding white space (any kind, not only blanks)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    """Remove surrounding white space (any of WHITE_SPACE, not only blanks)."""
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def url_host(url: Column | str) -> Column:

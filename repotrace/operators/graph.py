@@ -1,8 +1,8 @@
 """Iterative graph algorithms on DataFrames: chain following and connected components.
 
 Both loop on the driver over rounds, but every round is a distributed join or aggregate over
-the whole edge set; the driver only checks whether another round is needed. Every few rounds
-the working table is checkpointed to the shared checkpoint folder, which cuts the lineage so
+the whole edge set; the driver only checks whether another round is needed. Every round the
+working table is checkpointed to the shared checkpoint folder, which cuts the lineage so
 a lost executor recomputes from the last checkpoint instead of from round one.
 """
 
@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from repotrace.session import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 3
-
-
-def _cut(df: DataFrame, round_number: int) -> DataFrame:
-    if round_number % CHECKPOINT_EVERY == 0:
+def _cut(df: DataFrame, round_number: int = 0, every: int = 1) -> DataFrame:
+    """Checkpoint (reliably, to the shared folder) every ``every`` rounds."""
+    if round_number % every == 0:
         ensure_checkpoint_dir(df.sparkSession)
         return df.checkpoint(eager=True)
     return df
@@ -31,17 +29,18 @@ def follow_chains(nodes: DataFrame, node: str, parent: str, value: str,
     ``root`` the last node on the path.
 
     One round advances every unfinished walk by one link with a join against the node
-    table; walks carry their visited nodes, so cycles stop at the first repeat.
+    table; walks carry their visited nodes, so cycles stop at the first repeat. The
+    unfinished walks are checkpointed every round, so each round starts from written data.
     """
     table = nodes.select(F.col(node).alias("__id"), F.col(parent).alias("__parent"),
                          F.col(value).alias("__value"))
     known = table.select(F.col("__id").alias("__next_id"), F.col("__parent").alias("__next_parent"),
                          F.col("__value").alias("__next_value"))
-    walks = table.select(
+    walks = _cut(table.select(
         F.col("__id").alias("start"), F.col("__id").alias("cur"),
         F.col("__parent").alias("next"), F.array(F.col("__id")).alias("path"),
         F.lit(0).alias("steps"), F.col("__value").alias("found"),
-        F.when(F.col("__value").isNotNull(), F.lit(0)).alias("found_hops"))
+        F.when(F.col("__value").isNotNull(), F.lit(0)).alias("found_hops")), 0)
     finished = []
     for round_number in range(1, max_rounds + 1):
         step = walks.join(known, F.col("next") == F.col("__next_id"), "left")
@@ -57,7 +56,7 @@ def follow_chains(nodes: DataFrame, node: str, parent: str, value: str,
             F.coalesce(F.col("found"), F.col("__next_value")).alias("found"),
             F.when(F.col("found").isNotNull(), F.col("found_hops"))
             .when(F.col("__next_value").isNotNull(), F.col("steps") + 1).alias("found_hops"))
-        walks = _cut(walks, round_number)
+        walks = _cut(walks, 0)
         if walks.isEmpty():
             break
     else:
