@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Host of a URL after trimming and lower-casing: an optional scheme (a letter, then letters,
-# digits, '+', '.', '-', then '://'), optional user info up to '@', then the host up to the
-# first '/', '?', '#' or ':'. Works for URLs written without a scheme too.
-URL_HOST_PATTERN = r"^(?:[a-z][a-z0-9+.\-]*://)?(?:[^/?#@]*@)?([^/?#:]*)"
+# Host of a URL: after optional leading white space, an optional scheme (a letter, then
+# letters, digits, '+', '.', '-', then '://'), optional user info up to '@', then the host up
+# to the first '/', '?', '#' or ':'. Case-insensitive, so only the host is lower-cased
+# afterwards, never the whole (possibly very long) URL. Works for URLs without a scheme.
+URL_HOST_PATTERN = r"(?i)^\s*(?:[a-z][a-z0-9+.\-]*://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 
 def col_of(c: Column | str) -> Column:
@@ -26,8 +27,13 @@ def trim_space(c: Column | str) -> Column:
 
 
 def url_host(url: Column | str) -> Column:
-    """The lower-cased host of a URL, NULL for a NULL or empty URL or an empty host."""
-    host = F.regexp_extract(F.lower(trim_space(url)), URL_HOST_PATTERN, 1)
+    """The lower-cased host of a URL, NULL for a NULL or empty URL or an empty host.
+
+    Same result as trimming and lower-casing the URL first: trailing white space can only
+    reach the host when nothing follows it, so trimming the extracted host is enough.
+    """
+    host = F.lower(F.rtrim(F.regexp_extract(col_of(url), URL_HOST_PATTERN, 1),
+                           F.lit(WHITE_SPACE)))
     return F.when(host != "", host)
 
 

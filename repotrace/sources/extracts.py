@@ -37,12 +37,21 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
                                  f"{field.dataType.simpleString()}")
 
 
+_checked: set[tuple[str, str, str]] = set()
+
+
 def read_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one Parquet extract, checked against and projected to its declared schema."""
+    """Read one Parquet extract, checked against and projected to its declared schema.
+
+    The stored schema is checked once per path and session; reads then use the declared
+    schema directly, which skips Spark's schema inference job.
+    """
     declared = EXTRACTS[name]
-    df = spark.read.parquet(path)
-    check_schema(name, df.schema, declared)
-    return df.select(*[f.name for f in declared.fields])
+    key = (spark.sparkContext.applicationId, path, name)
+    if key not in _checked:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        _checked.add(key)
+    return spark.read.schema(declared).parquet(path)
 
 
 class Extracts:
