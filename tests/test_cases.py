@@ -167,6 +167,7 @@ def test_ranking_breaks_ties_by_link(spark):
 
 
 def test_url_hosts(spark):
+    # made-up URLs; 'u:p' is invented user info, not a real credential
     df = spark.createDataFrame([("a.org/10.1/X",), ("https://A.org:80/x#y",),
                                 ("http://u:p@a.org/x y",), ("www.a.org",), ("",), (None,),
                                 ("  HTTPS://Ärchiv.Example/r  ",)], "u string")
