@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repotrace.functions.text import trim_space
 from repotrace.operators.graph import connected_components, follow_chains
-from repotrace.plans.panels import PANEL
+from repotrace.plans.panels import DOMAIN, PANEL
 from repotrace.sources.extracts import Extracts
 
 
@@ -19,6 +19,15 @@ def grant_lineage_panel(grants: DataFrame) -> DataFrame:
     return chains.select("grant_id", PANEL, "hops", F.col("root").alias("root_grant"))
 
 
+def grant_lineage_domain(grants: DataFrame) -> DataFrame:
+    """Every grant with the evaluation domain of its nearest ancestor (itself included) that
+    has one, over original-grant chains of any length; follow-on grants carry no domain of
+    their own, so this fills the domain the one-hop panel inheritance leaves empty."""
+    chains = follow_chains(grants.select("grant_id", "original_grant", DOMAIN),
+                           "grant_id", "original_grant", DOMAIN)
+    return chains.select("grant_id", DOMAIN, "hops", F.col("root").alias("root_grant"))
+
+
 def work_identity_clusters(result_pids: DataFrame) -> DataFrame:
     """Works grouped into clusters of records sharing any (type, trimmed lower-case pid).
 
@@ -38,5 +47,9 @@ def run_grant_lineage_panel(spark: SparkSession, folder: str) -> DataFrame:
     return grant_lineage_panel(Extracts(spark, folder).grants)
 
 
+def run_grant_lineage_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return grant_lineage_domain(Extracts(spark, folder).grants)
+
+
 def run_work_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return work_identity_clusters(Extracts(spark, folder).result_pids)

@@ -151,11 +151,29 @@ def unknown_repository_share_by_panel(cohort_deposits: DataFrame) -> DataFrame:
     return counts.withColumn("share", ratio("unknown_only", "works"))
 
 
+def deposits_by_year(pd: DataFrame, result: DataFrame) -> DataFrame:
+    """Per year of acceptance and work type: distinct works and depositing grants among
+    known-repository deposits of cohort grants, and distinct repositories holding them.
+    Works without an acceptance date form the NULL year."""
+    years = result.select(F.col("oaire_result_id").alias("__work"),
+                          F.year("date_of_acceptance").alias("year"))
+    joined = pd.join(years, F.col("oaire_result_id") == F.col("__work"), "left")
+    return joined.groupBy("year", "oaire_result_type").agg(
+        F.count_distinct("oaire_result_id").alias("works"),
+        F.count_distinct("grant_id").alias("projects_with_repo_works"),
+        F.count_distinct("data_source_id").alias("repositories"))
+
+
 def run_grant_deposit_profile(spark: SparkSession, folder: str) -> DataFrame:
     p = panels(spark, folder)
     return grant_deposit_profile(p.cohort, p.lk.repository_deposits)
 
 
+def run_deposits_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    p = panels(spark, folder)
+    return deposits_by_year(p.panel_deposits, p.ex.result)
+
+
 def run_oa_share_by_panel(spark: SparkSession, folder: str) -> DataFrame:
     return oa_share_by_panel(panels(spark, folder).panel_deposits)
 

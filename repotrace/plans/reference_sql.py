@@ -451,3 +451,14 @@ reach(src, dst) AS (
   SELECT r.src, e.dst FROM reach r JOIN e ON e.src = r.dst)
 SELECT src AS oaire_result_id, min(dst) AS cluster_id, count(DISTINCT dst) AS cluster_size
 FROM reach GROUP BY src"""
+
+GRANT_LINEAGE_DOMAIN_SQL = GRANT_LINEAGE_PANEL_SQL.replace(
+    "g.reference_evaluation_panel", "g.reference_evaluation_domain").replace(
+    "AS reference_evaluation_panel", "AS reference_evaluation_domain")
+
+DEPOSITS_BY_YEAR_SQL = with_chain("""
+SELECT year(r.date_of_acceptance) AS year, p.oaire_result_type,
+       count(DISTINCT p.oaire_result_id) AS works, count(DISTINCT p.grant_id) AS projects_with_repo_works,
+       count(DISTINCT p.data_source_id) AS repositories
+FROM pd p LEFT JOIN result r ON r.oaire_result_id = p.oaire_result_id
+GROUP BY 1, 2""")

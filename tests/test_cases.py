@@ -296,3 +296,25 @@ def test_browse_usage_page(spark):
     assert page2[0].total_rows == 12
     assert page2[0].link.endswith("datasourceId=s07")
     assert R.browse_usage(usage, "A: T", "zzz").count() == 0
+
+
+def test_flat_content_types(spark):
+    reg = spark.createDataFrame([("u0", ["datasets", "patents"]), ("u1", ["software", None]),
+                                 ("u2", None), ("u3", ["books", "books"])],
+                                "opendoar_uri string, content_type array<string>")
+    assert dict(C.content_classes(reg, nested=False).collect()) == \
+        {"u0": "Data", "u1": "Software", "u3": "Literature"}
+    counts = dict(C.content_type_counts(reg, nested=False).collect())
+    assert counts == {"datasets": 1, "patents": 1, "software": 1, None: 1, "books": 2}
+
+
+def test_reconciliation_splits_the_funder_list(spark, data_dir):
+    lk = L.linkage(spark, f"{data_dir}/odd")
+    rec = L.project_reconciliation(lk.funder_projects, lk.projects)
+    numbers = lk.funder_projects.select("project_number").distinct().count()
+    assert rec.count() == numbers
+    matched = rec.where(F.col("status") == "matched").count()
+    semi = lk.funder_projects.select("project_number").distinct().join(
+        lk.projects.select(F.col("corda_id").alias("project_number")), "project_number",
+        "left_semi").count()
+    assert matched == semi

@@ -72,6 +72,8 @@ CASES = [
     (url_streams.run_link_stream_grant_works, R.LINK_STREAM_GRANT_WORKS_SQL),
     (identity.run_grant_lineage_panel, R.GRANT_LINEAGE_PANEL_SQL),
     (identity.run_work_identity_clusters, R.WORK_IDENTITY_CLUSTERS_SQL),
+    (identity.run_grant_lineage_domain, R.GRANT_LINEAGE_DOMAIN_SQL),
+    (profiles.run_deposits_by_year, R.DEPOSITS_BY_YEAR_SQL),
 ]
 
 SLOW = [(merge.run_deposit_monthly_merge, R.DEPOSIT_MONTHLY_MERGE_SQL)]
