@@ -1,9 +1,9 @@
 """Iterative graph algorithms on DataFrames: chain following and connected components.
 
 Both loop on the driver over rounds, but every round is a distributed join or aggregate over
-the whole edge set; the driver only checks whether another round is needed. Every round the
-working table is checkpointed to the shared checkpoint folder, which cuts the lineage so
-a lost executor recomputes from the last checkpoint instead of from round one.
+the whole edge set; the driver only checks whether another round is needed. Every round's
+working table is written as Parquet to the shared folder and read back, which cuts the
+lineage: a lost executor recomputes from the last written round, never from round one.
 """
 
 from __future__ import annotations
@@ -11,14 +11,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotrace.session import ensure_checkpoint_dir
+from pyspark import StorageLevel
 
-def _cut(df: DataFrame, round_number: int = 0, every: int = 1) -> DataFrame:
-    """Checkpoint (reliably, to the shared folder) every ``every`` rounds."""
-    if round_number % every == 0:
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
+from repotrace.session import ensure_checkpoint_dir, run_folder
+
+class _Rounds:
+    """Working tables of one run of an iterative algorithm, written as Parquet below the
+    shared folder and read back (or, with mode 'checkpoint', persisted and checkpointed), so
+    every round starts from written data. Tables of earlier rounds that nothing reads any
+    more are removed; they were made by this run."""
+
+    def __init__(self, spark, job: str, mode: str = "parquet"):
+        self.spark = spark
+        self.mode = mode
+        self.root = run_folder(spark, job)
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        if self.mode == "checkpoint":
+            ensure_checkpoint_dir(self.spark)
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+            out = kept.checkpoint(eager=True)
+            kept.unpersist()
+            return out
+        path = f"{self.root}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def remove(self, name: str) -> None:
+        p = self._path(f"{self.root}/{name}")
+        fs = p.getFileSystem(self._conf)
+        if fs.exists(p):
+            fs.delete(p, True)
 
 
 def follow_chains(nodes: DataFrame, node: str, parent: str, value: str,
@@ -30,33 +56,37 @@ def follow_chains(nodes: DataFrame, node: str, parent: str, value: str,
 
     One round advances every unfinished walk by one link with a join against the node
     table; walks carry their visited nodes, so cycles stop at the first repeat. The
-    unfinished walks are checkpointed every round, so each round starts from written data.
+    unfinished and finished walks are written every round, so each round starts from
+    written data.
     """
-    table = nodes.select(F.col(node).alias("__id"), F.col(parent).alias("__parent"),
-                         F.col(value).alias("__value"))
+    rounds = _Rounds(nodes.sparkSession, "chains")
+    table = rounds.write(nodes.select(F.col(node).alias("__id"), F.col(parent).alias("__parent"),
+                                      F.col(value).alias("__value")), "nodes")
     known = table.select(F.col("__id").alias("__next_id"), F.col("__parent").alias("__next_parent"),
                          F.col("__value").alias("__next_value"))
-    walks = _cut(table.select(
+    walks = rounds.write(table.select(
         F.col("__id").alias("start"), F.col("__id").alias("cur"),
         F.col("__parent").alias("next"), F.array(F.col("__id")).alias("path"),
         F.lit(0).alias("steps"), F.col("__value").alias("found"),
-        F.when(F.col("__value").isNotNull(), F.lit(0)).alias("found_hops")), 0)
+        F.when(F.col("__value").isNotNull(), F.lit(0)).alias("found_hops")), "walks-0")
     finished = []
     for round_number in range(1, max_rounds + 1):
         step = walks.join(known, F.col("next") == F.col("__next_id"), "left")
         ends = step.where(F.col("__next_id").isNull() |
                           F.array_contains(F.col("path"), F.col("next")))
-        finished.append(ends.select("start", "found", "found_hops",
-                                    F.col("cur").alias("root")))
-        walks = step.where(F.col("__next_id").isNotNull() &
-                           ~F.array_contains(F.col("path"), F.col("next"))).select(
+        finished.append(rounds.write(ends.select("start", "found", "found_hops",
+                                                 F.col("cur").alias("root")),
+                                     f"finished-{round_number}"))
+        walks = rounds.write(step.where(F.col("__next_id").isNotNull() &
+                                        ~F.array_contains(F.col("path"), F.col("next"))).select(
             "start", F.col("next").alias("cur"), F.col("__next_parent").alias("next"),
             F.concat(F.col("path"), F.array(F.col("next"))).alias("path"),
             (F.col("steps") + 1).alias("steps"),
             F.coalesce(F.col("found"), F.col("__next_value")).alias("found"),
             F.when(F.col("found").isNotNull(), F.col("found_hops"))
-            .when(F.col("__next_value").isNotNull(), F.col("steps") + 1).alias("found_hops"))
-        walks = _cut(walks, 0)
+            .when(F.col("__next_value").isNotNull(), F.col("steps") + 1).alias("found_hops")),
+            f"walks-{round_number}")
+        rounds.remove(f"walks-{round_number - 1}")
         if walks.isEmpty():
             break
     else:
@@ -78,21 +108,31 @@ def connected_components(memberships: DataFrame, item: str, group: str,
     its items and every item the smallest label of its groups (both map-side partial
     aggregates, so a huge group is spread over many tasks), until no label changes.
     """
+    rounds = _Rounds(memberships.sparkSession, "components")
     edges = memberships.select(F.col(item).alias("item"), F.col(group).alias("grp")).distinct()
-    edges = _cut(edges, 0)
-    labels = _cut(edges.select("item").distinct().withColumn("label", F.col("item")), 0)
-    for _ in range(max_rounds):
+    # only groups with two or more items link anything; items outside them are their own
+    # component, so the rounds run on the (usually small) linked part alone
+    shared = edges.groupBy("grp").agg(F.count("*").alias("__n")).where(F.col("__n") >= 2)
+    linked = rounds.write(edges.join(shared.select("grp"), "grp", "left_semi"), "edges")
+    alone = (edges.select("item").distinct()
+             .join(linked.select("item"), "item", "left_anti").withColumn("label", F.col("item")))
+    edges = linked
+    labels = rounds.write(edges.select("item").distinct().withColumn("label", F.col("item")),
+                          "labels-0")
+    for round_number in range(1, max_rounds + 1):
         group_label = (edges.join(labels, "item").groupBy("grp")
                        .agg(F.min("label").alias("glabel")))
         item_label = (edges.join(group_label, "grp").groupBy("item")
                       .agg(F.min("glabel").alias("new_label")))
-        updated = labels.join(item_label, "item", "left").select(
+        updated = rounds.write(labels.join(item_label, "item", "left").select(
             "item", F.least("label", F.coalesce("new_label", "label")).alias("label"),
-            F.coalesce(F.col("new_label") < F.col("label"), F.lit(False)).alias("changed"))
-        updated = _cut(updated, 0)
+            F.coalesce(F.col("new_label") < F.col("label"), F.lit(False)).alias("changed")),
+            f"labels-{round_number}")
+        rounds.remove(f"labels-{round_number - 1}")
         labels = updated.select("item", "label")
         if updated.where(F.col("changed")).isEmpty():
             break
     else:
         raise RuntimeError("components did not settle within max_rounds")
-    return labels.select(F.col("item").alias(item), F.col("label").alias("component"))
+    return labels.unionByName(alone).select(F.col("item").alias(item),
+                                            F.col("label").alias("component"))
