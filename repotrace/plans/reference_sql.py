@@ -167,6 +167,7 @@ flat_types AS (
 
 
 def with_chain(final: str) -> str:
+    """The shared CTEs, then either a final SELECT or (starting with a comma) more CTEs."""
     return "WITH " + CHAIN.strip() + "\n" + final.strip()
 
 
@@ -462,3 +463,70 @@ SELECT year(r.date_of_acceptance) AS year, p.oaire_result_type,
        count(DISTINCT p.data_source_id) AS repositories
 FROM pd p LEFT JOIN result r ON r.oaire_result_id = p.oaire_result_id
 GROUP BY 1, 2""")
+
+_CATALOGUE_BODY = f'''
+classes AS (
+  SELECT opendoar_uri, CASE WHEN count(DISTINCT cls) > 1 THEN 'All' ELSE min(cls) END AS cls
+  FROM (SELECT opendoar_uri,
+               CASE WHEN content_type = 'datasets' THEN 'Data'
+                    WHEN content_type = 'software' THEN 'Software' ELSE 'Literature' END AS cls
+        FROM flat_types
+        WHERE content_type IS NOT NULL
+          AND content_type NOT IN ('patents', 'theses_and_dissertations',
+                                   'bibliographic_references', 'other_special_item_types',
+                                   'learning_objects')) t
+  GROUP BY opendoar_uri),
+policies AS (
+  SELECT opendoar_uri, string_agg(coalesce(url, 'NA'), '|' ORDER BY first_pos) AS policy_urls
+  FROM (SELECT opendoar_uri, url, min(pos) AS first_pos
+        FROM (SELECT opendoar_uri, policies_info[i].policy_url AS url, i AS pos
+              FROM (SELECT opendoar_uri, policies_info,
+                           generate_subscripts(policies_info, 1) AS i
+                    FROM registry WHERE len(policies_info) >= 2) a) b
+        GROUP BY opendoar_uri, url) c
+  GROUP BY opendoar_uri),
+plists AS (
+  SELECT opendoar_link AS opendoar_uri, string_agg(code, '|' ORDER BY code) AS panels
+  FROM (SELECT opendoar_link, regexp_replace(reference_evaluation_panel, '_REF$', '') AS code
+        FROM rwp WHERE opendoar_link IS NOT NULL AND reference_evaluation_panel IS NOT NULL) t
+  GROUP BY opendoar_link),
+catalogue AS (
+  SELECT r.opendoar_uri, r.repo_name AS "Repository name",
+         r.organisation_name AS "Organisation name", r.repo_url AS "URL", r.content_type,
+         CAST(NULL AS VARCHAR) AS "Short name",
+         CASE WHEN r.repo_type = 'institutional' THEN 'Institutional' END AS "Coverage",
+         pl.panels AS "ERC panels", c.cls AS "Content type", true AS "Access to repository",
+         CAST(NULL AS BOOLEAN) AS "Access to data upload", CAST(NULL AS VARCHAR) AS "Certification",
+         CAST(NULL AS VARCHAR) AS "Date of last certification", CAST(NULL AS VARCHAR) AS "Source (URL)",
+         CAST(NULL AS VARCHAR) AS "Community Endorsement",
+         CAST(NULL AS VARCHAR) AS "Source of Community Endorsement",
+         CAST(NULL AS VARCHAR) AS "Community URL",
+         CASE WHEN p.opendoar_uri IS NOT NULL THEN true END AS "Policy",
+         p.policy_urls AS "Policy URL",
+         CASE WHEN r.openairecompatibility IN {QUALIFYING} THEN true END
+           AS "Metadata contains ""access rights""",
+         CAST(NULL AS BOOLEAN) AS "Metadata contains ""License""",
+         CAST(NULL AS BOOLEAN) AS "PID Assignment",
+         h.f AS "Machine-actionable", h.f AS "Standardized",
+         CAST(NULL AS BOOLEAN) AS "Linked resources",
+         CAST(NULL AS BOOLEAN) AS "CC0 or PD or equivalent Metadata",
+         h.f AS "Author(s)", h.f AS "Description", h.f AS "Title", h.f AS "Date of publication",
+         h.f AS "Venue of publication/deposit", CAST(NULL AS BOOLEAN) AS "Embargo",
+         CASE WHEN r.openairecompatibility IN {QUALIFYING} THEN true END
+           AS "Funder and Funding Stream",
+         CASE WHEN r.openairecompatibility IN {QUALIFYING} THEN true END AS "Grant information",
+         CAST(NULL AS VARCHAR) AS "Record PID", CAST(NULL AS VARCHAR) AS "Author(s) PID",
+         CAST(NULL AS VARCHAR) AS "Organisation PID", CAST(NULL AS VARCHAR) AS "Grant PID",
+         'robot' AS "Curator", 'Repo is listed in OpenDOAR: ' || r.opendoar_uri AS "Reason for inclusion",
+         CAST(NULL AS VARCHAR) AS comments
+  FROM registry r
+  LEFT JOIN plists pl ON pl.opendoar_uri = r.opendoar_uri
+  LEFT JOIN classes c ON c.opendoar_uri = r.opendoar_uri
+  LEFT JOIN policies p ON p.opendoar_uri = r.opendoar_uri
+  LEFT JOIN (SELECT opendoar_uri, true AS f FROM registry
+             WHERE oai_url IS NOT NULL AND trim(oai_url) <> '') h ON h.opendoar_uri = r.opendoar_uri)
+'''
+
+REPOSITORY_CATALOGUE_SQL = with_chain(", " + _CATALOGUE_BODY.strip() + "\nSELECT * FROM catalogue")
+CATALOGUE_TOP_SQL = with_chain(", " + _CATALOGUE_BODY.strip() + """
+SELECT c.*, k.my_rank FROM catalogue c JOIN ranking k ON k.opendoar_link = c.opendoar_uri""")

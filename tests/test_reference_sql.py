@@ -45,6 +45,8 @@ CASES = [
     (catalogue.run_panel_lists, R.PANEL_LISTS_SQL),
     (catalogue.run_repository_ranking, R.REPOSITORY_RANKING_SQL),
     (catalogue.run_ranked_links_missing_registry, R.RANKED_LINKS_MISSING_REGISTRY_SQL),
+    (catalogue.run_repository_catalogue, R.REPOSITORY_CATALOGUE_SQL),
+    (catalogue.run_catalogue_top, R.CATALOGUE_TOP_SQL),
     (open_access.run_oa_location_counts, R.OA_LOCATION_COUNTS_SQL),
     (open_access.run_doi_snapshot_coverage, R.DOI_SNAPSHOT_COVERAGE_SQL),
     (profiles.run_grant_deposit_profile, R.GRANT_DEPOSIT_PROFILE_SQL),
