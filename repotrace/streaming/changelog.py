@@ -4,6 +4,10 @@ Each micro-batch appends the keys whose aggregate changed, with their new values
 named after the batch id, then adds a commit marker. A batch that runs again after a restart
 finds its marker and writes nothing, so no change is applied twice. The current table is,
 per key, the row of the newest batch that mentions it.
+
+Every ``compact_every`` batches the current table is written as a snapshot (with its own
+marker); readers start from the newest snapshot and apply only the batches after it, so the
+cost of a read stays bounded however long the stream runs.
 """
 
 from __future__ import annotations
@@ -16,8 +20,10 @@ from pyspark.sql import functions as F
 
 
 class ChangeLog:
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str],
+                 compact_every: int = 50):
         self.spark = spark
+        self.compact_every = compact_every
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
         jvm = spark.sparkContext._jvm
@@ -45,28 +51,61 @@ class ChangeLog:
         df.withColumn("__batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(
             f"{path}/attempt-{time.time_ns():020d}-{_uid()}")
         fs.create(marker, False).close()
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
 
-    def current(self, schema_of: DataFrame | None = None) -> DataFrame:
-        """Per key, the values written by the newest committed batch."""
-        batches = self.committed()
-        if not batches:
-            if schema_of is None:
-                raise FileNotFoundError(f"no committed batch in {self.folder}")
-            return schema_of.limit(0)
+    def _snapshots(self) -> list[int]:
+        fs, folder = self._fs(f"{self.folder}/_snapshots")
+        if not fs.exists(folder):
+            return []
+        return sorted(int(s.getPath().getName()) for s in fs.listStatus(folder))
+
+    def compact(self, upto: int) -> None:
+        """Write the current table as of batch ``upto`` as a snapshot."""
+        fs, marker = self._fs(f"{self.folder}/_snapshots/{upto:020d}")
+        if fs.exists(marker):
+            return
+        current = self._rows(upto)
+        if current is None:
+            return
+        (current.withColumn("__batch", F.lit(upto).cast("long")).write
+         .parquet(f"{self.folder}/snapshot={upto:020d}/attempt-{time.time_ns():020d}-{_uid()}"))
+        fs.create(marker, False).close()
+
+    def _attempt(self, folder: str) -> str:
+        fs, path = self._fs(folder)
+        attempts = [st.getPath().toString() for st in fs.listStatus(path)
+                    if st.getPath().getName().startswith("attempt-")]
+        # attempts are named in time order; the last one is the attempt that committed
+        return sorted(attempts)[-1]
+
+    def _rows(self, upto: int | None = None) -> DataFrame | None:
+        """Per key, the newest values up to batch ``upto`` (all batches when None)."""
+        batches = [b for b in self.committed() if upto is None or b <= upto]
+        snaps = [s for s in self._snapshots() if upto is None or s <= upto]
+        base = snaps[-1] if snaps else None
         paths = []
-        fs, _ = self._fs(self.folder)
-        for b in batches:
-            folder = self._Path(f"{self.folder}/batch={b:020d}")
-            attempts = [s.getPath().toString() for s in fs.listStatus(folder)
-                        if s.getPath().getName().startswith("attempt-")]
-            # attempts are named in time order; the last one is the attempt that committed
-            paths.append(sorted(attempts)[-1])
+        if base is not None:
+            paths.append(self._attempt(f"{self.folder}/snapshot={base:020d}"))
+            batches = [b for b in batches if b > base]
+        paths += [self._attempt(f"{self.folder}/batch={b:020d}") for b in batches]
+        if not paths:
+            return None
         rows = self.spark.read.parquet(*paths)
         values = [c for c in rows.columns if c not in self.keys and c != "__batch"]
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("__batch")).alias("__v"))
         return latest.select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
+    def current(self, schema_of: DataFrame | None = None) -> DataFrame:
+        """Per key, the values written by the newest committed batch."""
+        rows = self._rows()
+        if rows is None:
+            if schema_of is None:
+                raise FileNotFoundError(f"no committed batch in {self.folder}")
+            return schema_of.limit(0)
+        return rows
+
 
 def _uid() -> str:
     import uuid

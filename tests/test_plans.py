@@ -1,6 +1,8 @@
 """Plan properties that matter at scale: pruned scans, pushed filters, no Python in the
 main chain, broadcasts only of small sides, and results independent of partitioning."""
 
+from pyspark.sql import functions as F
+
 from repotrace.plans import linkage as L
 from repotrace.plans import panels as P
 from tests.compare import spark_rows
@@ -59,3 +61,22 @@ def test_duplicated_facts_change_no_distinct_count(spark, data_dir):
     doubled = p.lk.repository_deposits.unionAll(p.lk.repository_deposits)
     again = P.panel_works(P.panel_deposits(doubled, p.cohort), p.by_panel)
     assert spark_rows(again) == spark_rows(p.panel_works)
+
+
+def test_per_domain_cut_limits_groups_before_the_shuffle(spark, data_dir):
+    plan = _plan(P.run_top_repositories_by_domain(spark, f"{data_dir}/sf0.001"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_a_hot_repository_changes_nothing(spark):
+    # made-up deposits where one repository holds a third of all rows
+    rows = [(f"w{i}", "hot" if i % 3 == 0 else f"r{i % 50}", i % 40, "publication")
+            for i in range(3000)]
+    pd = spark.createDataFrame(rows, "oaire_result_id string, officialname string, "
+                                     "grant_id long, oaire_result_type string")
+    pd = pd.withColumn("reference_evaluation_panel", F.lit("A")).withColumn(
+        "reference_evaluation_domain", F.lit("LS"))
+    top = {r.officialname: r.articles for r in P.top_repositories_by_domain(pd).collect()}
+    assert top["hot"] == 1000
+    plan = _plan(P.top_repositories_by_domain(pd))
+    assert "partial_count" in plan or "functions=[]" in plan

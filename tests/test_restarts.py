@@ -160,3 +160,15 @@ def test_extract_validation_counts(spark):
     t = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b")], "k long, v string")
     out = {(r.rule, r.violations) for r in J.extract_validation({"T": t}).collect()}
     assert out == {("rows", 3), ("null_key", 1), ("repeated_row", 1)}
+
+
+def test_change_log_snapshots_keep_reads_bounded(spark, scratch):
+    from repotrace.streaming.changelog import ChangeLog
+    log = ChangeLog(spark, f"{scratch}/log", ["k"], compact_every=2)
+    schema = "k string, v long"
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)],
+                                  [(None, 3)]]):
+        log.write_batch(spark.createDataFrame(rows, schema), batch)
+    log.write_batch(spark.createDataFrame([("a", 99)], schema), 3)  # a replayed batch
+    assert log._snapshots() == [2, 4]
+    assert dict(log.current().collect()) == {"a": 2, "b": 7, "c": 5, None: 3}
