@@ -30,12 +30,13 @@ def norm(v):
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9)
+    if hasattr(v, "asDict"):
+        # a Spark Row is also a tuple; keep its field names so structs compare with dicts
+        return tuple((k, norm(x)) for k, x in v.asDict().items())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
         return tuple((k, norm(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, norm(x)) for k, x in v.asDict().items())
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     return v
