@@ -39,7 +39,7 @@ def deposit_fact_build(ex: Extracts, store: TableStore,
     write("funded_work_dois", L.funded_work_dois_direct(projects, ex.result_project,
                                                         ex.result_pids, ex.result))
     sources = L.work_sources(urls, ex.datasources)
-    links = L.registry_links(urls, ex.datasources)
+    links = L.source_registry_links(ex.datasources)
     facts = write("deposit_facts", L.deposit_facts(sources, links, ex.final_pubs))
     return write("repository_deposits", L.repository_deposits(facts))
 

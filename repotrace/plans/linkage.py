@@ -161,11 +161,18 @@ def source_subjects(work_urls: DataFrame, datasources: DataFrame) -> DataFrame:
             .distinct())
 
 
-def registry_links(work_urls: DataFrame, datasources: DataFrame) -> DataFrame:
-    """Distinct (source, registry link) from the registry original ids of funded sources."""
-    used = _sources_used(work_urls, datasources).where(
-        F.col("data_source_id").contains(REGISTRY_ID_MARK))
-    ids = used.select("data_source_id", F.explode("originalId").alias("__original"))
+def source_registry_links(datasources: DataFrame) -> DataFrame:
+    """Distinct (source, registry link) for every source of the dump, from its original ids.
+
+    Depends on the dump alone (a dimension), so the fact table can take its registry links
+    from here: its left join on the source id keeps just the links of sources it uses,
+    without a second pass over the work and URL tables to find those sources first.
+    """
+    keyed = (datasources.where(F.col("id").startswith(SOURCE_KEY_PREFIX))
+             .select(F.substring(F.col("id"), len(SOURCE_KEY_PREFIX) + 1, 1 << 30)
+                     .alias("data_source_id"), "originalId")
+             .where(F.col("data_source_id").contains(REGISTRY_ID_MARK)))
+    ids = keyed.select("data_source_id", F.explode("originalId").alias("__original"))
     return (ids.where(F.col("__original").contains(REGISTRY_ID_MARK))
             .select("data_source_id",
                     F.replace(F.col("__original"), F.lit(REGISTRY_ID_PREFIX),
@@ -173,6 +180,13 @@ def registry_links(work_urls: DataFrame, datasources: DataFrame) -> DataFrame:
             .distinct())
 
 
+def registry_links(work_urls: DataFrame, datasources: DataFrame) -> DataFrame:
+    """Distinct (source, registry link) from the registry original ids of funded sources."""
+    used = (work_urls.select("data_source_id").where(F.col("data_source_id").isNotNull())
+            .distinct())
+    return source_registry_links(datasources).join(used, "data_source_id", "left_semi")
+
+
 def review_attributes(final_pubs: DataFrame) -> DataFrame:
     """Distinct review/open-access tuples per work; presence marks the work peer reviewed."""
     return (final_pubs.select(F.col("oaire_id").alias("__work"), "open_access",
@@ -243,10 +257,14 @@ class Linkage:
     def registry_links(self) -> DataFrame:
         return self._get("links", lambda: registry_links(self.work_urls, self.ex.datasources))
 
+    @property
+    def source_links(self) -> DataFrame:
+        return self._get("source_links", lambda: source_registry_links(self.ex.datasources))
+
     @property
     def facts(self) -> DataFrame:
         return self._get("facts", lambda: deposit_facts(
-            self.work_sources, self.registry_links, self.ex.final_pubs))
+            self.work_sources, self.source_links, self.ex.final_pubs))
 
     @property
     def repository_deposits(self) -> DataFrame:
