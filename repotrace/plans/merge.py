@@ -5,6 +5,11 @@ programme works exactly as the full build does, and appends to the table only th
 lacks, compared on all values with NULL equal to NULL. Merges are recorded as committed
 parts of a ``TableStore`` table, so re-merging a month adds nothing and a merge stopped
 before its commit leaves no trace; the table is the union of its committed parts.
+
+Every ``compact_every`` parts the whole table is rewritten as one snapshot with its own
+marker; readers start from the newest snapshot and add only the parts committed after it.
+So the files a merge lists and reads stay bounded however many months have been merged, and
+a compaction stopped before its marker is never seen.
 """
 
 from __future__ import annotations
@@ -41,15 +46,26 @@ def month_rows(works: DataFrame, result_urls: DataFrame, month: str) -> DataFram
 class MonthlyMerge:
     TABLE = "funded_work_urls"
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, compact_every: int = 12):
         self.store = store
         self.spark = store.spark
+        self.compact_every = compact_every
 
-    def parts(self) -> list[str]:
-        fs, folder = self.store._fs(f"{self.store.table_path(self.TABLE)}/_commits")
+    def _markers(self, kind: str) -> list[str]:
+        fs, folder = self.store._fs(f"{self.store.table_path(self.TABLE)}/{kind}")
         if not fs.exists(folder):
             return []
-        names = sorted(s.getPath().getName() for s in fs.listStatus(folder))
+        return sorted(s.getPath().getName() for s in fs.listStatus(folder))
+
+    def parts(self) -> list[str]:
+        """Version folders that make up the table: the newest snapshot, then later parts.
+
+        Version names start with the write time, so they sort in commit order.
+        """
+        commits = self._markers("_commits")
+        snapshots = self._markers("_snapshots")
+        base = snapshots[-1] if snapshots else None
+        names = ([base] if base else []) + [n for n in commits if base is None or n > base]
         return [f"{self.store.table_path(self.TABLE)}/v-{n}" for n in names]
 
     def table(self, schema_of: DataFrame) -> DataFrame:
@@ -60,13 +76,24 @@ class MonthlyMerge:
 
     def merge(self, rows: DataFrame) -> None:
         """Append the rows the table lacks (all values compared, NULL equal to NULL)."""
+        parts = self.parts()
         current = self.table(rows)
         cond = None
         for c in WORK_URL_COLUMNS:
             term = rows[c].eqNullSafe(current[c])
             cond = term if cond is None else cond & term
-        new = rows.join(current, cond, "left_anti") if self.parts() else rows
+        new = rows.join(current, cond, "left_anti") if parts else rows
         self.store.write(self.TABLE, new)
+        if self.compact_every and len(parts) + 1 > self.compact_every:
+            self.compact(rows)
+
+    def compact(self, schema_of: DataFrame) -> None:
+        """Rewrite the table as one snapshot; parts committed later are read on top of it."""
+        current = self.table(schema_of)
+        version, path = self.store.new_version(self.TABLE)
+        current.write.parquet(path)
+        fs, marker = self.store._fs(f"{self.store.table_path(self.TABLE)}/_snapshots/{version}")
+        fs.create(marker, False).close()
 
 
 def collection_months(result_urls: DataFrame) -> list[str]:

@@ -172,3 +172,22 @@ def test_change_log_snapshots_keep_reads_bounded(spark, scratch):
     log.write_batch(spark.createDataFrame([("a", 99)], schema), 3)  # a replayed batch
     assert log._snapshots() == [2, 4]
     assert dict(log.current().collect()) == {"a": 2, "b": 7, "c": 5, None: 3}
+
+
+def test_monthly_merge_snapshots_keep_reads_bounded(spark, data_dir, scratch):
+    ex = Extracts(spark, f"{data_dir}/sf0.001")
+    months = M.collection_months(ex.result_urls)
+    store = TableStore(spark, f"{scratch}/merge")
+    store.write("programme_works", M.programme_works(ex.graph_project, ex.result_project,
+                                                     ex.result))
+    works = store.read("programme_works")
+    merger = M.MonthlyMerge(store, compact_every=3)
+    for month in months[:8] + months[:2]:
+        merger.merge(M.month_rows(works, ex.result_urls, month))
+        assert len(merger.parts()) <= 3
+    want = M.month_rows(works, ex.result_urls, months[0])
+    for month in months[1:8]:
+        want = want.unionByName(M.month_rows(works, ex.result_urls, month))
+    got = spark_rows(merger.table(want))
+    assert got == spark_rows(want.distinct())
+    assert sum(got.values()) == len(got)
