@@ -96,22 +96,49 @@ class MonthlyMerge:
         fs.create(marker, False).close()
 
 
+MONTH = "collection_month"
+
+
+def collection_month(column: str = "collected_at"):
+    """The UTC calendar month (YYYY-MM) of a timestamp; the session time zone is UTC."""
+    return F.date_format(column, "yyyy-MM")
+
+
 def collection_months(result_urls: DataFrame) -> list[str]:
     """The calendar months present, ascending. A short list of keys, not data."""
-    months = (result_urls.select(F.date_format("collected_at", "yyyy-MM").alias("m"))
+    months = (result_urls.select(collection_month().alias("m"))
               .where(F.col("m").isNotNull()).distinct().orderBy("m"))
     return [r.m for r in months.collect()]
 
 
+def stage_by_month(result_urls: DataFrame, store: TableStore, name: str = "urls_by_month"
+                   ) -> DataFrame:
+    """Write the URL records once, in folders per collection month, and read them back.
+
+    A month's merge then reads only its own folder (partition pruning) instead of scanning
+    the whole extract again, so replaying many months costs one pass over the records.
+    """
+    version, path = store.new_version(name)
+    (result_urls.select("oaire_result_id", "data_source_id", "oaire_url", "collected_at",
+                        collection_month().alias(MONTH))
+     # rebalance: one task per month where it fits, and adaptive execution splits a month
+     # holding a large share of the records over several tasks
+     .hint("rebalance", MONTH)
+     .write.partitionBy(MONTH).parquet(path))
+    store.commit(name, version)
+    return store.read(name)
+
+
 def merge_months(ex: Extracts, store: TableStore, months: list[str] | None = None) -> DataFrame:
     # the static side is built once and written, so each month joins a stored table
     store.write("programme_works", programme_works(ex.graph_project, ex.result_project,
                                                    ex.result))
     works = store.read("programme_works")
+    staged = stage_by_month(ex.result_urls, store)
     merger = MonthlyMerge(store)
-    for month in months if months is not None else collection_months(ex.result_urls):
-        merger.merge(month_rows(works, ex.result_urls, month))
-    return merger.table(month_rows(works, ex.result_urls, "1970-01"))
+    for month in months if months is not None else collection_months(staged):
+        merger.merge(month_rows(works, staged.where(F.col(MONTH) == month), month))
+    return merger.table(month_rows(works, staged, "1970-01"))
 
 
 def run_deposit_monthly_merge(spark: SparkSession, folder: str) -> DataFrame:
