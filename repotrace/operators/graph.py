@@ -40,6 +40,23 @@ class _Rounds:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_split(self, df: DataFrame, name: str, flag: str) -> tuple[DataFrame, DataFrame]:
+        """Write a table in one job, in one folder per value of a boolean column, and read
+        back the rows where it is true and where it is false as two separate tables."""
+        path = f"{self.root}/{name}"
+        df.write.partitionBy(flag).parquet(path)
+        schema = df.drop(flag).schema
+        fs = self._path(path).getFileSystem(self._conf)
+
+        def part(value: str) -> DataFrame:
+            folder = f"{path}/{flag}={value}"
+            if not fs.exists(self._path(folder)):
+                # every row had the other value; an empty table of the same columns
+                return self.spark.createDataFrame([], schema)
+            return self.spark.read.schema(schema).parquet(folder)
+
+        return part("true"), part("false")
+
     def remove(self, name: str) -> None:
         p = self._path(f"{self.root}/{name}")
         fs = p.getFileSystem(self._conf)
@@ -55,38 +72,41 @@ def follow_chains(nodes: DataFrame, node: str, parent: str, value: str,
     ``root`` the last node on the path.
 
     One round advances every unfinished walk by one link with a join against the node
-    table; walks carry their visited nodes, so cycles stop at the first repeat. The
-    unfinished and finished walks are written every round, so each round starts from
-    written data.
+    table; walks carry their visited nodes, so cycles stop at the first repeat. Each round
+    is one write, partitioned by whether the walk ended: the next round reads only the
+    unfinished folder, and the result reads only the finished ones.
     """
     rounds = _Rounds(nodes.sparkSession, "chains")
     table = rounds.write(nodes.select(F.col(node).alias("__id"), F.col(parent).alias("__parent"),
                                       F.col(value).alias("__value")), "nodes")
     known = table.select(F.col("__id").alias("__next_id"), F.col("__parent").alias("__next_parent"),
                          F.col("__value").alias("__next_value"))
-    walks = rounds.write(table.select(
+    walks = table.select(
         F.col("__id").alias("start"), F.col("__id").alias("cur"),
         F.col("__parent").alias("next"), F.array(F.col("__id")).alias("path"),
         F.lit(0).alias("steps"), F.col("__value").alias("found"),
-        F.when(F.col("__value").isNotNull(), F.lit(0)).alias("found_hops")), "walks-0")
+        F.when(F.col("__value").isNotNull(), F.lit(0)).alias("found_hops"))
     finished = []
     for round_number in range(1, max_rounds + 1):
         step = walks.join(known, F.col("next") == F.col("__next_id"), "left")
-        ends = step.where(F.col("__next_id").isNull() |
-                          F.array_contains(F.col("path"), F.col("next")))
-        finished.append(rounds.write(ends.select("start", "found", "found_hops",
-                                                 F.col("cur").alias("root")),
-                                     f"finished-{round_number}"))
-        walks = rounds.write(step.where(F.col("__next_id").isNotNull() &
-                                        ~F.array_contains(F.col("path"), F.col("next"))).select(
-            "start", F.col("next").alias("cur"), F.col("__next_parent").alias("next"),
-            F.concat(F.col("path"), F.array(F.col("next"))).alias("path"),
-            (F.col("steps") + 1).alias("steps"),
-            F.coalesce(F.col("found"), F.col("__next_value")).alias("found"),
-            F.when(F.col("found").isNotNull(), F.col("found_hops"))
-            .when(F.col("__next_value").isNotNull(), F.col("steps") + 1).alias("found_hops")),
-            f"walks-{round_number}")
-        rounds.remove(f"walks-{round_number - 1}")
+        ended = F.col("__next_id").isNull() | F.array_contains(F.col("path"), F.col("next"))
+        name = f"round-{round_number}"
+        written = rounds.write_split(step.select(
+            "start",
+            F.when(ended, F.col("cur")).otherwise(F.col("next")).alias("cur"),
+            F.when(~ended, F.col("__next_parent")).alias("next"),
+            F.when(ended, F.col("path"))
+            .otherwise(F.concat(F.col("path"), F.array(F.col("next")))).alias("path"),
+            F.when(ended, F.col("steps")).otherwise(F.col("steps") + 1).alias("steps"),
+            F.when(ended, F.col("found"))
+            .otherwise(F.coalesce(F.col("found"), F.col("__next_value"))).alias("found"),
+            F.when(ended | F.col("found").isNotNull(), F.col("found_hops"))
+            .when(F.col("__next_value").isNotNull(), F.col("steps") + 1).alias("found_hops"),
+            ended.alias("__done")), name, "__done")
+        ends, walks = written
+        finished.append(ends.select("start", "found", "found_hops", F.col("cur").alias("root")))
+        if round_number > 1:
+            rounds.remove(f"round-{round_number - 1}/__done=false")
         if walks.isEmpty():
             break
     else:
