@@ -169,6 +169,28 @@ def run_grant_deposit_profile(spark: SparkSession, folder: str) -> DataFrame:
     return grant_deposit_profile(p.cohort, p.lk.repository_deposits)
 
 
+def unknown_repository_hosts(cohort_deposits: DataFrame) -> DataFrame:
+    """URL hosts of the works held only by the unknown repository.
+
+    A platform serving many such works (a preprint server, for example) is a source the
+    graph should list as a repository. Per host (NULL when a URL has none): distinct works
+    whose only hosting name is the unknown repository, and how many of them are peer
+    reviewed. Both counts are exact distinct counts, planned with an ``Expand`` keyed by
+    (host, work), so a host serving a large share of the works is spread over many tasks.
+    """
+    only = unknown_only_works(cohort_deposits).select("oaire_result_id")
+    rows = (cohort_deposits.select("oaire_result_id", "domain", "peer_reviewed")
+            .join(only, "oaire_result_id", "left_semi"))
+    return rows.groupBy("domain").agg(
+        F.count_distinct("oaire_result_id").alias("works"),
+        count_distinct_where("oaire_result_id", F.col("peer_reviewed"))
+        .alias("peer_reviewed_works"))
+
+
+def run_unknown_repository_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    return unknown_repository_hosts(panels(spark, folder).cohort_deposits)
+
+
 def run_deposits_by_year(spark: SparkSession, folder: str) -> DataFrame:
     p = panels(spark, folder)
     return deposits_by_year(p.panel_deposits, p.ex.result)

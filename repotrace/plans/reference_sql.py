@@ -388,6 +388,14 @@ FROM (SELECT reference_evaluation_panel, count(DISTINCT oaire_result_id) AS work
                                  THEN oaire_result_id END) AS unknown_only
       FROM cd GROUP BY reference_evaluation_panel) t""")
 
+# URL hosts of works held only by the unknown repository, with distinct and peer-reviewed works
+UNKNOWN_REPOSITORY_HOSTS_SQL = with_chain("""
+SELECT k.domain, count(DISTINCT k.oaire_result_id) AS works,
+       count(DISTINCT CASE WHEN k.peer_reviewed THEN k.oaire_result_id END) AS peer_reviewed_works
+FROM repo k JOIN cohort c ON k.corda_id = c.grant_id
+WHERE k.oaire_result_id IN (SELECT oaire_result_id FROM unknown_only)
+GROUP BY k.domain""")
+
 
 def _validation(table: str, first: str) -> str:
     return f"""

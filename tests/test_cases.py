@@ -281,6 +281,23 @@ def test_unknown_only_audit(spark):
     assert [r.oaire_result_id for r in P.unknown_only_works(cd).collect()] == ["w1"]
 
 
+def test_unknown_repository_hosts(spark):
+    from repotrace.plans import profiles as Pr
+    cd = spark.createDataFrame([
+        ("w1", "Unknown Repository", "biorxiv.org", True),
+        ("w1", "Unknown Repository", "biorxiv.org", True),    # repeated row
+        ("w1", "Unknown Repository", "example.org", True),    # second host of w1
+        ("w4", "Unknown Repository", "biorxiv.org", False),
+        ("w5", "Unknown Repository", None, False),             # URL without a host
+        ("w2", "Unknown Repository", "biorxiv.org", True),
+        ("w2", "Repo", "repo.example", True),                  # also in a named repository
+        ("w3", "Unknown Repository", "biorxiv.org", False),
+        ("w3", None, "biorxiv.org", False)],                   # NULL name counts as a name
+        "oaire_result_id string, officialname string, domain string, peer_reviewed boolean")
+    out = {tuple(r) for r in Pr.unknown_repository_hosts(cd).collect()}
+    assert out == {("biorxiv.org", 2, 1), ("example.org", 1, 1), (None, 1, 0)}
+
+
 def test_browse_usage_page(spark):
     rows = [("A", "A: T", f"Repo {i}", f"s{i:02d}", "publication", "lvl", 1000 * i, i / 16, i, 20,
              0.05) for i in range(1, 13)]

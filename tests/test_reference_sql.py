@@ -76,6 +76,7 @@ CASES = [
     (identity.run_work_identity_clusters, R.WORK_IDENTITY_CLUSTERS_SQL),
     (identity.run_grant_lineage_domain, R.GRANT_LINEAGE_DOMAIN_SQL),
     (profiles.run_deposits_by_year, R.DEPOSITS_BY_YEAR_SQL),
+    (profiles.run_unknown_repository_hosts, R.UNKNOWN_REPOSITORY_HOSTS_SQL),
 ]
 
 SLOW = [(merge.run_deposit_monthly_merge, R.DEPOSIT_MONTHLY_MERGE_SQL)]
