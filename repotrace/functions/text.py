@@ -42,6 +42,13 @@ def na_text(c: Column | str) -> Column:
     return F.coalesce(col_of(c).cast("string"), F.lit("NA"))
 
 
+def title_key(c: Column | str) -> Column:
+    """A title reduced for matching: lower case, every run of characters other than
+    letters and digits made one space, ends trimmed; NULL when nothing is left."""
+    reduced = F.trim(F.regexp_replace(F.lower(col_of(c)), r"[^\p{L}\p{N}]+", " "))
+    return F.when(reduced != "", reduced)
+
+
 def strip_suffix(c: Column | str, suffix: str) -> Column:
     """Remove one trailing occurrence of a literal suffix."""
     return F.regexp_replace(col_of(c), _regex_literal(suffix) + "$", "")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotrace.functions.text import trim_space
+from repotrace.functions.text import title_key, trim_space
 from repotrace.operators.graph import connected_components, follow_chains
+from repotrace.plans.linkage import funded_projects
 from repotrace.plans.panels import DOMAIN, PANEL
 from repotrace.sources.extracts import Extracts
 
@@ -43,6 +44,33 @@ def work_identity_clusters(result_pids: DataFrame) -> DataFrame:
         "oaire_result_id", F.col("component").alias("cluster_id"), "cluster_size")
 
 
+def shared_title_works(projects: DataFrame, result_project: DataFrame,
+                       result: DataFrame) -> DataFrame:
+    """Programme works whose reduced title another programme work also has.
+
+    Two records with one title are often one work held twice, such as a preprint and its
+    published version that no identifier links. One row per work of such a title, with the
+    title key and the number of distinct works sharing it; never one row per pair, so a
+    title shared by a great many works (an 'Editorial') costs one row per work. The group
+    sizes come from a map-side partial count per title, joined back on the title key.
+    """
+    works = (result_project.join(projects.select("oaire_project_id"), "oaire_project_id",
+                                 "left_semi").select("oaire_result_id"))
+    titled = (result.join(works, "oaire_result_id", "left_semi")
+              .select("oaire_result_id", "oaire_result_type", title_key("title").alias("title_key"))
+              .where(F.col("title_key").isNotNull()).distinct())
+    sizes = (titled.groupBy("title_key")
+             .agg(F.count_distinct("oaire_result_id").alias("works_with_title"))
+             .where(F.col("works_with_title") >= 2))
+    return titled.join(sizes, "title_key").select("title_key", "oaire_result_id",
+                                                  "oaire_result_type", "works_with_title")
+
+
+def run_shared_title_works(spark: SparkSession, folder: str) -> DataFrame:
+    ex = Extracts(spark, folder)
+    return shared_title_works(funded_projects(ex.graph_project), ex.result_project, ex.result)
+
+
 def run_grant_lineage_panel(spark: SparkSession, folder: str) -> DataFrame:
     return grant_lineage_panel(Extracts(spark, folder).grants)
 

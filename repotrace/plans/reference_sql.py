@@ -396,6 +396,23 @@ FROM repo k JOIN cohort c ON k.corda_id = c.grant_id
 WHERE k.oaire_result_id IN (SELECT oaire_result_id FROM unknown_only)
 GROUP BY k.domain""")
 
+# Programme works whose reduced title (lower case, non-alphanumeric runs as one space)
+# another programme work also has, with the number of works sharing it
+SHARED_TITLE_WORKS_SQL = with_chain(r"""
+, titled AS (
+  SELECT DISTINCT oaire_result_id, oaire_result_type, title_key FROM (
+    SELECT oaire_result_id, oaire_result_type,
+           nullif(trim(regexp_replace(lower(title), '[^\p{L}\p{N}]+', ' ', 'g')), '') AS title_key
+    FROM result
+    WHERE oaire_result_id IN (SELECT rp.oaire_result_id FROM result_project rp
+                              JOIN funded_projects p ON rp.oaire_project_id = p.oaire_project_id)) t
+  WHERE title_key IS NOT NULL)
+SELECT t.title_key, t.oaire_result_id, t.oaire_result_type, s.works_with_title
+FROM titled t JOIN (SELECT title_key, count(DISTINCT oaire_result_id) AS works_with_title
+                    FROM titled GROUP BY title_key
+                    HAVING count(DISTINCT oaire_result_id) >= 2) s
+  ON t.title_key = s.title_key""")
+
 
 def _validation(table: str, first: str) -> str:
     return f"""

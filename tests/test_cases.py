@@ -335,3 +335,27 @@ def test_reconciliation_splits_the_funder_list(spark, data_dir):
         lk.projects.select(F.col("corda_id").alias("project_number")), "project_number",
         "left_semi").count()
     assert matched == semi
+
+
+def test_shared_title_works(spark):
+    from repotrace.plans import identity as I
+    projects = spark.createDataFrame([("p1",)], "oaire_project_id string")
+    links = spark.createDataFrame([(w, "p1") for w in ["w1", "w2", "w3", "w4", "w5", "w6", "w7"]]
+                                  + [("w1", "p1"), ("w9", "p2")],
+                                  "oaire_result_id string, oaire_project_id string")
+    result = spark.createDataFrame([
+        ("w1", "publication", "Ice Sheets: a Review"),
+        ("w2", "publication", "ice sheets -- a review!"),     # same words, other case and marks
+        ("w3", "dataset", "  Ice   sheets a REVIEW "),
+        ("w4", "publication", "Économie des glaces"),
+        ("w5", "publication", "économie des glaces"),          # accented letters are letters
+        ("w6", "publication", None),
+        ("w7", "publication", "?!"),                            # nothing left after reduction
+        ("w9", "publication", "Ice sheets a review")],         # outside the programme
+        "oaire_result_id string, oaire_result_type string, title string")
+    out = {tuple(r) for r in I.shared_title_works(projects, links, result).collect()}
+    assert out == {("ice sheets a review", "w1", "publication", 3),
+                   ("ice sheets a review", "w2", "publication", 3),
+                   ("ice sheets a review", "w3", "dataset", 3),
+                   ("économie des glaces", "w4", "publication", 2),
+                   ("économie des glaces", "w5", "publication", 2)}

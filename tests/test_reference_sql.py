@@ -77,6 +77,7 @@ CASES = [
     (identity.run_grant_lineage_domain, R.GRANT_LINEAGE_DOMAIN_SQL),
     (profiles.run_deposits_by_year, R.DEPOSITS_BY_YEAR_SQL),
     (profiles.run_unknown_repository_hosts, R.UNKNOWN_REPOSITORY_HOSTS_SQL),
+    (identity.run_shared_title_works, R.SHARED_TITLE_WORKS_SQL),
 ]
 
 SLOW = [(merge.run_deposit_monthly_merge, R.DEPOSIT_MONTHLY_MERGE_SQL)]
