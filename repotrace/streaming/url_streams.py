@@ -38,10 +38,30 @@ def arriving(spark: SparkSession, source: str, table: str,
     return reader.option("recursiveFileLookup", "true").parquet(source)
 
 
+def _start_update(df: DataFrame, log: ChangeLog, checkpoint: str):
+    return (df.writeStream.outputMode("update").foreachBatch(log.write_batch)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def _run_update(df: DataFrame, log: ChangeLog, checkpoint: str) -> None:
-    query = (df.writeStream.outputMode("update").foreachBatch(log.write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    _start_update(df, log, checkpoint).awaitTermination()
+
+
+def _run_updates(*runs: tuple[DataFrame, ChangeLog, str]) -> None:
+    """Start the queries together, so their micro-batches share the cluster, and wait for
+    all of them; a failure in any one is raised after the others stop."""
+    queries = [_start_update(df, log, checkpoint) for df, log, checkpoint in runs]
+    error = None
+    for query in queries:
+        try:
+            query.awaitTermination()
+        except Exception as e:
+            error = error or e
+    if error is not None:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+        raise error
 
 
 def url_host_counts(spark: SparkSession, source: str, state: str,
@@ -55,10 +75,11 @@ def url_host_counts(spark: SparkSession, source: str, state: str,
         url_host("oaire_url").alias("domain"), "oaire_result_id")
     rows_log = ChangeLog(spark, f"{state}/rows", ["domain"])
     works_log = ChangeLog(spark, f"{state}/works", ["domain"])
-    _run_update(urls.groupBy("domain").agg(F.count("*").alias("rows")), rows_log,
-                f"{state}/checkpoints/rows")
-    _run_update(urls.dropDuplicates(["domain", "oaire_result_id"]).groupBy("domain")
-                .agg(F.count("*").alias("works")), works_log, f"{state}/checkpoints/works")
+    _run_updates(
+        (urls.groupBy("domain").agg(F.count("*").alias("rows")), rows_log,
+         f"{state}/checkpoints/rows"),
+        (urls.dropDuplicates(["domain", "oaire_result_id"]).groupBy("domain")
+         .agg(F.count("*").alias("works")), works_log, f"{state}/checkpoints/works"))
     empty = spark.createDataFrame([], "domain string, rows long")
     rows = rows_log.current(empty)
     works = works_log.current(spark.createDataFrame([], "domain string, works long"))
@@ -73,10 +94,11 @@ def daily_source_counts(spark: SparkSession, source: str, state: str,
     keys = ["data_source_id", "day"]
     rows_log = ChangeLog(spark, f"{state}/rows", keys)
     works_log = ChangeLog(spark, f"{state}/works", keys)
-    _run_update(urls.groupBy(*keys).agg(F.count("*").alias("rows")), rows_log,
-                f"{state}/checkpoints/rows")
-    _run_update(urls.dropDuplicates([*keys, "oaire_result_id"]).groupBy(*keys)
-                .agg(F.count("*").alias("works")), works_log, f"{state}/checkpoints/works")
+    _run_updates(
+        (urls.groupBy(*keys).agg(F.count("*").alias("rows")), rows_log,
+         f"{state}/checkpoints/rows"),
+        (urls.dropDuplicates([*keys, "oaire_result_id"]).groupBy(*keys)
+         .agg(F.count("*").alias("works")), works_log, f"{state}/checkpoints/works"))
     rows = rows_log.current(spark.createDataFrame([], "data_source_id string, day date, rows long"))
     works = works_log.current(
         spark.createDataFrame([], "data_source_id string, day date, works long"))
