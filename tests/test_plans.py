@@ -1,6 +1,8 @@
 """Plan properties that matter at scale: pruned scans, pushed filters, no Python in the
 main chain, broadcasts only of small sides, and results independent of partitioning."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from repotrace.plans import linkage as L
@@ -40,6 +42,15 @@ def test_url_join_reuses_the_work_id_partitioning(spark, data_dir):
     assert plan.count("Exchange hashpartitioning(oaire_result_id") == 3
 
 
+def test_deposit_chain_reads_the_url_extract_once(spark, data_dir):
+    # registry links come from the source dump, so nothing walks the links and URLs twice
+    plan = _plan(P.run_panel_works(spark, f"{data_dir}/sf0.001"))
+    scans = [re.sub(r"#\d+L?", "", line) for line in plan.splitlines()
+             if "FileScan parquet" in line]
+    assert sum("data_source_id" in line for line in scans) == 1
+    assert sum("[oaire_result_id,oaire_project_id" in line for line in scans) == 1
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     base = spark_rows(P.run_repo_works_by_panel(spark, folder))
