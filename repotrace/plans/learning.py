@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotrace.plans.panels import DOMAIN, PANEL, panels
+from repotrace.session import run_folder
 from repotrace.sources.extracts import Extracts
 
 HELD_OUT_BUCKETS = 5
@@ -92,6 +93,18 @@ def repository_type_from_name(datasources: DataFrame, num_features: int = 1 << 1
                       vector_to_array("probability")[1].alias("probability"), "split")
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write rows once to a new folder below the shared folder and read them back.
+
+    Fitting a pipeline reads its input several times (indexers, then the model) and scoring
+    reads it again; reading written rows keeps the chain behind them from being recomputed
+    each time, and a lost executor recomputes from the written rows.
+    """
+    path = run_folder(df.sparkSession, job) + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def open_access_propensity(pd: DataFrame) -> DataFrame:
     """Learn which peer-reviewed deposits are open access from repository, guideline level
     and panel; score each (work, repository, panel) row, including unknown status."""
@@ -100,7 +113,9 @@ def open_access_propensity(pd: DataFrame) -> DataFrame:
             .select("oaire_result_id", *cats, "open_access").distinct()
             .fillna({c: "(none)" for c in cats})
             .withColumn("label", F.col("open_access").cast("double")))
-    rows = rows.withColumn("split", split_column("oaire_result_id", F.col("label").isNotNull()))
+    rows = written(rows.withColumn("split", split_column("oaire_result_id",
+                                                         F.col("label").isNotNull())),
+                   "open_access_propensity")
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats],
                             handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_ix" for c in cats],
