@@ -127,6 +127,12 @@ def connected_components(memberships: DataFrame, item: str, group: str,
     row per member instead of all pairs. Each round gives every group the smallest label of
     its items and every item the smallest label of its groups (both map-side partial
     aggregates, so a huge group is spread over many tasks), until no label changes.
+
+    Each round also jumps along label pointers: an item's new label is replaced by that
+    label's own label from the previous round when it is smaller. A label is always an item
+    of the same component, so this only shortens the walk to the smallest item; a long chain
+    of items then settles in a number of rounds that grows with the logarithm of its length
+    instead of the length itself.
     """
     rounds = _Rounds(memberships.sparkSession, "components")
     edges = memberships.select(F.col(item).alias("item"), F.col(group).alias("grp")).distinct()
@@ -144,7 +150,11 @@ def connected_components(memberships: DataFrame, item: str, group: str,
                        .agg(F.min("label").alias("glabel")))
         item_label = (edges.join(group_label, "grp").groupBy("item")
                       .agg(F.min("glabel").alias("new_label")))
-        updated = rounds.write(labels.join(item_label, "item", "left").select(
+        pointers = labels.select(F.col("item").alias("__via"), F.col("label").alias("__jump"))
+        jumped = (item_label.join(pointers, F.col("new_label") == F.col("__via"), "left")
+                  .select("item", F.least("new_label", F.coalesce("__jump", "new_label"))
+                          .alias("new_label")))
+        updated = rounds.write(labels.join(jumped, "item", "left").select(
             "item", F.least("label", F.coalesce("new_label", "label")).alias("label"),
             F.coalesce(F.col("new_label") < F.col("label"), F.lit(False)).alias("changed")),
             f"labels-{round_number}")
