@@ -119,14 +119,14 @@ def stage_by_month(result_urls: DataFrame, store: TableStore, name: str = "urls_
     the whole extract again, so replaying many months costs one pass over the records.
     """
     version, path = store.new_version(name)
-    (result_urls.select("oaire_result_id", "data_source_id", "oaire_url", "collected_at",
-                        collection_month().alias(MONTH))
-     # rebalance: one task per month where it fits, and adaptive execution splits a month
-     # holding a large share of the records over several tasks
-     .hint("rebalance", MONTH)
-     .write.partitionBy(MONTH).parquet(path))
+    records = result_urls.select("oaire_result_id", "data_source_id", "oaire_url",
+                                 "collected_at", collection_month().alias(MONTH))
+    # rebalance: one task per month where it fits, and adaptive execution splits a month
+    # holding a large share of the records over several tasks
+    records.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(path)
     store.commit(name, version)
-    return store.read(name)
+    # the declared schema keeps the month a string instead of a type guessed from folder names
+    return store.read(name, schema=records.schema)
 
 
 def merge_months(ex: Extracts, store: TableStore, months: list[str] | None = None) -> DataFrame:
