@@ -91,3 +91,14 @@ def test_a_hot_repository_changes_nothing(spark):
     assert top["hot"] == 1000
     plan = _plan(P.top_repositories_by_domain(pd))
     assert "partial_count" in plan or "functions=[]" in plan
+
+
+def test_a_month_merge_reads_only_its_folder(spark, data_dir, scratch):
+    from repotrace.plans import merge as M
+    from repotrace.sources.extracts import Extracts
+    from repotrace.sources.store import TableStore
+    staged = M.stage_by_month(Extracts(spark, f"{data_dir}/sf0.001").result_urls,
+                              TableStore(spark, f"{scratch}/store"))
+    assert dict(staged.dtypes)[M.MONTH] == "string"
+    plan = _plan(staged.where(F.col(M.MONTH) == "2020-01").select("oaire_url"))
+    assert re.search(r"PartitionFilters: \[[^]]*collection_month#\d+ = 2020-01", plan)
