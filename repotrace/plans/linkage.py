@@ -169,7 +169,7 @@ def source_registry_links(datasources: DataFrame) -> DataFrame:
     without a second pass over the work and URL tables to find those sources first.
     """
     keyed = (datasources.where(F.col("id").startswith(SOURCE_KEY_PREFIX))
-             .select(F.substring(F.col("id"), len(SOURCE_KEY_PREFIX) + 1, 1 << 30)
+             .select(F.col("id").substr(F.lit(len(SOURCE_KEY_PREFIX) + 1), F.length("id"))
                      .alias("data_source_id"), "originalId")
              .where(F.col("data_source_id").contains(REGISTRY_ID_MARK)))
     ids = keyed.select("data_source_id", F.explode("originalId").alias("__original"))
