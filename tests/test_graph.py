@@ -62,3 +62,23 @@ def test_connected_components_match_brute_force(spark):
     got = {tuple(r) for r in connected_components(memberships, "item", "grp").collect()}
     assert got == _components(pairs)
     assert {c for i, c in got if i.startswith("w")} == {"w00"}
+
+
+def test_a_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    from repotrace.operators import graph
+    written = []
+    original = graph._Rounds.write
+
+    def counting(self, df, name):
+        written.append(name)
+        return original(self, df, name)
+
+    monkeypatch.setattr(graph._Rounds, "write", counting)
+    n = 40
+    pairs = [(f"w{i:02d}", f"g{i}") for i in range(n)] + \
+            [(f"w{i + 1:02d}", f"g{i}") for i in range(n - 1)]
+    memberships = spark.createDataFrame(pairs[::-1], "item string, grp string")
+    got = {tuple(r) for r in connected_components(memberships, "item", "grp").collect()}
+    assert got == _components(pairs)
+    label_rounds = sum(name.startswith("labels-") for name in written) - 1
+    assert label_rounds <= 10 < n
