@@ -40,17 +40,21 @@ def add_fingerprint(df: DataFrame, text_col: str, out: str, bins: int = BINS) ->
     low = lambda x: x.bitwiseAND(F.lit(255))
     borrowed = lambda i: low(F.array_min(F.transform("__firsts", lambda x: F.shiftleft(
         F.shiftrightunsigned(F.xxhash64(i, bin_of(x)), 9), 8).bitwiseOR(low(x)))))
-    filled = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda i: F.coalesce(
-        low(F.element_at("__by_bin", i.cast("long"))), borrowed(i)) - 128)
+    empty = F.array_except(F.sequence(F.lit(0), F.lit(bins - 1)), F.transform(
+        "__firsts", lambda x: bin_of(x).cast("int")))
+    # filled and borrowed bytes behind their bin numbers, then in order of the bins
+    every = F.sort_array(F.concat(
+        F.transform("__firsts", lambda x: F.shiftleft(bin_of(x), 8).bitwiseOR(low(x))),
+        F.transform(empty, lambda i: F.shiftleft(i.cast("long"), 8).bitwiseOR(borrowed(i)))))
+    filled = F.transform(every, lambda x: (low(x) - 128).cast("tinyint"))
     return (df.withColumn("__words", words_of(F.col(text_col)))
             .withColumn("__hashes", F.when(F.size("__words") > 0, hashes)
                         .otherwise(F.array().cast("array<long>")))
             .withColumn("__sorted", F.sort_array(keyed))
             .withColumn("__firsts", firsts)
-            .withColumn("__by_bin", F.map_from_arrays(F.transform("__firsts", bin_of), "__firsts"))
-            .withColumn(out, F.when(F.size("__firsts") > 0, filled.cast("array<tinyint>"))
+            .withColumn(out, F.when(F.size("__firsts") > 0, filled)
                         .otherwise(F.array().cast("array<tinyint>")))
-            .drop("__words", "__hashes", "__sorted", "__firsts", "__by_bin"))
+            .drop("__words", "__hashes", "__sorted", "__firsts"))
 
 
 def packed(fingerprint: Column) -> Column:

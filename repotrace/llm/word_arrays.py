@@ -47,3 +47,30 @@ def word_arrays(text: pa.Array) -> WordArrays:
     np.cumsum(np.bincount(doc, minlength=len(text)), out=first[1:])
     return WordArrays(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), doc, first,
                       coded.dictionary)
+
+
+ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mixed(h: np.ndarray) -> np.ndarray:
+    """Spread every bit of unsigned 64-bit numbers over the whole number."""
+    h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return h ^ (h >> np.uint64(31))
+
+
+def powers(n: int) -> np.ndarray:
+    """ODD to the powers 0 to n - 1, modulo 2 to the 64th."""
+    out = np.full(n, ODD)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word's bytes, the same in every process."""
+    raw = pc.binary_join_element_wise(words, "\x01", "").cast(pa.large_binary())
+    offsets = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset:raw.offset + len(raw) + 1]
+    data = np.frombuffer(raw.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].astype(np.uint64)
+    starts, sizes = offsets[:-1] - offsets[0], np.diff(offsets)
+    place = np.arange(len(data)) - np.repeat(starts, sizes)
+    return mixed(np.add.reduceat(data * powers(int(sizes.max()))[place], starts))
