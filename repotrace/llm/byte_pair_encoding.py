@@ -155,11 +155,11 @@ def encode_texts(df: DataFrame, ranks_path: str, id_col: str = "doc_id",
                 decoded.append(encoder.decode(packed))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ids, pa.list_(pa.int32())),
-                 pa.array(decoded, pa.binary())], ["id", "ids", "decoded"])
+                 pa.array(decoded, pa.binary())], [id_col, "ids", "decoded"])
 
     kind = df.schema[id_col].dataType.simpleString()
     return df.select(id_col, text_col).mapInArrow(
-        run, f"id {kind}, ids array<int>, decoded binary")
+        run, f"`{id_col}` {kind}, ids array<int>, decoded binary")
 
 
 def encoding_digests(df: DataFrame, ranks_path: str, id_col: str = "doc_id",

@@ -27,6 +27,12 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_side(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Mark a written table of narrow rows for broadcasting if it has ``most`` rows or fewer;
+    otherwise leave the join to Spark."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def words_of(text: Column) -> Column:
     """The words of a text as an array, empty for NULL or blank text."""
     trimmed = F.btrim(text, F.lit(BLANKS))

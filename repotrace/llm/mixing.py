@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from repotrace.llm.common import documents, running_total, words_of, written
+from repotrace.llm.common import documents, running_total, small_side, words_of, written
 
 
 def source_targets(sizes: DataFrame, most: float = 3.0) -> DataFrame:
@@ -80,6 +80,22 @@ def mix_plan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     (F.col("size") * F.col("copies")).alias("taken"), "source"))
 
 
+def mixed_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    source_col: str = "source", most: int = 3) -> DataFrame:
+    """The mix itself: each input row as often as the plan takes it, with all its columns. Rows
+    that share id, source and size are taken alike."""
+    plan = written(mix_plan(df, id_col, text_col, source_col, most)
+                   .groupBy(F.col("doc_id").alias("__id"), F.col("source").alias("__source"),
+                            F.col("size").alias("__size"))
+                   .agg(F.max("copies").alias("__copies")).where(F.col("__copies") > 0), "mix-copies")
+    size = F.size(words_of(F.col(text_col))).cast("long")
+    same = (F.col(id_col).eqNullSafe(F.col("__id")) & F.col(source_col).eqNullSafe(F.col("__source"))
+            & (size == F.col("__size")))
+    return (df.join(small_side(plan), same)
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+            .select(*df.columns))
+
+
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the weighted mix takes from every document."""
     return mix_plan(documents(spark, folder)).select(

@@ -18,15 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotrace.llm.common import documents
-from repotrace.llm.word_arrays import WordArrays, chunks, word_arrays
+from repotrace.llm.word_arrays import ODD, WordArrays, chunks, mixed, powers, word_arrays
 
 NGRAMS = (2, 3, 4)
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mix(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return h ^ (h >> np.uint64(29))
 
 
 def subwords(words: pa.Array, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -38,16 +32,16 @@ def subwords(words: pa.Array, rows: int) -> tuple[np.ndarray, np.ndarray]:
     offsets = offsets - offsets[0]
     owner = np.repeat(np.arange(len(words)), np.diff(offsets))
     left = offsets[1:][owner] - np.arange(len(data))
-    power = _ODD ** (np.arange(len(data)) - offsets[owner]).astype(np.uint64)
+    power = powers(int(np.diff(offsets).max()))[np.arange(len(data)) - offsets[owner]]
     whole = np.add.reduceat((data + np.uint64(1)) * power, offsets[:-1])
-    who, what = [np.arange(len(words))], [_mix(whole)]
+    who, what = [np.arange(len(words))], [mixed(whole)]
     h = data + np.uint64(1)
     for n in range(2, max(NGRAMS) + 1):
-        h = h[:-1] * _ODD + data[n - 1:] + np.uint64(1)
+        h = h[:-1] * ODD + data[n - 1:] + np.uint64(1)
         if n in NGRAMS:
             inside = np.flatnonzero(left[:len(h)] >= n)
             who.append(owner[inside])
-            what.append(_mix(h[inside] + np.uint64(n)))
+            what.append(mixed(h[inside] + np.uint64(n)))
     return np.concatenate(who), (np.concatenate(what) % np.uint64(rows - 1)).astype(np.int64) + 1
 
 
@@ -181,6 +175,23 @@ def score_quality(df: DataFrame, model: QualityModel, threshold: float = 0.7,
         run, f"`{id_col}` {kind}, score double, predicted int")
 
 
+def drop_low_quality(df: DataFrame, model: QualityModel, threshold: float = 0.7,
+                     text_col: str = "text") -> DataFrame:
+    """The input rows whose text scores ``threshold`` or more, with all their columns."""
+    shared = df.sparkSession.sparkContext.broadcast((model.margin.astype(np.float32), model.bias))
+    column = df.columns.index(text_col)
+
+    def run(batches):
+        fitted = QualityModel(*shared.value)
+        for batch in batches:
+            at = 0
+            for text in chunks(batch.column(column)):
+                yield batch.slice(at, len(text)).filter(pa.array(fitted.score(text) >= threshold))
+                at += len(text)
+
+    return df.mapInArrow(run, df.schema)
+
+
 def run_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the labelled documents that are not held out, and score every document."""
     docs = documents(spark, folder)

@@ -22,13 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from repotrace.llm.common import documents, written
+from repotrace.llm.common import documents, small_side, written
 from repotrace.llm.word_arrays import ODD, chunks, mixed, powers, word_arrays, word_hashes
 from repotrace.operators.graph import connected_components
 
 BITS = 512
 LONGS = BITS // 64
-BROADCAST_IDS = 2_000_000
 
 
 def shingle_sets(text: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
@@ -214,9 +213,7 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     about = written(
         features.select(node, "n", *[F.get("bits", F.lit(i)).alias(f"w{i}") for i in range(LONGS)])
         .join(known, "node").dropDuplicates(["node"]), "set-bits")
-    fetch = about.select("id").distinct()
-    if fetch.count() <= BROADCAST_IDS:
-        fetch = F.broadcast(fetch)
+    fetch = small_side(about.select("id").distinct())
     wanted = texts.alias("t").join(fetch.alias("f"), F.col("t.id").eqNullSafe(F.col("f.id")),
                                    "left_semi")
     grams = written(set_members(wanted, words_each).select(node, "grams")
@@ -269,6 +266,20 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.when(F.col("n") > 0, F.col("c")).otherwise(F.col("id")).alias("component_id"))
 
 
+def drop_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 words_each: int = 5, percent: int = 80) -> DataFrame:
+    """The input rows with one document of each group of similar ones, the one with the smallest
+    id, with all their columns. Documents without words stay. A repeated id counts as one document
+    where its rows are equal. Rows without an id stay if no row of their group has one."""
+    groups = written(similar_groups(df, id_col, text_col, words_each, percent), "set-result")
+    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy(
+        F.col(id_col).alias("stays")).agg(F.count("*").alias("n"))
+    first = written(first, "set-first")
+    kept = df.join(small_side(first.select("stays")), F.col(id_col).eqNullSafe(F.col("stays")),
+                   "left_semi")
+    return kept if first.where(F.col("n") > 1).isEmpty() else kept.distinct()
+
+
 def run_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_groups(documents(spark, folder), words_each=3, percent=90)
