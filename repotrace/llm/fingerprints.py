@@ -100,12 +100,13 @@ def with_next(df: DataFrame, id_col: str, carried: list[str], rows_per_range: in
     before = F.struct(F.pmod(F.col("__range") - 1, F.lit(len(starts))).cast("int").alias("range"),
                       F.lit(True).alias("guest"))
     dealt = ranged.withColumn("__at", F.explode(
-        F.when(F.coalesce(leads, F.lit(False)), F.array(home, before)).otherwise(F.array(home))))
-    order = W.partitionBy("__at.range").orderBy("__at.guest", id_col, *carried)
-    for c in carried:
-        dealt = dealt.withColumn(f"next_{c}", F.when(F.col(id_col).isNull(), F.col(c)).otherwise(
-            F.lead(c).over(order)))
-    return dealt.where(~F.col("__at.guest")).drop("__part", "__range", "__at")
+        F.when(F.coalesce(leads, F.lit(False)), F.array(home, before)).otherwise(F.array(home)))
+    ).withColumn("__range", F.col("__at.range")).withColumn("__guest", F.col("__at.guest"))
+    order = W.partitionBy("__range").orderBy("__guest", id_col, *carried)
+    dealt = dealt.withColumn("__next", F.lead(F.struct(*carried)).over(order))
+    return dealt.where(~F.col("__guest")).select(*df.columns, *[
+        F.when(F.col(id_col).isNull(), F.col(c)).otherwise(F.col(f"__next.{c}")).alias(f"next_{c}")
+        for c in carried])
 
 
 def run_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

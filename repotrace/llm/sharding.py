@@ -2,7 +2,7 @@
 
 Balanced label propagation: documents with the same text are linked through it. Their first
 shards come from a hash. In each round a text asks all its documents to move to the shard that
-holds most of them, and every shard grants requests up to its free capacity. Since documents
+holds most of them and still has room, and every shard grants requests up to its free capacity. Since documents
 of one text are interchangeable, the rounds work on counts for each text and shard. Documents
 without a partner, and what exceeds a shard's capacity, then fill the free places, so that the
 counts of any two shards differ by one at most.
@@ -32,13 +32,18 @@ def gather_texts(state: DataFrame, capacity: list[int], rounds: int) -> DataFram
     is granted or ``rounds`` are over. No shard grants more than its free capacity."""
     for _ in range(rounds):
         load = {r.shard: r.n for r in state.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        best = state.groupBy("text").agg(F.max(F.struct(
-            "n", F.xxhash64("text", "shard").alias("tie"), F.col("shard").alias("to"))).alias("b"))
+        room = F.array(*[F.lit(max(0, c - load.get(j, 0))) for j, c in enumerate(capacity)])
+        free = F.element_at(room, F.col("to") + 1)
+        best = state.withColumn("open", F.when(F.element_at(room, F.col("shard") + 1) > 0, F.struct(
+            "n", F.xxhash64("text", "shard").alias("tie"), F.col("shard").alias("to"))))
+        best = best.groupBy("text").agg(F.max("open").alias("best"), F.sum("n").alias("all")).select(
+            "text", "all", F.col("best.n").alias("most"), F.col("best.to").alias("to"))
+        # a large part joins a smaller one only if that brings the whole text together
         asked = written(
-            state.join(best.select("text", "b.to"), "text").where(F.col("shard") != F.col("to"))
-            .withColumn("turn", F.shiftrightunsigned(F.xxhash64("text", "shard"), 1)), "requests")
-        free = F.element_at(F.array(*[F.lit(max(0, c - load.get(j, 0)))
-                                      for j, c in enumerate(capacity)]), F.col("to") + 1)
+            state.join(best, "text").where(F.col("shard") != F.col("to"))
+            .where((F.col("n") <= F.col("most")) | (F.col("all") <= free))
+            .select("text", "shard", "n", "to",
+                    F.shiftrightunsigned(F.xxhash64("text", "shard"), 1).alias("turn")), "requests")
         granted = written(
             running_total(asked, ["to"], "turn", "n", "before", ["text", "shard"])
             .withColumn("go", F.least(F.col("n"), free - F.col("before")))
