@@ -79,7 +79,7 @@ def train(text: pa.Array, labels: np.ndarray, rows: int = 1 << 16, size: int = 8
     step. With no labelled documents the model scores everything 0.5."""
     rng = np.random.default_rng(seed)
     examples, at = [], 0
-    for run in chunks(text):
+    for run in chunks(text, 1 << 20):
         words = word_arrays(run)
         if len(words.codes):
             who, row = subwords(words.distinct, rows)

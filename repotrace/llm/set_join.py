@@ -28,6 +28,11 @@ from repotrace.operators.graph import connected_components
 
 BITS = 512
 LONGS = BITS // 64
+# Parts without elements would put unrelated sets on one list, so they are left out, and parts
+# with a single element too where a set has MANY_PARTS. Two similar sets then still share about
+# a third of their parts. With less than FEW_PARTS parts a pair at the very threshold could share
+# an empty one only (2 in 1,000), so these sets are dealt into parts a second time.
+FEW_PARTS, MANY_PARTS = 16, 64
 
 
 def shingle_sets(text: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,20 +113,25 @@ def set_keys(row: np.ndarray, h: np.ndarray, count: np.ndarray, plan: SizePlan
         keys.append(mixed(subsets))
     edges = plan.bands(int(count.max(initial=0)))
     band = np.searchsorted(edges, count, "right") - 1
-    for shift in (0, 1):
+    for shift, deal in ((0, 0), (1, 0), (0, 1), (1, 1)):
         # with the sets of its own band and the next, then with those of the band before
         b = band - shift
         parts = np.where(b >= 0, (edges[np.maximum(b, 0) + 1] - 1) * (100 - plan.percent)
                          // plan.percent + 1, 0)
+        if deal:
+            parts[parts >= FEW_PARTS] = 0
         start = np.cumsum(parts) - parts
         big = parts[row] > 0
-        part = ((h[big] >> np.uint64(20)) % parts[row[big]].astype(np.uint64)).astype(np.int64)
-        sums = _sums(start[row[big]] + part, value[big], int(parts.sum()))
+        mix = mixed(h[big] + np.uint64(deal)) >> np.uint64(20)
+        part = start[row[big]] + (mix % parts[row[big]].astype(np.uint64)).astype(np.int64)
+        total = int(parts.sum())
+        sums, filled = _sums(part, value[big], total), np.bincount(part, minlength=total)
         owner = np.repeat(np.arange(len(count)), parts)
         number = np.arange(len(owner)) - start[owner]
-        label = (b[owner] * np.int64(1 << 32) + number + 1).astype(np.uint64)
-        rows.append(owner)
-        keys.append(mixed(sums + mixed(label)))
+        label = ((b[owner] * 2 + deal) * np.int64(1 << 32) + number + 1).astype(np.uint64)
+        own = filled >= np.where(parts[owner] >= MANY_PARTS, 2, 1)
+        rows.append(owner[own])
+        keys.append(mixed(sums + mixed(label))[own])
     return np.concatenate(rows), np.concatenate(keys)
 
 
@@ -132,33 +142,48 @@ def _lists(row: np.ndarray, values: np.ndarray, rows: int) -> pa.Array:
                                     pa.array(values[order].view(np.int64)))
 
 
-def set_features(df: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """(id, n, a, b, bits, keys) for each (id, text): the set's size, its two-part name (equal
-    for equal sets), a parity bitmap and the lists it is on."""
+def _names(row: np.ndarray, h: np.ndarray, size: int) -> list[pa.Array]:
+    """The two-part name of each set, equal for equal sets."""
+    return [pa.array(_sums(row, mixed(h + np.uint64(k)), size).view(np.int64)) for k in (1, 2)]
+
+
+def set_features(df: DataFrame, words_each: int) -> DataFrame:
+    """(id, n, a, b, bits) for each (id, text): the set's size, name and parity bitmap."""
     def run(batches):
-        plan = SizePlan(percent)
         for batch in batches:
             at = 0
             for text in chunks(batch.column(1)):
                 size = len(text)
                 row, h = shingle_sets(text, words_each)
-                count = np.bincount(row, minlength=size)
                 odd = np.bincount(row * BITS + (h & np.uint64(BITS - 1)).astype(np.int64),
                                   minlength=size * BITS) & 1
                 bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
-                name = [pa.array(_sums(row, mixed(h + np.uint64(k)), size).view(np.int64))
-                        for k in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, size), pa.array(count, pa.int64()), *name,
+                    [batch.column(0).slice(at, size),
+                     pa.array(np.bincount(row, minlength=size), pa.int64()), *_names(row, h, size),
                      pa.ListArray.from_arrays(
-                         pa.array(np.arange(size + 1) * LONGS, pa.int32()), pa.array(bits)),
-                     _lists(*set_keys(row, h, count, plan), size)],
-                    ["id", "n", "a", "b", "bits", "keys"])
+                         pa.array(np.arange(size + 1) * LONGS, pa.int32()), pa.array(bits))],
+                    ["id", "n", "a", "b", "bits"])
                 at += size
 
     kind = df.schema["id"].dataType.simpleString()
     return df.select("id", "text").mapInArrow(
-        run, f"id {kind}, n long, a long, b long, bits array<long>, keys array<long>")
+        run, f"id {kind}, n long, a long, b long, bits array<long>")
+
+
+def set_lists(df: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """(a, b, keys) for each (id, text): the set's name and the lists it is on."""
+    def run(batches):
+        plan = SizePlan(percent)
+        for batch in batches:
+            for text in chunks(batch.column(0)):
+                row, h = shingle_sets(text, words_each)
+                count = np.bincount(row, minlength=len(text))
+                yield pa.RecordBatch.from_arrays(
+                    [*_names(row, h, len(text)),
+                     _lists(*set_keys(row, h, count, plan), len(text))], ["a", "b", "keys"])
+
+    return df.select("text").mapInArrow(run, "a long, b long, keys array<long>")
 
 
 def set_members(df: DataFrame, words_each: int) -> DataFrame:
@@ -167,10 +192,8 @@ def set_members(df: DataFrame, words_each: int) -> DataFrame:
         for batch in batches:
             for text in chunks(batch.column(0)):
                 row, h = shingle_sets(text, words_each)
-                name = [pa.array(_sums(row, mixed(h + np.uint64(k)), len(text)).view(np.int64))
-                        for k in (1, 2)]
-                yield pa.RecordBatch.from_arrays([*name, _lists(row, h, len(text))],
-                                                 ["a", "b", "grams"])
+                yield pa.RecordBatch.from_arrays(
+                    [*_names(row, h, len(text)), _lists(row, h, len(text))], ["a", "b", "grams"])
 
     return df.select("text").mapInArrow(run, "a long, b long, grams array<long>")
 
@@ -195,33 +218,38 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     results; other columns are ignored. An empty table gives no rows.
     """
     texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    features = written(set_features(texts, words_each, percent), "sets")
+    features = written(set_features(texts, words_each), "sets")
     node = F.struct("a", "b").alias("node")
-    sets = (features.where(F.col("n") > 0).groupBy("a", "b")
-            .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits"),
-                 F.first("keys").alias("keys")))
+    sets = written(features.where(F.col("n") > 0).groupBy("a", "b").agg(
+        F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "nodes")
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        """A text for each set of a table, found by its smallest id."""
+        return texts.alias("t").join(
+            small_side(nodes.select("id")).alias("f"),
+            F.col("t.id").eqNullSafe(F.col("f.id")), "left_semi")
 
     # members of lists with two different sets or more, each with two leaders of its list
     on_list = W.partitionBy("key")
-    turn = lambda seed: F.struct(F.xxhash64("key", "node", F.lit(seed)).alias("turn"), "node")
+    turn = F.struct(F.xxhash64("key", "a", "b").alias("turn"), "a", "b")
+    leader = lambda c: F.struct(F.col(f"{c}.a").alias("a"), F.col(f"{c}.b").alias("b")).alias(c)
     shared = written(
-        sets.select(node, "id", "n", "bits", F.explode("keys").alias("key"))
-        .select("key", "node", "id").withColumn("one", F.min(turn(1)).over(on_list)["node"])
-        .withColumn("two", F.max(turn(1)).over(on_list)["node"])
-        .where(F.col("one") != F.col("two")), "set-lists")
-    known = shared.groupBy("node").agg(F.min("id").alias("id"))
-    about = written(
-        features.select(node, "n", *[F.get("bits", F.lit(i)).alias(f"w{i}") for i in range(LONGS)])
-        .join(known, "node").dropDuplicates(["node"]), "set-bits")
-    fetch = small_side(about.select("id").distinct())
-    wanted = texts.alias("t").join(fetch.alias("f"), F.col("t.id").eqNullSafe(F.col("f.id")),
-                                   "left_semi")
-    grams = written(set_members(wanted, words_each).select(node, "grams")
-                    .join(about.select("node"), "node", "left_semi")
-                    .dropDuplicates(["node"]), "set-grams")
+        set_lists(texts_of(sets), words_each, percent)
+        .select("a", "b", F.explode("keys").alias("key"))
+        .withColumn("one", F.min(turn).over(on_list)).withColumn("two", F.max(turn).over(on_list))
+        .where(F.col("one") != F.col("two")).select("key", node, leader("one"), leader("two")),
+        "set-lists")
+    about = sets.select(node, "id", "n",
+                        *[F.get("bits", F.lit(i)).alias(f"w{i}") for i in range(LONGS)])
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (x, y) whose n-grams are similar enough."""
+        pairs = written(pairs, "set-pairs")
+        ends = pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct()
+        wanted = written(about.join(ends, "node").select("node", "id"), "set-ends")
+        grams = (set_members(texts_of(wanted), words_each).select(node, "grams")
+                 .join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]))
+        grams = written(grams, "set-grams")
         both = (pairs.join(grams.select(F.col("node").alias("x"), F.col("grams").alias("g")), "x")
                 .join(grams.select(F.col("node").alias("y"), F.col("grams").alias("h")), "y"))
         common = F.size(F.array_intersect("g", "h"))
@@ -251,14 +279,15 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                     & (F.col("p.component") < F.col("q.component"))
                                     & _may_link("p", "q", percent))
               .select(F.col("p.node").alias("x"), F.col("q.node").alias("y")).distinct())
-    groups = written(grouped(links.unionByName(linked(across))), "set-groups")
+    links = written(links.unionByName(linked(across)), "set-links")
+    groups = written(grouped(links), "set-groups")
 
     named = sets.select(node, "id").join(groups, "node")
     smallest = named.groupBy("component").agg(F.min("id").alias("smallest"))
     labels = named.join(smallest, "component").select(
         F.col("node.a").alias("la"), F.col("node.b").alias("lb"), "smallest")
-    own = features.where(F.col("n") > 0).groupBy("a", "b").agg(F.min("id").alias("own"))
-    own = own.join(labels, (F.col("a") == F.col("la")) & (F.col("b") == F.col("lb")), "left").select(
+    own = sets.select("a", "b", F.col("id").alias("own")).join(
+        labels, (F.col("a") == F.col("la")) & (F.col("b") == F.col("lb")), "left").select(
         F.col("a").alias("la"), F.col("b").alias("lb"), F.coalesce("smallest", "own").alias("c"))
     return features.join(own, (F.col("a") == F.col("la")) & (F.col("b") == F.col("lb"))
                          & (F.col("n") > 0), "left").select(
