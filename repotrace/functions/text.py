@@ -29,11 +29,9 @@ def trim_space(c: Column | str) -> Column:
 def url_host(url: Column | str) -> Column:
     """The lower-cased host of a URL, NULL for a NULL or empty URL or an empty host.
 
-    Same result as trimming and lower-casing the URL first: trailing white space can only
-    reach the host when nothing follows it, so trimming the extracted host is enough.
+    White space around the URL is dropped; inside it, also before the first '/', it stays.
     """
-    host = F.lower(F.rtrim(F.regexp_extract(col_of(url), URL_HOST_PATTERN, 1),
-                           F.lit(WHITE_SPACE)))
+    host = F.lower(F.regexp_extract(trim_space(url), URL_HOST_PATTERN, 1))
     return F.when(host != "", host)
 
 

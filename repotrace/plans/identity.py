@@ -32,12 +32,14 @@ def grant_lineage_domain(grants: DataFrame) -> DataFrame:
 def work_identity_clusters(result_pids: DataFrame) -> DataFrame:
     """Works grouped into clusters of records sharing any (type, trimmed lower-case pid).
 
-    cluster_id is the smallest work id of the cluster, cluster_size its number of works.
+    cluster_id is the smallest work id of the cluster, cluster_size its number of works. A missing
+    identifier links nothing: such a record stands for its work alone.
     """
+    shared = F.concat_ws("\\u0001", F.coalesce(F.col("pid_type"), F.lit("\\u0000")),
+                         F.lower(trim_space("pid")))
+    alone = F.concat(F.lit("\\u0002"), F.col("oaire_result_id"))
     memberships = result_pids.select(
-        "oaire_result_id",
-        F.concat_ws("\\u0001", F.coalesce(F.col("pid_type"), F.lit("\\u0000")),
-                    F.lower(trim_space("pid"))).alias("__pid"))
+        "oaire_result_id", F.when(F.col("pid").isNull(), alone).otherwise(shared).alias("__pid"))
     components = connected_components(memberships, "oaire_result_id", "__pid")
     sizes = components.groupBy("component").agg(F.count("*").alias("cluster_size"))
     return components.join(sizes, "component").select(

@@ -63,7 +63,7 @@ def usage_share_table(store: TableStore) -> DataFrame:
     version, path = store.new_version("usage_table")
     write_csv(usage, path)
     store.commit("usage_table", version)
-    return read_csv(store.spark, store.path("usage_table"), usage.schema)
+    return read_csv(store.spark, store.path("usage_table"), usage.schema, multi_line=True)
 
 
 # The match of published DOIs to the snapshot, in Spark SQL over the named tables.
@@ -135,7 +135,8 @@ def run_oa_location_report(spark: SparkSession, folder: str) -> DataFrame:
 def csv_export_roundtrip(panel_work_counts: DataFrame, path: str) -> DataFrame:
     """Write panel work counts as a header CSV and read them back with the same schema."""
     write_csv(panel_work_counts, path)
-    return read_csv(panel_work_counts.sparkSession, path, panel_work_counts.schema)
+    return read_csv(panel_work_counts.sparkSession, path, panel_work_counts.schema,
+                    multi_line=True)
 
 
 def run_csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

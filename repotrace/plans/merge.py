@@ -60,13 +60,16 @@ class MonthlyMerge:
     def parts(self) -> list[str]:
         """Version folders that make up the table: the newest snapshot, then later parts.
 
-        Version names start with the write time, so they sort in commit order.
+        A snapshot has a folder naming the versions it holds. Every other committed part is
+        read on top of it, also one whose write began before the snapshot and ended after it.
         """
-        commits = self._markers("_commits")
+        return [f"{self.store.table_path(self.TABLE)}/v-{n}" for n in self._versions()]
+
+    def _versions(self) -> list[str]:
         snapshots = self._markers("_snapshots")
-        base = snapshots[-1] if snapshots else None
-        names = ([base] if base else []) + [n for n in commits if base is None or n > base]
-        return [f"{self.store.table_path(self.TABLE)}/v-{n}" for n in names]
+        base = snapshots[-1:]
+        held = set(self._markers(f"_held/{base[0]}")) if base else set()
+        return base + [n for n in self._markers("_commits") if n not in held]
 
     def table(self, schema_of: DataFrame) -> DataFrame:
         parts = self.parts()
@@ -89,9 +92,16 @@ class MonthlyMerge:
 
     def compact(self, schema_of: DataFrame) -> None:
         """Rewrite the table as one snapshot; parts committed later are read on top of it."""
-        current = self.table(schema_of)
+        versions = self._versions()
+        paths = [f"{self.store.table_path(self.TABLE)}/v-{n}" for n in versions]
+        current = self.spark.read.schema(schema_of.schema).parquet(*paths)
         version, path = self.store.new_version(self.TABLE)
         current.write.parquet(path)
+        earlier = self._markers("_snapshots")[-1:]
+        held = {*versions, *(self._markers(f"_held/{earlier[0]}") if earlier else [])}
+        for name in held:
+            fs, marker = self.store._fs(f"{self.store.table_path(self.TABLE)}/_held/{version}/{name}")
+            fs.create(marker, False).close()
         fs, marker = self.store._fs(f"{self.store.table_path(self.TABLE)}/_snapshots/{version}")
         fs.create(marker, False).close()
 

@@ -79,6 +79,10 @@ def _number_text(value: str | None) -> str | None:
     """Whole numbers stored as '101000001.0' or '1.01000001E8' become '101000001'."""
     if value is None or value == "":
         return None
+    try:
+        return str(int(value))
+    except ValueError:
+        pass
     try:
         f = float(value)
     except ValueError:

@@ -26,13 +26,15 @@ def arriving(spark: SparkSession, source: str, table: str,
              max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of Parquet files with the table's declared schema.
 
-    ``source`` is a folder that files arrive in (subfolders included), or a single Parquet
-    file (its folder is watched for that file name only).
+    ``source`` is a folder that files arrive in (subfolders included), whatever its name, or a
+    single Parquet file (its folder is watched for that file name only).
     """
     reader = spark.readStream.schema(EXTRACTS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if source.endswith(".parquet"):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
         folder, name = os.path.split(source.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.option("recursiveFileLookup", "true").parquet(source)
