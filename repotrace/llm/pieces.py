@@ -11,7 +11,8 @@ from __future__ import annotations
 import re
 
 # the characters with Unicode's White_Space property, blank and line feed apart
-_RARE = r"\t\x0b\x0c\r\x85\xa0  -     　"
+_RARE = (r"\t\x0b\x0c\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029"
+         r"\u202f\u205f\u3000")
 WHITE = r"\n " + _RARE
 _PART = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 _ODD = re.compile(f"[ \n][ \n]|^[ \n]|[ \n]$|[{_RARE}]")
