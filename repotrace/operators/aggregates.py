@@ -11,10 +11,6 @@ def count_distinct_values(*cols: str) -> Column:
     return F.count_distinct(F.struct(*[F.col(c) for c in cols]))
 
 
-def count_distinct_present(c: str) -> Column:
-    """Distinct count of non-NULL values."""
-    return F.count_distinct(F.col(c))
-
 
 def count_distinct_where(c: str, test: Column) -> Column:
     """Distinct non-NULL values of ``c`` among rows where ``test`` holds."""

@@ -8,34 +8,27 @@ lineage: a lost executor recomputes from the last written round, never from roun
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark import StorageLevel
+from repotrace.session import run_folder
 
-from repotrace.session import ensure_checkpoint_dir, run_folder
 
 class _Rounds:
     """Working tables of one run of an iterative algorithm, written as Parquet below the
-    shared folder and read back (or, with mode 'checkpoint', persisted and checkpointed), so
-    every round starts from written data. Tables of earlier rounds that nothing reads any
-    more are removed; they were made by this run."""
+    shared folder and read back, so every round starts from written data. Tables of earlier
+    rounds that nothing reads any more are removed; they were made by this run."""
 
-    def __init__(self, spark, job: str, mode: str = "parquet"):
+    def __init__(self, spark, job: str):
         self.spark = spark
-        self.mode = mode
         self.root = run_folder(spark, job)
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        if self.mode == "checkpoint":
-            ensure_checkpoint_dir(self.spark)
-            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-            out = kept.checkpoint(eager=True)
-            kept.unpersist()
-            return out
         path = f"{self.root}/{name}"
         df.write.parquet(path)
         return self.spark.read.parquet(path)
@@ -64,62 +57,81 @@ class _Rounds:
             fs.delete(p, True)
 
 
-def follow_chains(nodes: DataFrame, node: str, parent: str, value: str,
-                  max_rounds: int = 10_000) -> DataFrame:
+def _jump_ahead(rounds: _Rounds, links: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Follow all links at once, doubling the distance each round.
+
+    ``links`` has one row per id: ``next`` (an id of the table or NULL), ``found`` (its value),
+    ``hops`` and ``last``. After each round a row covers twice as many nodes: ``next`` is the
+    node behind them, ``found`` the first value among them at a distance of ``hops``, ``last``
+    the last of them. Returns the rows whose path ended, and those on a path into a cycle.
+
+    While any path that ends is still open, each round closes some rows. So a round that closes
+    none leaves only paths into cycles, and they are complete once the distance has reached the
+    number of open rows.
+    """
+    done, going = rounds.write_split(links.withColumn("__done", F.col("next").isNull()),
+                                     f"{name}-0", "__done")
+    left, span, only_cycles = going.count(), 1, False
+    number = 0
+    while left and not (only_cycles and span >= left):
+        ahead = done.unionByName(going).select(*[F.col(c).alias(f"__{c}") for c in done.columns])
+        number += 1
+        ended, still = rounds.write_split(
+            going.join(ahead, F.col("next") == F.col("__id")).select(
+                "id", F.col("__next").alias("next"),
+                F.coalesce("found", "__found").alias("found"),
+                F.coalesce("hops", F.col("__hops") + F.lit(span)).alias("hops"),
+                F.col("__last").alias("last"), F.col("__next").isNull().alias("__done")),
+            f"{name}-{number}", "__done")
+        rounds.remove(f"{name}-{number - 1}/__done=false")
+        done, going, span = done.unionByName(ended), still, 2 * span
+        now = going.count()
+        only_cycles, left = now == left, now
+    return done, going
+
+
+def follow_chains(nodes: DataFrame, node: str, parent: str, value: str) -> DataFrame:
     """For every node, walk node -> parent -> parent's parent ... until a NULL or unknown
     parent or a repeat (cycle). Returns (node, value, hops, root): ``value`` is the first
     non-NULL value on the path, ``hops`` the links followed to reach it (NULL when none),
-    ``root`` the last node on the path.
+    ``root`` the last node on the path. One row per input row; rows with the same id count as one
+    node, which takes its value and parent from the smallest row that has a value.
 
-    One round advances every unfinished walk by one link with a join against the node
-    table; walks carry their visited nodes, so cycles stop at the first repeat. Each round
-    is one write, partitioned by whether the walk ended: the next round reads only the
-    unfinished folder, and the result reads only the finished ones.
+    The number of rounds grows with the logarithm of the longest chain. A path into a cycle
+    visits the whole cycle, so it ends at the node before the one where it entered. A row without an
+    id is on no path but its own, and has no result if that enters a cycle.
     """
     rounds = _Rounds(nodes.sparkSession, "chains")
-    table = rounds.write(nodes.select(F.col(node).alias("__id"), F.col(parent).alias("__parent"),
-                                      F.col(value).alias("__value")), "nodes")
-    known = table.select(F.col("__id").alias("__next_id"), F.col("__parent").alias("__next_parent"),
-                         F.col("__value").alias("__next_value"))
-    walks = table.select(
-        F.col("__id").alias("start"), F.col("__id").alias("cur"),
-        F.col("__parent").alias("next"), F.array(F.col("__id")).alias("path"),
-        F.lit(0).alias("steps"), F.col("__value").alias("found"),
-        F.when(F.col("__value").isNotNull(), F.lit(0)).alias("found_hops"))
-    finished = []
-    for round_number in range(1, max_rounds + 1):
-        step = walks.join(known, F.col("next") == F.col("__next_id"), "left")
-        ended = F.col("__next_id").isNull() | F.array_contains(F.col("path"), F.col("next"))
-        name = f"round-{round_number}"
-        written = rounds.write_split(step.select(
-            "start",
-            F.when(ended, F.col("cur")).otherwise(F.col("next")).alias("cur"),
-            F.when(~ended, F.col("__next_parent")).alias("next"),
-            F.when(ended, F.col("path"))
-            .otherwise(F.concat(F.col("path"), F.array(F.col("next")))).alias("path"),
-            F.when(ended, F.col("steps")).otherwise(F.col("steps") + 1).alias("steps"),
-            F.when(ended, F.col("found"))
-            .otherwise(F.coalesce(F.col("found"), F.col("__next_value"))).alias("found"),
-            F.when(ended | F.col("found").isNotNull(), F.col("found_hops"))
-            .when(F.col("__next_value").isNotNull(), F.col("steps") + 1).alias("found_hops"),
-            ended.alias("__done")), name, "__done")
-        ends, walks = written
-        finished.append(ends.select("start", "found", "found_hops", F.col("cur").alias("root")))
-        if round_number > 1:
-            rounds.remove(f"round-{round_number - 1}/__done=false")
-        if walks.isEmpty():
-            break
-    else:
-        raise RuntimeError("chains longer than max_rounds")
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out.select(F.col("start").alias(node), F.col("found").alias(value),
-                      F.col("found_hops").cast("int").alias("hops"), F.col("root"))
-
-
-def connected_components(memberships: DataFrame, item: str, group: str,
-                         max_rounds: int = 10_000) -> DataFrame:
+    ids = F.col(node).alias("id")
+    chosen = F.min(F.struct(F.col(value).isNull().alias("none"), F.col(value).alias("found"),
+                            F.col(parent).isNull().alias("top"), F.col(parent).alias("parent"))).alias("own")
+    table = rounds.write(nodes.groupBy(ids).agg(chosen).select("id", "own.found", "own.parent"),
+                         "nodes")
+    links = rounds.write(
+        table.join(table.select(F.col("id").alias("next")), F.col("parent") == F.col("next"), "left")
+        .select("id", "next", "found", F.when(F.col("found").isNotNull(), F.lit(0).cast("long"))
+                .alias("hops"), F.col("id").alias("last")), "links")
+    ended, circling = _jump_ahead(rounds, links, "paths")
+    if not circling.isEmpty():
+        # a long enough jump lands on a cycle, and reaches every node of it
+        on_cycle = rounds.write(circling.select(F.col("next").alias("ring")).distinct(), "cycles")
+        own = links.join(circling.select("id"), "id", "left_semi").join(
+            on_cycle, F.col("id") == F.col("ring"), "left")
+        before = own.where(F.col("ring").isNotNull()).select(
+            F.col("next").alias("entry"), F.col("id").alias("root"))
+        entries, _ = _jump_ahead(rounds, own.select(
+            "id", F.when(F.col("ring").isNull(), F.col("next")).alias("next"), "found", "hops",
+            "last"), "entries")
+        roots = entries.join(before, F.col("last") == F.col("entry")).select("id", "root")
+        ended = ended.unionByName(circling.drop("last").join(roots, "id").withColumnRenamed(
+            "root", "last"))
+    return nodes.select(ids.alias("__node")).join(
+        ended, F.col("__node").eqNullSafe(F.col("id")), "left").select(
+        F.col("__node").alias(node), F.col("found").alias(value),
+        F.col("hops").cast("int").alias("hops"), F.col("last").alias("root"))
+
+
+def connected_components(memberships: DataFrame, item: str, group: str) -> DataFrame:
     """Connected components of items that share a group (two items sharing any group are
     linked). Returns (item, component) with component = the smallest item id in it.
 
@@ -145,7 +157,7 @@ def connected_components(memberships: DataFrame, item: str, group: str,
     edges = linked
     labels = rounds.write(edges.select("item").distinct().withColumn("label", F.col("item")),
                           "labels-0")
-    for round_number in range(1, max_rounds + 1):
+    for round_number in count(1):
         group_label = (edges.join(labels, "item").groupBy("grp")
                        .agg(F.min("label").alias("glabel")))
         item_label = (edges.join(group_label, "grp").groupBy("item")
@@ -162,7 +174,5 @@ def connected_components(memberships: DataFrame, item: str, group: str,
         labels = updated.select("item", "label")
         if updated.where(F.col("changed")).isEmpty():
             break
-    else:
-        raise RuntimeError("components did not settle within max_rounds")
     return labels.unionByName(alone).select(F.col("item").alias(item),
                                             F.col("label").alias("component"))

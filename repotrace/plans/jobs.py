@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from repotrace.plans import linkage as L
 from repotrace.plans import panels as P
+from repotrace.plans.catalogue import (CATALOGUE_COLUMNS, catalogue_top, repository_catalogue,
+                                       repository_ranking)
 from repotrace.plans.report import usage_table
 from repotrace.session import input_folder, run_folder
 from repotrace.sources.catalog import publish_table, sql_to_table
@@ -38,7 +40,7 @@ def deposit_fact_build(ex: Extracts, store: TableStore,
                                                         ex.result_urls, ex.result))
     write("funded_work_dois", L.funded_work_dois_direct(projects, ex.result_project,
                                                         ex.result_pids, ex.result))
-    sources = L.work_sources(urls, ex.datasources)
+    sources = L.described_hosts(urls.select(*L.HOSTING_COLUMNS).distinct(), ex.datasources)
     links = L.source_registry_links(ex.datasources)
     facts = write("deposit_facts", L.deposit_facts(sources, links, ex.final_pubs))
     return write("repository_deposits", L.repository_deposits(facts))
@@ -66,6 +68,20 @@ def usage_share_table(store: TableStore) -> DataFrame:
     return read_csv(store.spark, store.path("usage_table"), usage.schema, multi_line=True)
 
 
+def catalogue_export(registry: DataFrame, store: TableStore) -> DataFrame:
+    """The repository catalogue and its ranked top from the written usage tables, each written
+    as a header CSV with the catalogue's columns in order. Returns the full catalogue."""
+    usage = store.read("repo_works_by_panel")
+    full = repository_catalogue(registry, usage)
+    columns = [F.col(f"`{c}`") for c in CATALOGUE_COLUMNS]
+    top = catalogue_top(full, repository_ranking(usage))
+    for name, table in (("catalogue", full), ("catalogue_top", top)):
+        version, path = store.new_version(name)
+        write_csv(table.select(*columns), path)
+        store.commit(name, version)
+    return full
+
+
 # The match of published DOIs to the snapshot, in Spark SQL over the named tables.
 OA_MATCH_SQL = """
 SELECT loc.repository_institution AS repository_institution, loc.is_best AS is_best,

@@ -34,6 +34,7 @@ WORK_URL_COLUMNS = ["oaire_result_id", "data_source_id", "corda_id", "oaire_url"
 WORK_SOURCE_COLUMNS = ["oaire_result_id", "data_source_id", "corda_id", "domain",
                        "oaire_result_type", "originalId", "officialname", "datasourcetype",
                        "openairecompatibility", "subjects", "certificates"]
+HOSTING_COLUMNS = ["oaire_result_id", "data_source_id", "corda_id", "domain", "oaire_result_type"]
 FACT_COLUMNS = ["oaire_result_id", "data_source_id", "corda_id", "domain", "oaire_result_type",
                 "officialname", "datasourcetype", "openairecompatibility", "certificates",
                 "opendoar_link", "peer_reviewed", "open_access", "green_oa_any_version",
@@ -85,18 +86,32 @@ def _work_keyed(links: DataFrame) -> DataFrame:
     return links.repartition("oaire_result_id").distinct()
 
 
-def funded_work_urls(projects: DataFrame, result_project: DataFrame, result_urls: DataFrame,
-                     result: DataFrame) -> DataFrame:
-    """Distinct (work, hosting source, grant, URL, host) of programme works, with work type."""
+def _work_url_rows(projects: DataFrame, result_project: DataFrame, result_urls: DataFrame,
+                   result: DataFrame) -> DataFrame:
+    """The URL records of programme works with grant, host and work type; repeats kept."""
     links = _work_keyed(_programme_links(projects, result_project)
                         .select("oaire_result_id", "corda_id"))
     urls = result_urls.select("oaire_result_id", "data_source_id", "oaire_url",
                               url_host("oaire_url").alias("domain"))
     works = result.select("oaire_result_id", "oaire_result_type")
-    return (links.join(urls, "oaire_result_id").join(works, "oaire_result_id")
+    return links.join(urls, "oaire_result_id").join(works, "oaire_result_id")
+
+
+def funded_work_urls(projects: DataFrame, result_project: DataFrame, result_urls: DataFrame,
+                     result: DataFrame) -> DataFrame:
+    """Distinct (work, hosting source, grant, URL, host) of programme works, with work type."""
+    return (_work_url_rows(projects, result_project, result_urls, result)
             .select(*WORK_URL_COLUMNS).distinct())
 
 
+def work_hosts(projects: DataFrame, result_project: DataFrame, result_urls: DataFrame,
+               result: DataFrame) -> DataFrame:
+    """Distinct (work, hosting source, grant, host, type): what the deposit facts need of the
+    work URLs. The URL text is dropped where it is read, before any shuffle."""
+    return (_work_url_rows(projects, result_project, result_urls, result)
+            .select(*HOSTING_COLUMNS).distinct())
+
+
 def funded_work_pids(projects: DataFrame, result_project: DataFrame, result_pids: DataFrame,
                      result: DataFrame) -> DataFrame:
     """Distinct persistent identifiers of programme works with project, grant and type."""
@@ -146,6 +161,17 @@ def work_sources(work_urls: DataFrame, datasources: DataFrame) -> DataFrame:
             .select(*WORK_SOURCE_COLUMNS).distinct())
 
 
+def described_hosts(hosts: DataFrame, datasources: DataFrame) -> DataFrame:
+    """Each hosted work with the single-valued columns of its hosting source.
+
+    Unknown sources keep their rows with NULL descriptions. The arrays of the dump (original ids,
+    subjects) stay out, so the facts never carry or compare them.
+    """
+    key = F.concat(F.lit(SOURCE_KEY_PREFIX), F.col("data_source_id"))
+    sources = source_descriptions(datasources).drop("originalId", "subjects")
+    return hosts.join(sources, key == F.col("__source_key"), "left").drop("__source_key")
+
+
 def _sources_used(work_urls: DataFrame, datasources: DataFrame) -> DataFrame:
     """Distinct hosting sources of the given rows, described from the dump (inner)."""
     used = work_urls.select("data_source_id").where(F.col("data_source_id").isNotNull()).distinct()
@@ -196,7 +222,7 @@ def review_attributes(final_pubs: DataFrame) -> DataFrame:
 
 
 def deposit_facts(sources: DataFrame, links: DataFrame, final_pubs: DataFrame) -> DataFrame:
-    """The deposit fact table: work source rows with registry link and review attributes.
+    """The deposit fact table: described hosts with registry link and review attributes.
 
     ``peer_reviewed`` is TRUE when the work is in the peer-reviewed subset. One left join to
     the distinct attribute tuples does both jobs: any matching tuple marks the work reviewed,
@@ -239,6 +265,11 @@ class Linkage:
         return self._get("urls", lambda: funded_work_urls(
             self.projects, self.ex.result_project, self.ex.result_urls, self.ex.result))
 
+    @property
+    def work_hosts(self) -> DataFrame:
+        return self._get("hosts", lambda: work_hosts(
+            self.projects, self.ex.result_project, self.ex.result_urls, self.ex.result))
+
     @property
     def work_pids(self) -> DataFrame:
         return self._get("pids", lambda: funded_work_pids(
@@ -264,7 +295,8 @@ class Linkage:
     @property
     def facts(self) -> DataFrame:
         return self._get("facts", lambda: deposit_facts(
-            self.work_sources, self.source_links, self.ex.final_pubs))
+            described_hosts(self.work_hosts, self.ex.datasources), self.source_links,
+            self.ex.final_pubs))
 
     @property
     def repository_deposits(self) -> DataFrame:

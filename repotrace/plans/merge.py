@@ -1,6 +1,6 @@
 """Keeping the funded work URL table current by merging URL records month by month.
 
-Each merge takes the URL records of one calendar month (UTC) of collection, links them to
+Each merge takes the URL records of a calendar month (UTC) of collection or a few, links them to
 programme works exactly as the full build does, and appends to the table only the rows it
 lacks, compared on all values with NULL equal to NULL. Merges are recorded as committed
 parts of a ``TableStore`` table, so re-merging a month adds nothing and a merge stopped
@@ -14,16 +14,20 @@ a compaction stopped before its marker is never seen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotrace.functions.text import url_host
 from repotrace.plans.linkage import WORK_URL_COLUMNS, funded_projects
-from repotrace.session import run_folder
+from repotrace.session import input_folder
 from repotrace.sources.extracts import Extracts
 from repotrace.sources.store import TableStore
 
 
+WORK_URL_TYPES = ("oaire_result_id string, data_source_id string, corda_id long, "
+                  "oaire_url string, domain string, oaire_result_type string")
+
+
 def programme_works(graph_project: DataFrame, result_project: DataFrame,
                     result: DataFrame) -> DataFrame:
     """Distinct (work, grant, work type) of programme projects: the static side of a merge."""
@@ -33,11 +37,9 @@ def programme_works(graph_project: DataFrame, result_project: DataFrame,
     return links.join(result.select("oaire_result_id", "oaire_result_type"), "oaire_result_id")
 
 
-def month_rows(works: DataFrame, result_urls: DataFrame, month: str) -> DataFrame:
-    """Funded work URL rows built from the URL records collected in one month (YYYY-MM)."""
-    start = F.to_timestamp_ntz(F.lit(f"{month}-01 00:00:00"))
-    end = start + F.expr("INTERVAL 1 MONTH")
-    urls = (result_urls.where((F.col("collected_at") >= start) & (F.col("collected_at") < end))
+def month_rows(works: DataFrame, result_urls: DataFrame, *months: str) -> DataFrame:
+    """Funded work URL rows built from the URL records collected in some months (YYYY-MM)."""
+    urls = (result_urls.where(collection_month().isin(*months))
             .select("oaire_result_id", "data_source_id", "oaire_url",
                     url_host("oaire_url").alias("domain")))
     return urls.join(works, "oaire_result_id").select(*WORK_URL_COLUMNS).distinct()
@@ -109,15 +111,24 @@ class MonthlyMerge:
 MONTH = "collection_month"
 
 
-def collection_month(column: str = "collected_at"):
-    """The UTC calendar month (YYYY-MM) of a timestamp; the session time zone is UTC."""
-    return F.date_format(column, "yyyy-MM")
+def collection_month(column: str = "collected_at") -> Column:
+    """The UTC calendar month (YYYY-MM) of a timestamp; the session time zone is UTC. Records
+    without one form a month of their own, after all others."""
+    return F.coalesce(F.date_format(column, "yyyy-MM"), F.lit("undated"))
+
+
+def month_contents(result_urls: DataFrame) -> dict[str, tuple[int, int]]:
+    """The months present, ascending, each with the number of its records and a hash over them
+    that does not depend on their order. One short row a month, from one pass."""
+    record = F.xxhash64("oaire_result_id", "data_source_id", "oaire_url", "collected_at")
+    rows = result_urls.groupBy(collection_month().alias("m")).agg(
+        F.count("*").alias("n"), F.bit_xor(record).alias("hash")).orderBy("m").collect()
+    return {r.m: (r.n, r.hash) for r in rows}
 
 
 def collection_months(result_urls: DataFrame) -> list[str]:
     """The calendar months present, ascending. A short list of keys, not data."""
-    months = (result_urls.select(collection_month().alias("m"))
-              .where(F.col("m").isNotNull()).distinct().orderBy("m"))
+    months = result_urls.select(collection_month().alias("m")).distinct().orderBy("m")
     return [r.m for r in months.collect()]
 
 
@@ -139,18 +150,41 @@ def stage_by_month(result_urls: DataFrame, store: TableStore, name: str = "urls_
     return store.read(name, schema=records.schema)
 
 
-def merge_months(ex: Extracts, store: TableStore, months: list[str] | None = None) -> DataFrame:
-    # the static side is built once and written, so each month joins a stored table
-    store.write("programme_works", programme_works(ex.graph_project, ex.result_project,
-                                                   ex.result))
-    works = store.read("programme_works")
-    staged = stage_by_month(ex.result_urls, store)
+MERGED = "merged_months"
+
+
+def merge_months(ex: Extracts, store: TableStore, months: list[str] | None = None,
+                 at_once: int = 12) -> DataFrame:
+    """Merge the given months, or those whose records have changed since they were last merged.
+
+    Months are taken in the given order (ascending by default), ``at_once`` in one merge, so a
+    backlog of many months compares with the table only a few times. Which records a month had is
+    noted after its merge; a run stopped in between merges that month again, which adds nothing.
+    After a change to works or project links, name the months to merge.
+    """
+    done = {r.month: (r.records, r.hash) for r in store.read(MERGED).collect()} if store.has(
+        MERGED) else {}
+    present = month_contents(ex.result_urls)
+    if months is None:
+        months = [m for m, content in present.items() if done.get(m) != content]
     merger = MonthlyMerge(store)
-    for month in months if months is not None else collection_months(staged):
-        merger.merge(month_rows(works, staged.where(F.col(MONTH) == month), month))
-    return merger.table(month_rows(works, staged, "1970-01"))
+    if months:
+        # the static side is built once and written, so each merge joins a stored table
+        store.write("programme_works", programme_works(ex.graph_project, ex.result_project,
+                                                       ex.result))
+        works = store.read("programme_works")
+        staged = stage_by_month(ex.result_urls.where(collection_month().isin(*months)), store)
+    for first in range(0, len(months), at_once):
+        some = months[first:first + at_once]
+        merger.merge(month_rows(works, staged.where(F.col(MONTH).isin(*some)), *some))
+        done |= {m: present[m] for m in some if m in present}
+        store.write(MERGED, ex.spark.createDataFrame(
+            [(m, *content) for m, content in done.items()],
+            "month string, records long, hash long").coalesce(1))
+    return merger.table(ex.spark.createDataFrame([], WORK_URL_TYPES))
 
 
 def run_deposit_monthly_merge(spark: SparkSession, folder: str) -> DataFrame:
-    ex = Extracts(spark, folder)
-    return merge_months(ex, TableStore(spark, run_folder(spark, "monthly_merge")))
+    """Bring the table of this input folder up to date and return it."""
+    return merge_months(Extracts(spark, folder),
+                        TableStore(spark, input_folder(spark, "monthly_merge", folder)))

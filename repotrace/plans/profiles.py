@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotrace.operators.aggregates import count_distinct_where, ratio
-from repotrace.operators.joins import null_safe_join
 from repotrace.operators.ranking import top_k
 from repotrace.plans.catalogue import QUALIFYING_LEVELS
 from repotrace.plans.linkage import dataset_links, linkage, project_reconciliation, source_subjects

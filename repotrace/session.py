@@ -30,13 +30,20 @@ SCALE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+INITIAL_PARTITIONS = 8192
+
 _local_roots: dict[str, str] = {}
 
 
 def build_session(master: str | None = None, app_name: str = "repotrace",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs are tuned for."""
+    """Create or reuse a session with the settings the jobs are tuned for.
+
+    Without ``shuffle_partitions``, every batch shuffle starts with ``INITIAL_PARTITIONS``.
+    Adaptive execution joins small ones, but cannot split those of an aggregation, so the number
+    must suit the largest tables.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -45,6 +52,9 @@ def build_session(master: str | None = None, app_name: str = "repotrace",
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    else:
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                                 str(INITIAL_PARTITIONS))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -75,13 +85,6 @@ def shared_root(spark: SparkSession) -> str:
     return _local_roots[app_id]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable (shared) folder to write to."""
-    root = shared_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root + "/rdd")
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job; nothing else writes there."""
     return f"{shared_root(spark)}/repotrace/{job}/run-{uuid.uuid4().hex}"

@@ -19,12 +19,6 @@ def publish_table(spark: SparkSession, store: TableStore, name: str, df: DataFra
     return stored
 
 
-def table_scan(spark: SparkSession, store: TableStore, name: str) -> DataFrame:
-    """Read the current version of a stored table and expose it to SQL."""
-    df = store.read(name)
-    df.createOrReplaceTempView(name)
-    return df
-
 
 def sql_to_table(spark: SparkSession, store: TableStore, sql: str, destination: str) -> DataFrame:
     """Run SQL over published tables and store the result as ``destination``."""

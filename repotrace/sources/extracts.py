@@ -6,10 +6,15 @@ scheduled, instead of silently reading as NULL. Extra stored columns are ignored
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from repotrace.sources.csv_io import read_positional_csv
+from repotrace.sources.json_dump import read_json_dump
 from repotrace.sources.schemas import EXTRACTS
+from repotrace.sources.workbook import read_workbooks
 
 
 class SchemaMismatch(ValueError):
@@ -37,25 +42,63 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
                                  f"{field.dataType.simpleString()}")
 
 
-_checked: set[tuple[str, str, str]] = set()
+_checked: set[tuple[str, str, str, int]] = set()
+
+
+def _changed_at(spark: SparkSession, path: str) -> int:
+    """When files last came or went in a table's folder; 0 where the storage does not say."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(where).getModificationTime()
+
+
+def stored_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
+    """The common schema of all part files, whose footers Spark reads in parallel."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"{name}: part files store a column with different types") from error
 
 
 def read_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one Parquet extract, checked against and projected to its declared schema.
 
-    The stored schema is checked once per path and session; reads then use the declared
-    schema directly, which skips Spark's schema inference job.
+    The types of all part files are checked, again whenever the folder has changed; reads then
+    use the declared schema directly, which skips Spark's schema inference job. A column that
+    only some part files lack reads as NULL there.
     """
     declared = EXTRACTS[name]
-    key = (spark.sparkContext.applicationId, path, name)
-    if key not in _checked:
-        check_schema(name, spark.read.parquet(path).schema, declared)
+    changed = _changed_at(spark, path)
+    key = (spark.sparkContext.applicationId, path, name, changed)
+    if not changed or key not in _checked:
+        check_schema(name, stored_schema(spark, path, name), declared)
         _checked.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
+def _headerless(spark: SparkSession, path: str, name: str) -> DataFrame:
+    fields = EXTRACTS[name].fields
+    return read_positional_csv(spark, path, {i: f.name for i, f in enumerate(fields, 1)},
+                               {f.name: f.dataType.simpleString() for f in fields})
+
+
+READERS = {
+    "parquet": read_extract,
+    "json": lambda spark, path, name: read_json_dump(spark, path, EXTRACTS[name]),
+    "xlsx": lambda spark, path, name: read_workbooks(spark, path, schema=EXTRACTS[name]),
+    "csv": _headerless,
+}
+
+
 class Extracts:
-    """Lazy access to the raw extracts stored as ``<folder>/<name>.parquet``."""
+    """Lazy access to the raw extracts of a folder, one file or folder for each table.
+
+    ``<name>.parquet`` is read if it exists; else ``<name>.json`` (line-delimited JSON files),
+    ``<name>.xlsx`` (a folder of workbooks) or ``<name>.csv`` (no header, columns in the declared
+    order), with the same names and types.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -69,8 +112,13 @@ class Extracts:
         if name.startswith("_") or name not in EXTRACTS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_extract(self.spark, self.path(name), name)
+            kind = next((k for k in READERS if self._exists(f"{self.folder}/{name}.{k}")), "parquet")
+            self._cache[name] = READERS[kind](self.spark, f"{self.folder}/{name}.{kind}", name)
         return self._cache[name]
 
+    def _exists(self, path: str) -> bool:
+        where = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -20,11 +20,3 @@ def read_json_dump(spark: SparkSession, folder: str, schema: T.StructType | None
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.json(folder)
-
-
-def stack_by_name(parts: list[DataFrame]) -> DataFrame:
-    """Stack tables by column name, filling columns a part lacks with NULL."""
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out

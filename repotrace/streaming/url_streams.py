@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from repotrace.functions.text import url_host
 from repotrace.operators.joins import null_safe_join
 from repotrace.plans.linkage import funded_projects
-from repotrace.session import run_folder
+from repotrace.session import input_folder
 from repotrace.sources.extracts import Extracts
 from repotrace.sources.schemas import EXTRACTS
 from repotrace.streaming.changelog import ChangeLog
@@ -143,23 +143,28 @@ def grant_work_counts(spark: SparkSession, source: str, graph_project: DataFrame
     return log.current(spark.createDataFrame([], "corda_id long, works long"))
 
 
+# The runs below keep their state per input folder: called again, they read only files that
+# have arrived since, and a stopped run goes on from its last finished batch. A backlog is taken in
+# batches of this many files.
+FILES_PER_BATCH = 1000
+
+
 def run_url_stream_host_counts(spark: SparkSession, folder: str) -> DataFrame:
-    ex = Extracts(spark, folder)
-    return url_host_counts(spark, ex.path("result_urls"), run_folder(spark, "url_host_counts"))
+    return url_host_counts(spark, Extracts(spark, folder).path("result_urls"),
+                           input_folder(spark, "url_host_counts", folder), FILES_PER_BATCH)
 
 
 def run_url_stream_daily_source_counts(spark: SparkSession, folder: str) -> DataFrame:
-    ex = Extracts(spark, folder)
-    return daily_source_counts(spark, ex.path("result_urls"),
-                               run_folder(spark, "daily_source_counts"))
+    return daily_source_counts(spark, Extracts(spark, folder).path("result_urls"),
+                               input_folder(spark, "daily_source_counts", folder), FILES_PER_BATCH)
 
 
 def run_url_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    ex = Extracts(spark, folder)
-    return distinct_url_records(spark, ex.path("result_urls"), run_folder(spark, "url_dedup"))
+    return distinct_url_records(spark, Extracts(spark, folder).path("result_urls"),
+                                input_folder(spark, "url_dedup", folder), FILES_PER_BATCH)
 
 
 def run_link_stream_grant_works(spark: SparkSession, folder: str) -> DataFrame:
     ex = Extracts(spark, folder)
     return grant_work_counts(spark, ex.path("result_project"), ex.graph_project,
-                             run_folder(spark, "grant_work_counts"))
+                             input_folder(spark, "grant_work_counts", folder), FILES_PER_BATCH)

@@ -82,3 +82,40 @@ def test_a_long_chain_settles_in_few_rounds(spark, monkeypatch):
     assert got == _components(pairs)
     label_rounds = sum(name.startswith("labels-") for name in written) - 1
     assert label_rounds <= 10 < n
+
+
+def test_random_links_with_cycles_match_brute_force(spark):
+    import random
+    chance = random.Random(5)
+    rows = [(i, chance.choice([None, 999, *range(60)]), chance.choice([None, None, f"v{i}"]))
+            for i in range(60)]
+    rows += [(100 + i, 100 + (i + 1) % 7, "far" if i == 6 else None) for i in range(7)]
+    rows += [(200 + i, 201 + i if i < 9 else 103, None) for i in range(10)]
+    nodes = spark.createDataFrame(rows, "id long, parent long, panel string")
+    got = {tuple(r) for r in follow_chains(nodes, "id", "parent", "panel").select(
+        "id", "panel", "hops", "root").collect()}
+    parents, values = {i: p for i, p, _ in rows}, {i: v for i, _, v in rows}
+    assert got == {(i, *_walk(parents, values, i)) for i in parents}
+
+
+def test_a_chain_of_a_thousand_nodes_settles_in_about_ten_rounds(spark, monkeypatch):
+    from repotrace.operators import graph
+    rounds = []
+    original = graph._Rounds.write_split
+    monkeypatch.setattr(graph._Rounds, "write_split", lambda self, df, name, flag: (
+        rounds.append(name), original(self, df, name, flag))[1])
+    nodes = spark.createDataFrame([(i, i - 1 if i else None, None if i else "P")
+                                   for i in range(1000)], "id long, parent long, panel string")
+    got = follow_chains(nodes, "id", "parent", "panel")
+    assert {tuple(r) for r in got.select("id", "panel", "hops", "root").collect()} == {
+        (i, "P", i, 0) for i in range(1000)}
+    assert len(rounds) <= 12
+
+
+def test_repeated_and_missing_ids_keep_their_rows(spark):
+    nodes = spark.createDataFrame([(1, None, None), (1, 2, None), (2, None, "P"), (None, 2, None)],
+                                  "id long, parent long, panel string")
+    got = sorted(map(str, (tuple(r) for r in follow_chains(nodes, "id", "parent", "panel").select(
+        "id", "panel", "hops", "root").collect())))
+    assert got == sorted(map(str, [(1, "P", 1, 2), (1, "P", 1, 2), (2, "P", 0, 2),
+                                   (None, "P", 1, 2)]))
