@@ -257,8 +257,24 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                           ).select("x", "y")
 
     def grouped(links: DataFrame) -> DataFrame:
-        ends = links.select(F.col("x").alias("group"), F.explode(F.array("x", "y")).alias("node"))
-        return connected_components(ends, "node", "group")
+        ends = links.select(F.struct("x", "y").alias("link"),
+                            F.explode(F.array("x", "y")).alias("node"))
+        return written(connected_components(ends, "node", "link"), "set-groups")
+
+    def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+        """The groups after more links; only links between different groups go through rounds."""
+        side = lambda c: groups.select(F.col("node").alias(f"{c}_node"),
+                                       F.col("component").alias(f"{c}_group"))
+        between = (links.join(side("x"), F.col("x") == F.col("x_node"), "left")
+                   .join(side("y"), F.col("y") == F.col("y_node"), "left")
+                   .select(F.coalesce("x_group", "x").alias("x"), F.coalesce("y_group", "y").alias("y"))
+                   .where(F.col("x") != F.col("y")).distinct())
+        top = grouped(written(between, "set-between")).select(
+            F.col("node").alias("part"), F.col("component").alias("whole"))
+        # a part that is no group yet is a set without earlier links
+        return written(groups.join(top, F.col("component") == F.col("part"), "full").select(
+            F.coalesce("node", "part").alias("node"),
+            F.coalesce("whole", "component").alias("component")), "set-groups")
 
     ordered = [F.least("node", "leader").alias("x"), F.greatest("node", "leader").alias("y")]
     pairs = (shared.select("node", F.explode(F.array("one", "two")).alias("leader"))
@@ -267,7 +283,9 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .join(about.alias("q"), F.col("y") == F.col("q.node"))
             .where(_may_link("p", "q", percent)).select("x", "y"))
     links = written(linked(near), "set-links")
-    groups = written(grouped(links), "set-groups")
+    # one link of each set joins most of them, so the rounds need not repeat over all links
+    nearest = links.groupBy("y").agg(F.min("x").alias("x"))
+    groups = merged(grouped(written(nearest, "set-nearest")), links)
 
     # lists whose members are still in different groups: compare across the groups
     placed = shared.select("key", "node").join(groups, "node", "left").withColumn(
@@ -279,8 +297,7 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                     & (F.col("p.component") < F.col("q.component"))
                                     & _may_link("p", "q", percent))
               .select(F.col("p.node").alias("x"), F.col("q.node").alias("y")).distinct())
-    links = written(links.unionByName(linked(across)), "set-links")
-    groups = written(grouped(links), "set-groups")
+    groups = merged(groups, written(linked(across), "set-links"))
 
     named = sets.select(node, "id").join(groups, "node")
     smallest = named.groupBy("component").agg(F.min("id").alias("smallest"))
