@@ -21,6 +21,8 @@ from repotrace.llm.common import documents
 from repotrace.llm.word_arrays import ODD, WordArrays, chunks, mixed, powers, word_arrays
 
 NGRAMS = (2, 3, 4)
+# scoring holds about a hundred times this in arrays, in every Python worker
+CHUNK_BYTES = 1 << 20
 
 
 def subwords(words: pa.Array, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +81,7 @@ def train(text: pa.Array, labels: np.ndarray, rows: int = 1 << 16, size: int = 8
     step. With no labelled documents the model scores everything 0.5."""
     rng = np.random.default_rng(seed)
     examples, at = [], 0
-    for run in chunks(text, 1 << 20):
+    for run in chunks(text, CHUNK_BYTES):
         words = word_arrays(run)
         if len(words.codes):
             who, row = subwords(words.distinct, rows)
@@ -164,7 +166,7 @@ def score_quality(df: DataFrame, model: QualityModel, threshold: float = 0.7,
     def run(batches):
         fitted = QualityModel(*shared.value)
         for batch in batches:
-            parts = [fitted.score(text) for text in chunks(batch.column(1))]
+            parts = [fitted.score(text) for text in chunks(batch.column(1), CHUNK_BYTES)]
             score = np.concatenate(parts) if parts else np.zeros(0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(score, pa.float64()),
@@ -185,7 +187,7 @@ def drop_low_quality(df: DataFrame, model: QualityModel, threshold: float = 0.7,
         fitted = QualityModel(*shared.value)
         for batch in batches:
             at = 0
-            for text in chunks(batch.column(column)):
+            for text in chunks(batch.column(column), CHUNK_BYTES):
                 yield batch.slice(at, len(text)).filter(pa.array(fitted.score(text) >= threshold))
                 at += len(text)
 
