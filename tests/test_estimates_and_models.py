@@ -66,14 +66,22 @@ def test_approx_top_hosts(spark, data_dir):
     urls = Extracts(spark, f"{data_dir}/sf0.01").result_urls
     exact = {r.domain: r.rows for r in Pr.url_hosts(urls).collect() if r.domain is not None}
     total = sum(exact.values())
-    out = E.approx_top_hosts(urls, k=50).collect()
+    out = E.approx_top_hosts(urls).collect()
     assert len(out) <= 20
     for r in out:
-        assert abs(r.rows_estimate - exact[r.domain]) <= 0.001 * total or \
-            abs(r.rows_estimate - exact[r.domain]) <= total / 51
+        assert abs(r.rows_estimate - exact[r.domain]) <= 0.001 * total
     heavy = {d for d, n in exact.items() if n > 0.01 * total}
-    listed = {r.domain for r in out}
-    assert heavy <= listed or len(listed) == 20
+    assert heavy <= {r.domain for r in out}
+
+
+def test_approx_top_hosts_with_more_hosts_than_counters(spark):
+    # invented hosts: 3 heavy ones among 6,000 rare ones, over 3 partitions
+    rows = [(f"http://heavy{i % 3}.org/{i}",) for i in range(3000)]
+    rows += [(f"http://rare{i % 6000}.org/",) for i in range(27000)]
+    urls = spark.createDataFrame(rows, "oaire_url string").repartition(3)
+    got = {r.domain: r.rows_estimate for r in E.approx_top_hosts(urls).collect()}
+    for i in range(3):
+        assert 1000 - 0.001 * len(rows) <= got[f"heavy{i}.org"] <= 1000
 
 
 def test_misra_gries_bound(spark):
