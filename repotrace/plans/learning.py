@@ -2,7 +2,7 @@
 
 Each model is trained on rows whose label is known, evaluated on a held-out fifth of them
 (chosen by a hash of the row key, so the split is stable across runs and partitionings) and
-applied to the rows whose label is missing. Features are hashed term counts and one-hot
+applied to the rows whose label is missing. Features are hashed term counts and hashed
 categories, so the feature space has a fixed size however many distinct words or
 repositories the data holds. Training runs as distributed aggregations over the rows.
 """
@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, OneHotEncoder, RegexTokenizer,
-                                StringIndexer, VectorAssembler)
+from pyspark.ml.feature import (FeatureHasher, HashingTF, IDF, IndexToString, RegexTokenizer,
+                                StringIndexer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +96,7 @@ def repository_type_from_name(datasources: DataFrame, num_features: int = 1 << 1
 def written(df: DataFrame, job: str) -> DataFrame:
     """Write rows once to a new folder below the shared folder and read them back.
 
-    Fitting a pipeline reads its input several times (indexers, then the model) and scoring
+    Fitting a pipeline reads its input several times and scoring
     reads it again; reading written rows keeps the chain behind them from being recomputed
     each time, and a lost executor recomputes from the written rows.
     """
@@ -105,7 +105,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def open_access_propensity(pd: DataFrame) -> DataFrame:
+def open_access_propensity(pd: DataFrame, num_features: int = 1 << 16) -> DataFrame:
     """Learn which peer-reviewed deposits are open access from repository, guideline level
     and panel; score each (work, repository, panel) row, including unknown status."""
     cats = ["data_source_id", "openairecompatibility", PANEL]
@@ -116,11 +116,8 @@ def open_access_propensity(pd: DataFrame) -> DataFrame:
     rows = written(rows.withColumn("split", split_column("oaire_result_id",
                                                          F.col("label").isNotNull())),
                    "open_access_propensity")
-    stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats],
-                            handleInvalid="keep"),
-              OneHotEncoder(inputCols=[f"{c}_ix" for c in cats],
-                            outputCols=[f"{c}_vec" for c in cats], handleInvalid="keep"),
-              VectorAssembler(inputCols=[f"{c}_vec" for c in cats], outputCol="features"),
+    stages = [FeatureHasher(inputCols=cats, categoricalCols=cats, outputCol="features",
+                            numFeatures=num_features),
               LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
                                  regParam=0.01)]
     model = Pipeline(stages=stages).fit(rows.where(F.col("split") == "train"))

@@ -138,6 +138,17 @@ def test_open_access_model_scores_unknown_rows(spark, data_dir):
     assert pred.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
 
 
+def test_open_access_model_learns_from_the_repository(spark):
+    # invented deposits: works in even repositories are open access, those in odd ones are not
+    rows = [(f"w{i}", f"s{i % 40}", "x", None, True, None if i % 10 == 9 else 1 - i % 2)
+            for i in range(1200)]
+    pred = M.open_access_propensity(spark.createDataFrame(
+        rows, "oaire_result_id string, data_source_id string, openairecompatibility string, "
+              "reference_evaluation_panel string, peer_reviewed boolean, open_access int"))
+    acc = M.held_out_accuracy(pred, "open_access", "predicted_open_access").first()
+    assert acc.test_rows > 100 and acc.accuracy > 0.95 > acc.baseline
+
+
 def test_url_host_is_a_builtin_expression(spark):
     df = spark.createDataFrame([("http://a.org/x",)], "u string").select(url_host("u"))
     plan = df._jdf.queryExecution().executedPlan().toString()
