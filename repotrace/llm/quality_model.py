@@ -21,7 +21,7 @@ from repotrace.llm.common import documents
 from repotrace.llm.word_arrays import ODD, WordArrays, chunks, mixed, powers, word_arrays
 
 NGRAMS = (2, 3, 4)
-# scoring holds about a hundred times this in arrays, in every Python worker
+# scoring holds some fifty times this in arrays, in every Python worker
 CHUNK_BYTES = 1 << 20
 
 
