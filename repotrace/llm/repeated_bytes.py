@@ -5,7 +5,9 @@ equal windows have equal anchors. Neighbouring windows with one anchor form a st
 corpus becomes one narrow row for about a hundred bytes. Stretches that are equal as a whole are
 repeats without a look at the text. Only stretches that share an anchor and differ, at the edges
 of copied passages, are cut out and compared: their windows are put into suffix order by prefix
-doubling, where every repeat stands beside a match.
+doubling, where every repeat stands beside a match. A passage with different text around it in very
+many documents gives its anchor more stretches than one task can hold; their windows are hashed one
+by one and counted by all tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from repotrace.llm.common import documents, small_side, written
 from repotrace.llm.word_arrays import ODD, chunks, mixed, powers
 
 BATCH_BYTES = 4 << 20
+# an anchor with more different stretches than this is not compared in one task
+CROWD = 5_000
 _INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
 _tables: dict[str, np.ndarray] = {}
 
@@ -182,6 +186,49 @@ def _compare(cut: DataFrame, length: int) -> DataFrame:
             .mapInArrow(run, "name struct<hash:long,size:int>, first int, end int"))
 
 
+def window_hashes(pieces: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+    """(row, position, one, two) of every window of some byte strings. The two hashes are
+    independent, so together they stand for the window's bytes."""
+    data, offsets = _bytes(pieces)
+    up, down = _powers(len(data) + 1)
+    windows = np.maximum(np.diff(offsets) - length + 1, 0)
+    owner = np.repeat(np.arange(len(pieces)), windows)
+    inner = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    at, hashes = offsets[owner] + inner, []
+    for values in (np.arange(1, 257, dtype=np.uint64), mixed(np.arange(1, 257, dtype=np.uint64))):
+        total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values[data] * up[:len(data)], out=total[1:])
+        hashes.append(mixed((total[at + length] - total[at]) * down[at]))
+    return owner, inner, *hashes
+
+
+def _count_windows(cut: DataFrame, length: int) -> DataFrame:
+    """(name, first, end) like ``_compare``, for anchors of any number of stretches: equal windows
+    meet by their hashes, which spread one anchor over all tasks."""
+    def run(batches):
+        for batch in batches:
+            at = 0
+            for pieces in chunks(batch.column(3), 1 << 20):
+                owner, inner, one, two = window_hashes(pieces, length)
+                rows = pa.array(at + owner)
+                start = batch.column(2).take(rows)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), start,
+                     pc.add(start, pa.array(inner.astype(np.int32))),
+                     pa.array(one.view(np.int64)), pa.array(two.view(np.int64))],
+                    ["name", "start", "at", "one", "two"])
+                at += len(pieces)
+
+    windows = cut.mapInArrow(run, "name struct<hash:long,size:int>, start int, at int, "
+                                  "one long, two long")
+    twice = written(windows.groupBy("one", "two").agg(F.count("*").alias("n"))
+                    .where(F.col("n") > 1).select("one", "two"), "repeated-windows")
+    # all windows of a stretch hold its anchor, so they overlap and cover one span
+    return windows.join(small_side(twice), ["one", "two"], "left_semi").groupBy(
+        "name", "start").agg(F.min("at").alias("first"), (F.max("at") + length).alias("end")).select(
+        "name", "first", "end")
+
+
 def repeated_spans(texts: DataFrame, length: int = 400, part: int = 160) -> DataFrame:
     """(name, spans) for each text in which bytes are covered by a string of ``length`` bytes that
     also starts elsewhere. ``texts`` has (name, text), equal texts having equal names."""
@@ -200,8 +247,15 @@ def repeated_spans(texts: DataFrame, length: int = 400, part: int = 160) -> Data
         F.struct("anchor", "at.start", "at.last")).alias("pieces")), "pieces")
     # one text for each name is enough
     cut = texts.join(small_side(pieces), "name")
-    edges = _compare(_cut_out(cut, length).dropDuplicates(["name", "anchor", "start"]), length)
-    return equal.unionByName(edges).distinct().groupBy("name").agg(
+    cut = written(_cut_out(cut, length).dropDuplicates(["name", "anchor", "start"]), "cuts")
+    crowded = written(cut.groupBy("anchor").agg(F.count("*").alias("n"))
+                      .where(F.col("n") > CROWD).select("anchor"), "crowded-anchors")
+    found = equal.unionByName(_compare(
+        cut.join(F.broadcast(crowded), "anchor", "left_anti").select(*cut.columns), length))
+    if not crowded.isEmpty():
+        found = found.unionByName(_count_windows(
+            cut.join(F.broadcast(crowded), "anchor", "left_semi").select(*cut.columns), length))
+    return found.distinct().groupBy("name").agg(
         F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
 
 

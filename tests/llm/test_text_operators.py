@@ -212,6 +212,31 @@ def test_repeated_bytes_against_brute_force(spark):
             sum(gone), len(re.findall(b"\1+", bytes(gone))))
 
 
+def test_a_passage_in_very_many_texts_is_not_compared_in_one_task(spark, monkeypatch):
+    rng = random.Random(12)
+    letters = "abcdefghijklmnop"
+    passage = "".join(rng.choices(letters, k=350))
+    tails = ["".join(rng.choices(letters, k=80)) for _ in range(30)]
+    texts = ["".join(rng.choices(letters, k=300)) + passage + (tails[i % 30] if i % 100 == 0 else "")
+             + "".join(rng.choices(letters, k=300)) for i in range(6_000)]
+    largest, compare = [], repeated_bytes._compare
+
+    def watched(cut, length):
+        largest.append(max((r["count"] for r in cut.groupBy("anchor").count().collect()), default=0))
+        return compare(cut, length)
+
+    monkeypatch.setattr(repeated_bytes, "_compare", watched)
+    got = {r.doc_id: bytes(r.kept).decode() for r in
+           repeated_bytes.remove_repeats(rows_of(spark, texts)).collect()}
+    assert largest and max(largest) <= 5_000
+    windows = Counter(hash(t[i:i + 400]) for t in texts for i in range(len(t) - 399))
+    for i, t in enumerate(texts):
+        twice = [j for j in range(len(t) - 399) if windows[hash(t[j:j + 400])] > 1]
+        gone = {k for j in twice for k in range(j, j + 400)}
+        assert got[i] == "".join(c for k, c in enumerate(t) if k not in gone)
+    assert sum(got[i] != t for i, t in enumerate(texts)) == 60
+
+
 def test_fingerprints_estimate_similarity(spark, odd_texts):
     marked = fingerprints.with_next(fingerprints.add_fingerprint(
         rows_of(spark, odd_texts), "text", "own"), "doc_id", ["own"], rows_per_range=3)
