@@ -9,11 +9,14 @@ before its commit leaves no trace; the table is the union of its committed parts
 Every ``compact_every`` parts the whole table is rewritten as one snapshot with its own
 marker; readers start from the newest snapshot and add only the parts committed after it.
 So the files a merge lists and reads stay bounded however many months have been merged, and
-a compaction stopped before its marker is never seen.
+a compaction stopped before its marker is never seen. Rows that the input no longer gives leave
+the table the same way, by a snapshot without them.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +40,25 @@ def programme_works(graph_project: DataFrame, result_project: DataFrame,
     return links.join(result.select("oaire_result_id", "oaire_result_type"), "oaire_result_id")
 
 
+def work_url_rows(works: DataFrame, result_urls: DataFrame) -> DataFrame:
+    """Funded work URL rows built from some URL records."""
+    urls = result_urls.select("oaire_result_id", "data_source_id", "oaire_url",
+                              url_host("oaire_url").alias("domain"))
+    return urls.join(works, "oaire_result_id").select(*WORK_URL_COLUMNS).distinct()
+
+
 def month_rows(works: DataFrame, result_urls: DataFrame, *months: str) -> DataFrame:
     """Funded work URL rows built from the URL records collected in some months (YYYY-MM)."""
-    urls = (result_urls.where(collection_month().isin(*months))
-            .select("oaire_result_id", "data_source_id", "oaire_url",
-                    url_host("oaire_url").alias("domain")))
-    return urls.join(works, "oaire_result_id").select(*WORK_URL_COLUMNS).distinct()
+    return work_url_rows(works, result_urls.where(collection_month().isin(*months)))
+
+
+def rows_missing_in(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows without an equal in ``other`` (all values compared, NULL equal to NULL)."""
+    cond = None
+    for c in WORK_URL_COLUMNS:
+        term = rows[c].eqNullSafe(other[c])
+        cond = term if cond is None else cond & term
+    return rows.join(other, cond, "left_anti")
 
 
 class MonthlyMerge:
@@ -82,21 +98,28 @@ class MonthlyMerge:
     def merge(self, rows: DataFrame) -> None:
         """Append the rows the table lacks (all values compared, NULL equal to NULL)."""
         parts = self.parts()
-        current = self.table(rows)
-        cond = None
-        for c in WORK_URL_COLUMNS:
-            term = rows[c].eqNullSafe(current[c])
-            cond = term if cond is None else cond & term
-        new = rows.join(current, cond, "left_anti") if parts else rows
+        new = rows_missing_in(rows, self.table(rows)) if parts else rows
         self.store.write(self.TABLE, new)
         if self.compact_every and len(parts) + 1 > self.compact_every:
             self.compact(rows)
 
-    def compact(self, schema_of: DataFrame) -> None:
-        """Rewrite the table as one snapshot; parts committed later are read on top of it."""
+    def keep_only(self, rows: DataFrame) -> None:
+        """Remove the table's rows that are not among the given ones."""
+        if not self.parts():
+            return
+        self.store.write("withdrawn_rows", rows_missing_in(self.table(rows), rows))
+        withdrawn = self.store.read("withdrawn_rows", schema=rows.schema)
+        if not withdrawn.isEmpty():
+            self.compact(rows, withdrawn)
+
+    def compact(self, schema_of: DataFrame, without: DataFrame | None = None) -> None:
+        """Rewrite the table as one snapshot, leaving out the rows of ``without``; parts committed
+        later are read on top of it."""
         versions = self._versions()
         paths = [f"{self.store.table_path(self.TABLE)}/v-{n}" for n in versions]
         current = self.spark.read.schema(schema_of.schema).parquet(*paths)
+        if without is not None:
+            current = rows_missing_in(current, without)
         version, path = self.store.new_version(self.TABLE)
         current.write.parquet(path)
         earlier = self._markers("_snapshots")[-1:]
@@ -117,13 +140,23 @@ def collection_month(column: str = "collected_at") -> Column:
     return F.coalesce(F.date_format(column, "yyyy-MM"), F.lit("undated"))
 
 
-def month_contents(result_urls: DataFrame) -> dict[str, tuple[int, int]]:
+def content_hash(*columns: str) -> Column:
+    """A hash over rows that does not depend on their order. Hashes are added, as equal rows
+    would cancel each other out in an exclusive or."""
+    return F.coalesce(F.sum(F.xxhash64(*columns).cast("decimal(20,0)")), F.lit(0))
+
+
+def month_contents(result_urls: DataFrame, works: DataFrame) -> dict[str, tuple[int, int]]:
     """The months present, ascending, each with the number of its records and a hash over them
-    that does not depend on their order. One short row a month, from one pass."""
-    record = F.xxhash64("oaire_result_id", "data_source_id", "oaire_url", "collected_at")
+    and over the works they are linked to. One short row a month, from one pass."""
+    linked = works.agg(F.count("*").alias("n"),
+                       content_hash(*sorted(works.columns)).alias("hash")).first()
     rows = result_urls.groupBy(collection_month().alias("m")).agg(
-        F.count("*").alias("n"), F.bit_xor(record).alias("hash")).orderBy("m").collect()
-    return {r.m: (r.n, r.hash) for r in rows}
+        F.count("*").alias("n"), content_hash("oaire_result_id", "data_source_id", "oaire_url",
+                                              "collected_at").alias("hash")).orderBy("m").collect()
+    digests = {r.m: hashlib.sha256(f"{r.hash} {linked.n} {linked.hash}".encode()).digest()
+               for r in rows}
+    return {r.m: (r.n, int.from_bytes(digests[r.m][:8], "big", signed=True)) for r in rows}
 
 
 def collection_months(result_urls: DataFrame) -> list[str]:
@@ -151,36 +184,49 @@ def stage_by_month(result_urls: DataFrame, store: TableStore, name: str = "urls_
 
 
 MERGED = "merged_months"
+BEGUN = (-1, 0)
 
 
 def merge_months(ex: Extracts, store: TableStore, months: list[str] | None = None,
                  at_once: int = 12) -> DataFrame:
-    """Merge the given months, or those whose records have changed since they were last merged.
+    """Merge the given months, or those whose records or works have changed since they were last
+    merged.
 
     Months are taken in the given order (ascending by default), ``at_once`` in one merge, so a
     backlog of many months compares with the table only a few times. Which records a month had is
     noted after its merge; a run stopped in between merges that month again, which adds nothing.
-    After a change to works or project links, name the months to merge.
+    If a month that was merged before has changed or is gone, rows that the whole input no longer
+    gives are removed first.
     """
     done = {r.month: (r.records, r.hash) for r in store.read(MERGED).collect()} if store.has(
         MERGED) else {}
-    present = month_contents(ex.result_urls)
+    # the static side is built once and written, so each merge joins a stored table
+    store.write("programme_works", programme_works(ex.graph_project, ex.result_project, ex.result))
+    works = store.read("programme_works")
+    present = month_contents(ex.result_urls, works)
     if months is None:
         months = [m for m, content in present.items() if done.get(m) != content]
     merger = MonthlyMerge(store)
+
+    def note() -> None:
+        store.write(MERGED, ex.spark.createDataFrame(
+            [(m, *content) for m, content in done.items()],
+            "month string, records long, hash long").coalesce(1))
+
+    if any(present.get(m) != content for m, content in done.items()):
+        merger.keep_only(work_url_rows(works, ex.result_urls))
+    begun = {m: done.get(m, BEGUN) for m in [*done, *months] if m in present}
+    if begun != done:
+        # a month is noted before its merge too, so that a stopped one counts as changed
+        done = begun
+        note()
     if months:
-        # the static side is built once and written, so each merge joins a stored table
-        store.write("programme_works", programme_works(ex.graph_project, ex.result_project,
-                                                       ex.result))
-        works = store.read("programme_works")
         staged = stage_by_month(ex.result_urls.where(collection_month().isin(*months)), store)
     for first in range(0, len(months), at_once):
         some = months[first:first + at_once]
         merger.merge(month_rows(works, staged.where(F.col(MONTH).isin(*some)), *some))
         done |= {m: present[m] for m in some if m in present}
-        store.write(MERGED, ex.spark.createDataFrame(
-            [(m, *content) for m, content in done.items()],
-            "month string, records long, hash long").coalesce(1))
+        note()
     return merger.table(ex.spark.createDataFrame([], WORK_URL_TYPES))
 
 

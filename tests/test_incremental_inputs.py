@@ -57,6 +57,27 @@ def test_a_second_merge_takes_only_changed_months(spark, data_dir, scratch, monk
     assert spark_rows(merge.merge_months(ex, store)) == spark_rows(got) and not merged
 
 
+def test_the_merged_table_follows_changed_links_and_lost_records(spark, data_dir, scratch):
+    ex = Extracts(spark, f"{data_dir}/sf0.001")
+    links, urls = ex.result_project, ex.result_urls
+    store = TableStore(spark, f"{scratch}/merge")
+    even = F.crc32("oaire_result_id") % 2 == 0
+
+    def merged_and_built(some_links, some_urls):
+        ex._cache.update(result_project=some_links, result_urls=some_urls)
+        works = merge.programme_works(ex.graph_project, ex.result_project, ex.result)
+        return (spark_rows(merge.merge_months(ex, store)),
+                spark_rows(merge.work_url_rows(works, ex.result_urls)))
+
+    first, built = merged_and_built(links.where(even), urls)
+    assert first == built
+    more, built = merged_and_built(links, urls)
+    assert more == built == spark_rows(linkage.run_funded_work_urls(spark, f"{data_dir}/sf0.001"))
+    assert len(more) > len(first)
+    fewer, built = merged_and_built(links.where(~even), urls.where(F.crc32("oaire_url") % 3 > 0))
+    assert fewer == built and 0 < len(fewer) < len(more)
+
+
 def test_url_records_without_a_time_are_merged(spark, data_dir, scratch):
     ex = Extracts(spark, f"{data_dir}/sf0.001")
     ex._cache["result_urls"] = ex.result_urls.withColumn(
