@@ -2,19 +2,24 @@
 
 Balanced label propagation: documents with the same text are linked through it. Their first
 shards come from a hash. In each round a text asks all its documents to move to the shard that
-holds most of them and still has room, and every shard grants requests up to its free capacity. Since documents
-of one text are interchangeable, the rounds work on counts for each text and shard. Documents
+holds most of them, and every shard grants requests up to its free capacity and the places that
+other documents leave. Since documents of one text are interchangeable, the rounds work on counts
+for each text and shard. Documents
 without a partner, and what exceeds a shard's capacity, then fill the free places, so that the
 counts of any two shards differ by one at most.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotrace.llm.common import documents, running_total, written
 
+# texts move in about this many groups a round, which are planned on the driver
+GROUPS = 1 << 15
+
 
 def _place(spans: list[tuple[int, int, int]], at: Column) -> tuple[Column, Column]:
     """(shard, slot) of position ``at`` in consecutive (shard, first slot, length) spans."""
@@ -27,21 +32,112 @@ def _place(spans: list[tuple[int, int, int]], at: Column) -> tuple[Column, Colum
     return shard, slot
 
 
-def gather_texts(state: DataFrame, capacity: list[int], rounds: int) -> DataFrame:
-    """Label propagation over (text, shard, n): rounds of requests and grants, until no request
-    is granted or ``rounds`` are over. No shard grants more than its free capacity."""
-    for _ in range(rounds):
+def plan_moves(parts: np.ndarray, to: np.ndarray, load: np.ndarray,
+               capacity: np.ndarray) -> np.ndarray:
+    """The shard that each group of texts moves to as a whole, or -1 if it stays as it is.
+
+    ``parts`` has a row for each group with its documents on every shard, ``to`` the shards asked
+    for. First all requests count as granted, so places left in this round are taken in it too;
+    full shards then send the groups that bring most new documents to the shard with most room. A
+    group that fits nowhere stays, unless a later move makes room for it.
+    """
+    size, to, load = parts.sum(1), to.copy(), load - parts.sum(0)
+    np.add.at(load, to, size)
+    brings = size - parts[np.arange(len(to)), to]
+    asking = [list(np.flatnonzero(to == j)[np.argsort(brings[to == j], kind="stable")])
+              for j in range(len(load))]
+    while True:
+        over = [load[j] - capacity[j] if asking[j] else 0 for j in range(len(load))]
+        j = int(np.argmax(over))
+        if over[j] <= 0:
+            break
+        g = asking[j].pop()
+        load[j] -= size[g]
+        k = int(np.argmax(capacity - load))
+        if capacity[k] - load[k] >= size[g]:
+            load[k] += size[g]
+            to[g] = k
+            asking[k].append(g)
+        else:
+            load += parts[g]
+            to[g] = -1
+    moved = True
+    while moved:
+        moved = False
+        for g in np.flatnonzero(to < 0):
+            room = capacity - load - size[g] + parts[g]
+            j = int(np.argmax(np.where(room >= 0, parts[g], -1)))
+            if room[j] >= 0:
+                load -= parts[g]
+                load[j] += size[g]
+                to[g], moved = j, True
+    return to
+
+
+def gather_texts(state: DataFrame, capacity: list[int]) -> DataFrame:
+    """Label propagation over (text, shard, n), until a round moves no text. Texts move as a whole,
+    in groups that get smaller as fewer texts are left, so every move settles its texts."""
+    shards = len(capacity)
+    load = np.zeros(shards, np.int64)
+    for r in state.groupBy("shard").agg(F.sum("n").alias("n")).collect():
+        load[r.shard] = r.n
+    left = written(state.groupBy("text").agg(F.array(*[
+        F.coalesce(F.sum(F.when(F.col("shard") == j, F.col("n"))), F.lit(0))
+        for j in range(shards)]).alias("parts")), "text-parts")
+    settled, turn = [], 0
+    split = (F.size(F.filter("parts", lambda n: n > 0)) > 1) & (
+        F.aggregate("parts", F.lit(0).cast("long"), lambda a, n: a + n) <= max(capacity))
+    while True:
+        best = F.array_max(F.transform("parts", lambda n, j: F.struct(
+            n.alias("n"), F.xxhash64("text", j, F.lit(turn)).alias("tie"), j.alias("j"))))
+        asked = left.where(split).select("text", "parts", best["j"].alias("ask"), F.pmod(
+            F.xxhash64("text", F.lit(turn)), F.lit(GROUPS // shards + 1)).alias("group"))
+        groups = asked.groupBy("ask", "group").agg(
+            *[F.sum(F.col("parts")[j]).alias(f"n{j}") for j in range(shards)]).orderBy(
+            "ask", "group").toArrow()
+        if not len(groups):
+            break
+        table = np.stack([c.to_numpy() for c in groups.columns], axis=1).astype(np.int64)
+        to = plan_moves(table[:, 2:], table[:, 0], load, np.array(capacity))
+        go = to >= 0
+        if not go.any():
+            break
+        load -= table[go, 2:].sum(0)
+        np.add.at(load, to[go], table[go, 2:].sum(1))
+        moves = state.sparkSession.createDataFrame(
+            [(int(a), int(g), int(j)) for (a, g), j in zip(table[go, :2], to[go])],
+            "ask int, group long, to int")
+        marked = written(asked.join(F.broadcast(moves), ["ask", "group"], "left")
+                         .select("text", "parts", "to"), "text-moves")
+        settled.append(left.where(~split).select("text", "parts", F.lit(None).cast("int").alias("to")))
+        settled.append(marked.where(F.col("to").isNotNull()))
+        left, turn = marked.where(F.col("to").isNull()).select("text", "parts"), turn + 1
+    placed = left.select("text", "parts", F.lit(None).cast("int").alias("to"))
+    for some in settled:
+        placed = placed.unionByName(some)
+    total = F.aggregate("parts", F.lit(0).cast("long"), lambda a, n: a + n)
+    spans = F.when(F.col("to").isNull(), F.transform("parts", lambda n, j: F.struct(
+        j.alias("shard"), n.alias("n")))).otherwise(F.array(F.struct(
+            F.col("to").alias("shard"), total.alias("n"))))
+    state = placed.select("text", F.inline(spans)).where(F.col("n") > 0)
+    return fill_shards(written(state, "labels"), capacity)
+
+
+def fill_shards(state: DataFrame, capacity: list[int]) -> DataFrame:
+    """Gather the texts that fit no shard as a whole on few shards: their smaller parts move to the
+    largest part that has room, until no request is granted. Every move makes the parts less
+    even, so this ends. No shard grants more than its free capacity."""
+    while True:
         load = {r.shard: r.n for r in state.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
         room = F.array(*[F.lit(max(0, c - load.get(j, 0))) for j, c in enumerate(capacity)])
         free = F.element_at(room, F.col("to") + 1)
         best = state.withColumn("open", F.when(F.element_at(room, F.col("shard") + 1) > 0, F.struct(
             "n", F.xxhash64("text", "shard").alias("tie"), F.col("shard").alias("to"))))
-        best = best.groupBy("text").agg(F.max("open").alias("best"), F.sum("n").alias("all")).select(
-            "text", "all", F.col("best.n").alias("most"), F.col("best.to").alias("to"))
-        # a large part joins a smaller one only if that brings the whole text together
+        best = best.groupBy("text").agg(F.max("open").alias("best")).select(
+            "text", F.col("best.n").alias("most"), F.col("best.to").alias("to"))
         asked = written(
             state.join(best, "text").where(F.col("shard") != F.col("to"))
-            .where((F.col("n") <= F.col("most")) | (F.col("all") <= free))
+            .where(F.col("n") <= F.col("most"))
             .select("text", "shard", "n", "to",
                     F.shiftrightunsigned(F.xxhash64("text", "shard"), 1).alias("turn")), "requests")
         granted = written(
@@ -57,7 +153,7 @@ def gather_texts(state: DataFrame, capacity: list[int], rounds: int) -> DataFram
     return state
 
 
-def shard_documents(df: DataFrame, shards: int = 8, rounds: int = 5, id_col: str = "doc_id",
+def shard_documents(df: DataFrame, shards: int = 8, id_col: str = "doc_id",
                     text_col: str = "text", seed: int = 23) -> DataFrame:
     """One row (doc_id, size, text_crc32, shard, slot) for each input row: shards 0 to
     ``shards`` - 1 with row counts at most one apart, and gapless slots from 0 in each.
@@ -84,7 +180,7 @@ def shard_documents(df: DataFrame, shards: int = 8, rounds: int = 5, id_col: str
         marked.where(F.col("text").isNotNull())
         .groupBy("text", F.pmod("turn", F.lit(shards)).cast("int").alias("shard"))
         .agg(F.count("*").alias("n")), "labels")
-    state = gather_texts(state, capacity, rounds)
+    state = gather_texts(state, capacity)
 
     # a text's documents on one shard take consecutive slots there
     held = written(state.withColumn("turn", F.shiftrightunsigned(F.xxhash64("text"), 1)), "held")

@@ -288,6 +288,17 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert sum(len(s) > 1 for t, s in shards.items() if t != "one text") <= 2
 
 
+@pytest.mark.parametrize("grouped", [3800, 4000])
+def test_equal_texts_meet_when_few_or_no_places_are_free(spark, grouped):
+    texts = [f"text {i // 4}" if i < grouped else f"own {i}" for i in range(4000)]
+    shards, sizes = {}, Counter()
+    for r in sharding.shard_documents(rows_of(spark, texts)).collect():
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+        sizes[r.shard] += 1
+    assert set(sizes.values()) == {500}
+    assert sum(len(s) > 1 for s in shards.values()) == 0
+
+
 def test_quality_model_on_held_out_rows(spark):
     rng = random.Random(6)
     texts = [prose(rng, 80) if i % 3 else prose(rng, 40).upper().replace(" ", "!! ")
