@@ -56,10 +56,12 @@ def repeats_previous(words: WordArrays) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """``margin`` is each table row's share in the logit of label 1, ``bias`` the constant."""
+    """``margin`` is each table row's share in the logit of label 1, ``bias`` the constant,
+    ``examples`` the number of documents learned from."""
 
     margin: np.ndarray
     bias: float
+    examples: int = 0
 
     def score(self, text: pa.Array) -> np.ndarray:
         words = word_arrays(text)
@@ -124,7 +126,7 @@ def train(text: pa.Array, labels: np.ndarray, rows: int = 1 << 16, size: int = 8
             bias -= step * 0.1 * p
             done += 1
     return QualityModel((table @ (out[:, 1] - out[:, 0])).astype(np.float64),
-                        float(bias[1] - bias[0]))
+                        float(bias[1] - bias[0]), len(examples))
 
 
 def held_out(doc_id) -> F.Column:
@@ -135,8 +137,9 @@ def held_out(doc_id) -> F.Column:
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 3_000,
                       sample_chars: int = 15_000_000) -> QualityModel:
     """Train on at most ``sample_rows`` labelled documents with at most ``sample_chars``
-    characters together, taken in the order of a hash of the id; held-out documents, NULL
-    labels and NULL texts are left out. ``docs`` has (doc_id, text), ``labels`` (doc_id,
+    characters together, taken in the order of a hash of the id; a text that no longer fits is
+    left out, and later ones that fit are taken. Held-out documents, NULL labels and NULL texts are
+    left out. ``docs`` has (doc_id, text), ``labels`` (doc_id,
     quality); nothing else is read."""
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select(
         "doc_id", "quality").distinct()
@@ -144,11 +147,16 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 3_0
     rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
             .join(F.broadcast(chosen), "doc_id")
             .select(F.xxhash64("doc_id").alias("k"), "text", "quality"))
-    sizes = sorted((r.k, r.n) for r in rows.select("k", F.length("text").alias("n")).collect())
-    within = np.cumsum([n for _, n in sizes]) <= sample_chars
-    if not within.all():
-        last = sizes[int(np.argmin(within))][0]
-        rows = rows.where(F.col("k") < int(last))
+    sizes = rows.groupBy("k", F.length("text").alias("n")).count().orderBy("k", "n").collect()
+    taken, fitting = 0, []
+    for k, n, times in sizes:
+        if taken + n * times <= sample_chars:
+            taken += n * times
+            fitting.append((k, n))
+    if len(fitting) < len(sizes):
+        fits = docs.sparkSession.createDataFrame(fitting, "k long, n int")
+        rows = rows.withColumn("n", F.length("text")).join(
+            F.broadcast(fits), ["k", "n"], "left_semi").select("k", "text", "quality")
     sample = rows.toArrow().combine_chunks().sort_by([("k", "ascending"), ("text", "ascending")])
     text = sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string())
     if isinstance(text, pa.ChunkedArray):
@@ -179,7 +187,10 @@ def score_quality(df: DataFrame, model: QualityModel, threshold: float = 0.7,
 
 def drop_low_quality(df: DataFrame, model: QualityModel, threshold: float = 0.7,
                      text_col: str = "text") -> DataFrame:
-    """The input rows whose text scores ``threshold`` or more, with all their columns."""
+    """The input rows whose text scores ``threshold`` or more, with all their columns. A model that
+    had nothing to learn from rejects nothing."""
+    if not model.examples:
+        return df
     shared = df.sparkSession.sparkContext.broadcast((model.margin.astype(np.float32), model.bias))
     column = df.columns.index(text_col)
 

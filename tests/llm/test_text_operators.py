@@ -299,6 +299,25 @@ def test_equal_texts_meet_when_few_or_no_places_are_free(spark, grouped):
     assert sum(len(s) > 1 for s in shards.values()) == 0
 
 
+def test_a_very_long_text_does_not_end_the_training_sample(spark):
+    rng = random.Random(10)
+    ids = rows_of(spark, ["x"] * 200).where(~quality_model.held_out(F.col("doc_id")))
+    order = [r.doc_id for r in ids.orderBy(F.xxhash64("doc_id")).collect()]
+    texts = [prose(rng, 20) for _ in range(200)]
+    texts[order[0]] = "long " * 20_000
+    docs = rows_of(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    model = quality_model.fit_quality_model(docs, labels, sample_chars=90_000)
+    assert model.examples == len(order) - 1
+
+
+def test_nothing_is_dropped_without_labelled_documents(spark):
+    docs = rows_of(spark, ["one text", "another", None])
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    model = quality_model.fit_quality_model(docs, labels)
+    assert quality_model.drop_low_quality(docs, model).count() == 3
+
+
 def test_quality_model_on_held_out_rows(spark):
     rng = random.Random(6)
     texts = [prose(rng, 80) if i % 3 else prose(rng, 40).upper().replace(" ", "!! ")
