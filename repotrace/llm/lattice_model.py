@@ -31,6 +31,7 @@ from repotrace.llm.word_ids import WordCounts, WordReader
 HOT = 1 << 22
 # longer words are trained on in parts of this many bytes; they are scored whole
 TRAINED_BYTES = 4096
+TASK_WORDS = 50_000
 LN10 = math.log(10)
 
 
@@ -213,6 +214,8 @@ def score_texts(df: DataFrame, pieces: list[bytes], trains: Column, text_col: st
     n_all, tokens = n_all or 0, (n_trained or 0) + n_texts
 
     types = n_different + (n_texts > 0)
+    # a word takes long for its size, so the words are dealt out by number
+    words = words.repartition(words.count() // TASK_WORDS + 1, "id")
 
     scores = starting_scores(pieces)
     for _ in range(rounds if n_different else 0):

@@ -36,10 +36,11 @@ PARTITION_WORDS = 2_000_000
 
 
 class PhraseTrie:
-    """Counts of phrases. Inner nodes map a word id to a child; a leaf is a hash container from the
-    packed ids of the remaining words to a count."""
+    """Counts of phrases of one length. Inner nodes map a word id to a child; a leaf is a hash container
+    from the packed ids of the remaining words to a count."""
 
-    def __init__(self):
+    def __init__(self, words: int):
+        self.words = words
         self.root: dict[bytes, dict | Counter] = {}
         self.size = 0
 
@@ -60,7 +61,7 @@ class PhraseTrie:
             before = len(child)
             child.update(rests)
             self.size += len(child) - before
-            if len(child) > BURST and len(rests[0]) > 8:
+            if len(child) > BURST and self.words > 2:
                 self.root[head] = _burst(child)
         else:
             for rest in rests:
@@ -68,24 +69,29 @@ class PhraseTrie:
                 self.size += rest[8:] not in container
                 container[rest[8:]] += 1
 
-    def spill(self, keep: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """Take out the largest subtrees until ``keep`` phrases are left. Returns the phrases by their
-        number of words: an array of word ids, and counts."""
-        keys, counts = {}, {}
+    def spill(self, keep: int) -> tuple[np.ndarray, np.ndarray]:
+        """Take out the largest subtrees until ``keep`` phrases are left: the phrases, one row of word
+        ids each, and their counts."""
+        # (first words, packed rest of the phrases, phrases, counts) by the number of first words
+        taken = {1: ([], [], [], []), 2: ([], [], [], [])}
         for head in sorted(self.root, key=lambda h: _entries(self.root[h]), reverse=True):
             if self.size <= keep:
                 break
             child = self.root.pop(head)
             parts = [(head, child)] if isinstance(child, Counter) else [
                 (head + word, container) for word, container in child.items()]
+            heads, rests, sizes, counts = taken[len(parts[0][0]) // 8]
             for prefix, container in parts:
-                self.size -= len(container)
-                for rest, n in container.items():
-                    words = (len(prefix) + len(rest)) // 8
-                    keys.setdefault(words, []).append(prefix + rest)
-                    counts.setdefault(words, []).append(n)
-        return {k: (np.frombuffer(b"".join(keys[k]), "<u8").reshape(-1, k), np.array(counts[k]))
-                for k in keys}
+                heads.append(prefix)
+                rests.append(b"".join(container))
+                sizes.append(len(container))
+                counts.extend(container.values())
+            self.size -= sum(len(container) for _, container in parts)
+        ids = [np.hstack([np.repeat(_unpacked(heads, words), sizes, axis=0),
+                          _unpacked(rests, self.words - words)])
+               for words, (heads, rests, sizes, _) in taken.items() if heads]
+        counts = taken[1][3] + taken[2][3]
+        return np.concatenate([np.zeros((0, self.words), np.uint64), *ids]), np.array(counts, np.int64)
 
 
 def _packed(ids: np.ndarray) -> list[bytes]:
@@ -93,6 +99,10 @@ def _packed(ids: np.ndarray) -> list[bytes]:
     return wide.view(f"V{8 * ids.shape[1]}").ravel().tolist()
 
 
+def _unpacked(packed: list[bytes], words: int) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), "<u8").reshape(-1, words)
+
+
 def _entries(child: dict | Counter) -> int:
     return len(child) if isinstance(child, Counter) else sum(map(len, child.values()))
 
@@ -174,10 +184,13 @@ def _count_phrases(texts: DataFrame, lengths: range, words: np.ndarray, pairs: n
 
     def count(batches):
         words, pairs = maps.value
-        reader, trie = WordReader(BLANKS, BREAKS), PhraseTrie()
+        reader, tries = WordReader(BLANKS, BREAKS), {k: PhraseTrie(k) for k in lengths}
 
         def runs(keep):
-            for k, (ids, n) in trie.spill(keep).items():
+            for k, trie in tries.items():
+                ids, n = trie.spill(keep)
+                if not len(n):
+                    continue
                 part = _partition(ids, heavy, partitions)
                 order = np.lexsort([*ids.T[::-1], part])
                 ids, n, part = ids[order], n[order], part[order]
@@ -209,11 +222,11 @@ def _count_phrases(texts: DataFrame, lengths: range, words: np.ndarray, pairs: n
                         at = np.flatnonzero(whole)
                         at = at[at + k > old]
                         if len(at):
-                            trie.add(np.stack([ids[at + i] for i in range(k)], 1))
+                            tries[k].add(np.stack([ids[at + i] for i in range(k)], 1))
                 keep = lengths.stop - 2
                 last = ids[-keep:], joined[-keep:]
-                if trie.size > FULL:
-                    yield from runs(FULL // 4)
+                if sum(trie.size for trie in tries.values()) > FULL:
+                    yield from runs(FULL // 4 // len(tries))
         yield from runs(0)
 
     def merge(batches):
@@ -244,7 +257,7 @@ def _count_phrases(texts: DataFrame, lengths: range, words: np.ndarray, pairs: n
 
     return (texts.select("text", "lang").mapInArrow(
         count, "part int, length int, ids binary, counts binary")
-        .repartition("part", "length").sortWithinPartitions("part", "length")
+        .repartition(partitions, "part", "length").sortWithinPartitions("part", "length")
         .mapInArrow(merge, "ids array<long>, hash long, n long"))
 
 
