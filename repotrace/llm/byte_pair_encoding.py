@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repotrace.llm.common import documents
 from repotrace.llm.pieces import parts
+from repotrace.llm.word_arrays import chunks
 
 # the split pattern that belongs to the rank files
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 NONE = 1 << 62
-REMEMBERED = 1_500_000
+REMEMBERED = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -148,14 +149,18 @@ def encode_texts(df: DataFrame, ranks_path: str, id_col: str = "doc_id",
     def run(batches):
         encoder = _encoder(name, pattern)
         for batch in batches:
-            ids, decoded = [], []
-            for text in batch.column(1):
-                packed = encoder.encode(text.as_py() or "")
-                ids.append(np.frombuffer(packed, "<i4"))
-                decoded.append(encoder.decode(packed))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.list_(pa.int32())),
-                 pa.array(decoded, pa.binary())], [id_col, "ids", "decoded"])
+            at = 0
+            # ids and bytes take several times the room of the text, so they leave in small batches
+            for texts in chunks(batch.column(1)):
+                ids, decoded = [], []
+                for text in texts:
+                    packed = encoder.encode(text.as_py() or "")
+                    ids.append(np.frombuffer(packed, "<i4"))
+                    decoded.append(encoder.decode(packed))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(at, len(texts)), pa.array(ids, pa.list_(pa.int32())),
+                     pa.array(decoded, pa.binary())], [id_col, "ids", "decoded"])
+                at += len(texts)
 
     kind = df.schema[id_col].dataType.simpleString()
     return df.select(id_col, text_col).mapInArrow(

@@ -257,7 +257,7 @@ def _count_phrases(texts: DataFrame, lengths: range, words: np.ndarray, pairs: n
 
     return (texts.select("text", "lang").mapInArrow(
         count, "part int, length int, ids binary, counts binary")
-        .repartition(partitions, "part", "length").sortWithinPartitions("part", "length")
+        .repartitionById(partitions, F.col("part")).sortWithinPartitions("part", "length")
         .mapInArrow(merge, "ids array<long>, hash long, n long"))
 
 

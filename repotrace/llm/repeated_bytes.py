@@ -12,6 +12,8 @@ by one and counted by all tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 from repotrace.llm.common import documents, small_side, written
 from repotrace.llm.word_arrays import ODD, chunks, mixed, powers
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 # an anchor with more different stretches than this is not compared in one task
-CROWD = 5_000
+CROWD = 1_000
 _INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
 _tables: dict[str, np.ndarray] = {}
 
@@ -110,18 +112,31 @@ def _runs(at: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begin, np.append(begin[1:], len(at))[:len(begin)] - 1
 
 
+def _parts(text: pa.Array, length: int) -> Iterator[tuple[int, int, pa.Array]]:
+    """(first row, position, texts): a column in runs of about ``BATCH_BYTES``. A longer text comes in
+    parts that overlap by ``length`` - 1 bytes, so every window lies in one part."""
+    at = 0
+    for run in chunks(text.cast(pa.binary()), BATCH_BYTES):
+        size = pc.binary_length(run[0]).as_py() if len(run) == 1 else 0
+        if size > 2 * BATCH_BYTES:
+            data = memoryview(run[0].as_buffer())
+            for start in range(0, size - length + 1, BATCH_BYTES):
+                yield at, start, pa.array([bytes(data[start:start + BATCH_BYTES + length - 1])])
+        else:
+            yield at, 0, run
+        at += len(run)
+
+
 def _find_stretches(texts: DataFrame, length: int, part: int) -> DataFrame:
     def run(batches):
         for batch in batches:
-            at = 0
-            for text in chunks(batch.column(1)):
+            for at, position, text in _parts(batch.column(1), length):
                 row, start, last, anchor, content = stretches(text, length, part)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(text)).take(pa.array(row)),
-                     pa.array(start, pa.int32()), pa.array(last, pa.int32()),
+                     pa.array(position + start, pa.int32()), pa.array(position + last, pa.int32()),
                      pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
                     ["name", "start", "last", "anchor", "content"])
-                at += len(text)
 
     return texts.select("name", "text").mapInArrow(
         run, "name struct<hash:long,size:int>, start int, last int, anchor long, content long")

@@ -321,8 +321,8 @@ def drop_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy(
         F.col(id_col).alias("stays")).agg(F.count("*").alias("n"))
     first = written(first, "set-first")
-    kept = df.join(small_side(first.select("stays")), F.col(id_col).eqNullSafe(F.col("stays")),
-                   "left_semi")
+    stays = small_side(first.select("stays"))
+    kept = df.join(stays, df[id_col].eqNullSafe(stays["stays"]), "left_semi")
     return kept if first.where(F.col("n") > 1).isEmpty() else kept.distinct()
 
 
