@@ -30,9 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by the name of its kind."""
-    found = personal_data.find_personal_data(docs, keep=docs.columns)
-    return (found.withColumn("text", personal_data.masked(F.col("text"), F.col("spans")))
-            .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
+    # the document travels as one column, so none of its columns can clash with the results
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text")
+    found = personal_data.find_personal_data(rows, id_col="document").withColumn(
+        "text", personal_data.masked(F.col("document.text"), F.col("spans")))
+    return found.select(F.col("document").withField("text", F.col("text")).withField(
+        "n_chars", F.char_length("text").cast("long")).alias("document")).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
