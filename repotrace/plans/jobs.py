@@ -68,6 +68,18 @@ def usage_share_table(store: TableStore) -> DataFrame:
     return read_csv(store.spark, store.path("usage_table"), usage.schema, multi_line=True)
 
 
+def study_report(ex: Extracts, store: TableStore) -> DataFrame:
+    """The whole panel study: link the extracts, write the repository deposits, and write the
+    repository usage per panel as a header CSV. Returns the usage."""
+    store.write("repository_deposits", L.Linkage(ex).repository_deposits)
+    panel_usage_report(ex.grants, store.read("repository_deposits"), store)
+    usage = store.read("repo_works_by_panel")
+    version, path = store.new_version("repo_works_by_panel_csv")
+    write_csv(usage, path)
+    store.commit("repo_works_by_panel_csv", version)
+    return usage
+
+
 def catalogue_export(registry: DataFrame, store: TableStore) -> DataFrame:
     """The repository catalogue and its ranked top from the written usage tables, each written
     as a header CSV with the catalogue's columns in order. Returns the full catalogue."""

@@ -555,3 +555,87 @@ catalogue AS (
 REPOSITORY_CATALOGUE_SQL = with_chain(", " + _CATALOGUE_BODY.strip() + "\nSELECT * FROM catalogue")
 CATALOGUE_TOP_SQL = with_chain(", " + _CATALOGUE_BODY.strip() + """
 SELECT c.*, k.my_rank FROM catalogue c JOIN ranking k ON k.opendoar_link = c.opendoar_uri""")
+
+REPOSITORY_OVERLAP_SQL = with_chain("""
+    SELECT a.data_source_id AS source_a, b.data_source_id AS source_b, count(*) AS shared_works,
+           any_value(a.works) AS works_a, any_value(b.works) AS works_b,
+           count(*) / (any_value(a.works) + any_value(b.works) - count(*)) AS overlap
+    FROM (SELECT *, count(*) OVER (PARTITION BY data_source_id) AS works
+          FROM (SELECT DISTINCT data_source_id, oaire_result_id FROM pd)) a
+    JOIN (SELECT *, count(*) OVER (PARTITION BY data_source_id) AS works
+          FROM (SELECT DISTINCT data_source_id, oaire_result_id FROM pd)) b
+      ON a.oaire_result_id = b.oaire_result_id AND a.data_source_id < b.data_source_id
+    GROUP BY ALL""")
+
+USAGE_RELEASE_CHANGES_SQL = with_chain("""
+    SELECT reference_evaluation_panel, data_source_id, oaire_result_type,
+           count(DISTINCT oaire_result_id) FILTER (early) AS works_before,
+           count(DISTINCT oaire_result_id) AS works_after,
+           count(DISTINCT grant_id) FILTER (early) AS grants_before, count(DISTINCT grant_id) AS grants_after
+    FROM (SELECT pd.*, EXISTS (FROM result_urls u WHERE u.oaire_result_id = pd.oaire_result_id
+                               AND u.data_source_id = pd.data_source_id
+                               AND u.collected_at < TIMESTAMP '2023-01-01') AS early FROM pd)
+    GROUP BY 1, 2, 3""")
+
+USAGE_ROLLUP_SQL = with_chain("""
+    SELECT c.level, c.code, c.oaire_result_type, works, projects_with_repo_works, projects,
+           projects_with_repo_works / projects AS prop
+    FROM (SELECT CASE WHEN grouping(d) = 0 THEN 'domain' WHEN grouping(p) = 0 THEN 'panel' ELSE 'total' END AS level,
+                 coalesce(d, p) AS code, t AS oaire_result_type, count(DISTINCT w) AS works,
+                 count(DISTINCT g) AS projects_with_repo_works
+          FROM (SELECT reference_evaluation_domain AS d, reference_evaluation_panel AS p, oaire_result_type AS t,
+                       oaire_result_id AS w, grant_id AS g FROM pd)
+          GROUP BY GROUPING SETS ((), (t), (d), (d, t), (p), (p, t))) c
+    JOIN (SELECT CASE WHEN grouping(d) = 0 THEN 'domain' WHEN grouping(p) = 0 THEN 'panel' ELSE 'total' END AS level,
+                 coalesce(d, p) AS code, count(DISTINCT g) AS projects
+          FROM (SELECT reference_evaluation_domain AS d, reference_evaluation_panel AS p, grant_id AS g FROM cohort)
+          GROUP BY GROUPING SETS ((), (d), (p))) n
+      ON c.level = n.level AND c.code IS NOT DISTINCT FROM n.code""")
+
+DATASET_SHARING_BY_PANEL_SQL = with_chain("""
+    SELECT reference_evaluation_panel, count(*) AS grants, count(*) FILTER (r AND NOT d) AS reported_only,
+           count(*) FILTER (d AND NOT r) AS deposited_only, count(*) FILTER (r AND d) AS both,
+           count(*) FILTER (NOT r AND NOT d) AS neither
+    FROM (SELECT DISTINCT reference_evaluation_panel, grant_id,
+                 grant_id IN (SELECT project_number FROM funder_datasets WHERE project_number IS NOT NULL) AS r,
+                 grant_id IN (SELECT grant_id FROM pd WHERE oaire_result_type = 'dataset') AS d FROM cohort)
+    GROUP BY 1""")
+
+ORGANISATION_DEPOSIT_PROFILE_SQL = with_chain("""
+    SELECT participant_org, count(DISTINCT project_number) AS projects,
+           count(DISTINCT k.corda_id) AS depositing_projects, count(DISTINCT k.oaire_result_id) AS works,
+           count(DISTINCT k.corda_id) / count(DISTINCT project_number) AS deposit_share
+    FROM funder_erc f LEFT JOIN known k ON f.project_number = k.corda_id GROUP BY 1""")
+
+_ORPHANS = """SELECT '{t}.{c}' AS relation, count(*) AS rows, count(*) FILTER ({c} IS NULL) AS null_rows,
+    count(*) FILTER (orphan) AS orphan_rows, count(DISTINCT {c}) FILTER (orphan) AS orphan_ids
+    FROM (SELECT {c}, {c} IS NOT NULL AND NOT EXISTS (FROM {target} WHERE {target}.{id} = {key}) AS orphan FROM {t})"""
+ORPHAN_QUARANTINE_SQL = " UNION ALL ".join(_ORPHANS.format(t=t, c=c, key=key, target=target, id=i) for t, c, key, target, i in [
+    ("result_project", "oaire_result_id", "result_project.oaire_result_id", "result", "oaire_result_id"),
+    ("result_urls", "oaire_result_id", "result_urls.oaire_result_id", "result", "oaire_result_id"),
+    ("result_pids", "oaire_result_id", "result_pids.oaire_result_id", "result", "oaire_result_id"),
+    ("final_pubs", "oaire_id", "final_pubs.oaire_id", "result", "oaire_result_id"),
+    ("result_project", "oaire_project_id", "result_project.oaire_project_id", "graph_project", "oaire_project_id"),
+    ("result_project", "oaire_datasrc_id", "'10|' || result_project.oaire_datasrc_id", "datasources", "id"),
+    ("result_urls", "data_source_id", "'10|' || result_urls.data_source_id", "datasources", "id"),
+    ("funder_datasets", "project_number", "funder_datasets.project_number", "funder_project", "project_number")]
+) + """ UNION ALL SELECT 'grants.original_grant', count(*), count(*) FILTER (original_grant IS NULL),
+    count(*) FILTER (orphan), count(DISTINCT original_grant) FILTER (orphan)
+    FROM (SELECT original_grant, original_grant NOT IN (SELECT grant_id FROM grants WHERE grant_id IS NOT NULL) AS orphan
+          FROM grants)"""
+
+REGISTRY_NAME_MATCH_SQL = """
+WITH s AS (SELECT id, list_distinct(regexp_extract_all(lower(name), '[\\p{L}\\p{N}]+')) AS w FROM source_profiles
+           WHERE name IS NOT NULL AND id NOT IN (SELECT id FROM datasources, unnest(originalId) AS o(x)
+                                                 WHERE x LIKE '%opendoar%' AND id IS NOT NULL)),
+     r AS (SELECT opendoar_uri, list_distinct(regexp_extract_all(lower(repo_name), '[\\p{L}\\p{N}]+')) AS w FROM registry)
+SELECT DISTINCT id, opendoar_uri, similarity FROM (
+    SELECT id, opendoar_uri, len(list_intersect(s.w, r.w)) AS shared,
+           shared / (len(s.w) + len(r.w) - shared) AS similarity FROM s, r WHERE len(s.w) > 0 AND len(r.w) > 0)
+WHERE similarity >= 0.7"""
+
+SILENT_SOURCES_SQL = """
+SELECT data_source_id, last_collected_at, CAST(date_diff('second', last_collected_at, now) // 86400 AS INT) AS silent_days
+FROM (SELECT data_source_id, max(collected_at) AS last_collected_at FROM result_urls WHERE data_source_id IS NOT NULL
+      GROUP BY 1), (SELECT max(collected_at) AS now FROM result_urls)
+WHERE now - last_collected_at > INTERVAL 90 DAY"""

@@ -3,11 +3,15 @@
 This is the exchange format of the original analysis scripts. Values are written untrimmed;
 an empty string is written as a quoted empty field so it stays distinct from NULL. A literal
 text 'NA' cannot be told apart from a missing value in this format.
+
+Where every value must survive, ``write_exact_csv`` marks what CSV cannot say with a backslash: ``\\N``
+for NULL, ``\\E`` for an empty text, ``\\n`` and ``\\r`` for line ends and ``\\\\`` for a backslash. Every
+record is one line, so large files can be read in parts by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +24,9 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 
+# fields of exact files are never empty, and no text stands for a missing value
+EXACT = {"header": "false", "nullValue": "\\0"}
+
 
 def csv_ready(df: DataFrame) -> DataFrame:
     """Booleans as TRUE/FALSE text; arrays and structs written empty as they have no CSV form."""
@@ -61,10 +68,43 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*cols)
 
 
-def read_positional_csv(spark: SparkSession, path: str, positions: dict[int, str],
-                        types: dict[str, str] | None = None) -> DataFrame:
-    """Read a headerless extract and name chosen 1-based positions; other columns are dropped."""
-    df = spark.read.options(header="false", quote='"', escape='"', nullValue="NA").csv(path)
+def _named(df: DataFrame, positions: dict[int, str], types: dict[str, str] | None) -> DataFrame:
     types = types or {}
     return df.select(*[F.col(f"_c{pos - 1}").cast(types.get(name, "string")).alias(name)
                        for pos, name in positions.items()])
+
+
+def read_positional_csv(spark: SparkSession, path: str, positions: dict[int, str],
+                        types: dict[str, str] | None = None, multi_line: bool = True) -> DataFrame:
+    """Read a headerless extract and name chosen 1-based positions; other columns are dropped.
+
+    Values may hold line breaks, so a file is read by one task. Pass ``multi_line=False`` for
+    extracts without them, whose files are then read in parts.
+    """
+    df = spark.read.options(**READ_OPTIONS | {"header": "false", "multiLine": str(multi_line).lower()}).csv(path)
+    return _named(df, positions, types)
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """Write a headerless CSV from which ``read_exact_csv`` restores every value."""
+    text = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+    for mark, sign in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = text.select(*[F.replace(F.col(f"`{c}`"), F.lit(mark), F.lit(sign)).alias(c) for c in df.columns])
+    marked = [F.when(F.col(f"`{c}`").isNull(), "\\N").when(F.col(f"`{c}`") == "", "\\E")
+              .otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns]
+    text.select(*marked).write.options(**WRITE_OPTIONS | EXACT).csv(path)
+
+
+def read_exact_csv(spark: SparkSession, path: str, positions: dict[int, str],
+                   types: dict[str, str] | None = None) -> DataFrame:
+    """Read chosen 1-based positions of files that ``write_exact_csv`` wrote."""
+    df = spark.read.options(**READ_OPTIONS | EXACT).csv(path)
+    return _named(df.select(*[exact_value(F.col(c)).alias(c) for c in df.columns]), positions, types)
+
+
+def exact_value(field: Column) -> Column:
+    """The value that a field of an exact CSV stands for."""
+    parts = F.transform(F.split(field, r"\\\\", -1), lambda part: F.replace(F.replace(
+        part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return (F.when(field == "\\N", None).when(field == "\\E", "")
+            .when(F.contains(field, F.lit("\\")), F.array_join(parts, "\\")).otherwise(field))

@@ -6,12 +6,14 @@ scheduled, instead of silently reading as NULL. Extra stored columns are ignored
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from repotrace.sources.csv_io import read_positional_csv
+from repotrace.sources.csv_io import read_exact_csv, read_positional_csv
 from repotrace.sources.json_dump import read_json_dump
 from repotrace.sources.schemas import EXTRACTS
 from repotrace.sources.workbook import read_workbooks
@@ -78,17 +80,20 @@ def read_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path)
 
 
-def _headerless(spark: SparkSession, path: str, name: str) -> DataFrame:
-    fields = EXTRACTS[name].fields
-    return read_positional_csv(spark, path, {i: f.name for i, f in enumerate(fields, 1)},
-                               {f.name: f.dataType.simpleString() for f in fields})
+def _headerless(read) -> Callable[[SparkSession, str, str], DataFrame]:
+    def run(spark: SparkSession, path: str, name: str) -> DataFrame:
+        fields = EXTRACTS[name].fields
+        return read(spark, path, {i: f.name for i, f in enumerate(fields, 1)},
+                    {f.name: f.dataType.simpleString() for f in fields})
+    return run
 
 
 READERS = {
     "parquet": read_extract,
     "json": lambda spark, path, name: read_json_dump(spark, path, EXTRACTS[name]),
     "xlsx": lambda spark, path, name: read_workbooks(spark, path, schema=EXTRACTS[name]),
-    "csv": _headerless,
+    "exact.csv": _headerless(read_exact_csv),
+    "csv": _headerless(read_positional_csv),
 }
 
 
@@ -96,8 +101,9 @@ class Extracts:
     """Lazy access to the raw extracts of a folder, one file or folder for each table.
 
     ``<name>.parquet`` is read if it exists; else ``<name>.json`` (line-delimited JSON files),
-    ``<name>.xlsx`` (a folder of workbooks) or ``<name>.csv`` (no header, columns in the declared
-    order), with the same names and types.
+    ``<name>.xlsx`` (a folder of workbooks), ``<name>.exact.csv`` or ``<name>.csv`` (no header, columns
+    in the declared order), with the same names and types. An exact file keeps NULL, empty text and
+    the text 'NA' apart; in the other, 'NA' is NULL.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

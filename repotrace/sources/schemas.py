@@ -49,6 +49,7 @@ EXTRACTS: dict[str, T.StructType] = {
                         ("policies_info", T.ArrayType(_struct(("policy_url", S)))),
                         ("openairecompatibility", S), ("originalId", S), ("oai_url", S)),
     "funder_datasets": _struct(("dataset_id", S), ("project_number", L), ("sourceurl", S)),
+    "source_profiles": _struct(("id", S), ("name", S), ("subjects", T.ArrayType(S))),
 }
 
 # Column names of the funder's grant workbook, in sheet order, and the names used inside.

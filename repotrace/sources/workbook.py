@@ -25,6 +25,8 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _CELL = re.compile(r"([A-Z]+)(\d+)")
+# characters that XML cannot hold are written by their code
+_CODED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
 def _column_index(ref: str) -> int:
@@ -36,7 +38,8 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
+    text = "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
+    return _CODED.sub(lambda code: chr(int(code[1], 16)), text)
 
 
 def first_sheet_rows(content: bytes) -> list[list[str | None]]:

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["grants", "funder_project", "graph_project", "result", "result_project",
           "result_urls", "result_pids", "final_pubs", "oa_snapshot", "datasources", "registry",
-          "funder_datasets"]
+          "funder_datasets", "source_profiles"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
