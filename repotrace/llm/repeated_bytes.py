@@ -24,6 +24,8 @@ from repotrace.llm.common import documents, small_side, written
 from repotrace.llm.word_arrays import ODD, chunks, mixed, powers
 
 BATCH_BYTES = 1 << 20
+# sorting windows takes some hundred times their bytes
+COMPARED_BYTES = 1 << 18
 # an anchor with more different stretches than this is not compared in one task
 CROWD = 1_000
 _INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
@@ -181,13 +183,20 @@ def _compare(cut: DataFrame, length: int) -> DataFrame:
              pa.array(first + inner[begin], pa.int32()),
              pa.array(first + inner[end] + length, pa.int32())], ["name", "first", "end"])
 
+    def small(batches):
+        for batch in batches:
+            at = 0
+            for cut in chunks(batch.column(3), COMPARED_BYTES):
+                yield batch.slice(at, len(cut))
+                at += len(cut)
+
     def run(batches):
         held, size = [], 0
-        for batch in batches:
+        for batch in small(batches):
             anchor = batch.column(1).to_numpy()
             before = held[-1].column(1)[-1].as_py() if held else None
             changes = np.flatnonzero(np.append(anchor[:1] != before, anchor[1:] != anchor[:-1]))
-            if held and size >= BATCH_BYTES and len(changes):
+            if held and size >= COMPARED_BYTES and len(changes):
                 held.append(batch.slice(0, changes[-1]))
                 yield matches(pa.Table.from_batches(held))
                 batch = batch.slice(changes[-1])
