@@ -1,22 +1,15 @@
 """Keeping the funded work URL table current by merging URL records month by month.
 
-Each merge takes the URL records of a calendar month (UTC) of collection or a few, links them to
-programme works exactly as the full build does, and appends to the table only the rows it
-lacks, compared on all values with NULL equal to NULL. Merges are recorded as committed
-parts of a ``TableStore`` table, so re-merging a month adds nothing and a merge stopped
-before its commit leaves no trace; the table is the union of its committed parts.
-
-Every ``compact_every`` parts the whole table is rewritten as one snapshot with its own
-marker; readers start from the newest snapshot and add only the parts committed after it.
-So the files a merge lists and reads stay bounded however many months have been merged, and
-a compaction stopped before its marker is never seen. Rows that the input no longer gives leave
-the table the same way, by a snapshot without them.
+The table is stored in folders by calendar month (UTC) of collection. A merge links the URL
+records of new or changed months to programme works exactly as the full build does and writes
+these months anew; a short list of months then says which folder holds each one. Readers see a
+month's earlier rows until the list names its new folder, so a merge that stops leaves no
+trace. A row that several months give is returned once, compared on all values. Earlier folders stay
+until whoever owns the storage expires them.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,95 +33,11 @@ def programme_works(graph_project: DataFrame, result_project: DataFrame,
     return links.join(result.select("oaire_result_id", "oaire_result_type"), "oaire_result_id")
 
 
-def work_url_rows(works: DataFrame, result_urls: DataFrame) -> DataFrame:
-    """Funded work URL rows built from some URL records."""
+def work_url_rows(works: DataFrame, result_urls: DataFrame, *others: str) -> DataFrame:
+    """Funded work URL rows built from some URL records, with other columns of these."""
     urls = result_urls.select("oaire_result_id", "data_source_id", "oaire_url",
-                              url_host("oaire_url").alias("domain"))
-    return urls.join(works, "oaire_result_id").select(*WORK_URL_COLUMNS).distinct()
-
-
-def month_rows(works: DataFrame, result_urls: DataFrame, *months: str) -> DataFrame:
-    """Funded work URL rows built from the URL records collected in some months (YYYY-MM)."""
-    return work_url_rows(works, result_urls.where(collection_month().isin(*months)))
-
-
-def rows_missing_in(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows without an equal in ``other`` (all values compared, NULL equal to NULL)."""
-    cond = None
-    for c in WORK_URL_COLUMNS:
-        term = rows[c].eqNullSafe(other[c])
-        cond = term if cond is None else cond & term
-    return rows.join(other, cond, "left_anti")
-
-
-class MonthlyMerge:
-    TABLE = "funded_work_urls"
-
-    def __init__(self, store: TableStore, compact_every: int = 12):
-        self.store = store
-        self.spark = store.spark
-        self.compact_every = compact_every
-
-    def _markers(self, kind: str) -> list[str]:
-        fs, folder = self.store._fs(f"{self.store.table_path(self.TABLE)}/{kind}")
-        if not fs.exists(folder):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(folder))
-
-    def parts(self) -> list[str]:
-        """Version folders that make up the table: the newest snapshot, then later parts.
-
-        A snapshot has a folder naming the versions it holds. Every other committed part is
-        read on top of it, also one whose write began before the snapshot and ended after it.
-        """
-        return [f"{self.store.table_path(self.TABLE)}/v-{n}" for n in self._versions()]
-
-    def _versions(self) -> list[str]:
-        snapshots = self._markers("_snapshots")
-        base = snapshots[-1:]
-        held = set(self._markers(f"_held/{base[0]}")) if base else set()
-        return base + [n for n in self._markers("_commits") if n not in held]
-
-    def table(self, schema_of: DataFrame) -> DataFrame:
-        parts = self.parts()
-        if not parts:
-            return schema_of.limit(0)
-        return self.spark.read.schema(schema_of.schema).parquet(*parts)
-
-    def merge(self, rows: DataFrame) -> None:
-        """Append the rows the table lacks (all values compared, NULL equal to NULL)."""
-        parts = self.parts()
-        new = rows_missing_in(rows, self.table(rows)) if parts else rows
-        self.store.write(self.TABLE, new)
-        if self.compact_every and len(parts) + 1 > self.compact_every:
-            self.compact(rows)
-
-    def keep_only(self, rows: DataFrame) -> None:
-        """Remove the table's rows that are not among the given ones."""
-        if not self.parts():
-            return
-        self.store.write("withdrawn_rows", rows_missing_in(self.table(rows), rows))
-        withdrawn = self.store.read("withdrawn_rows", schema=rows.schema)
-        if not withdrawn.isEmpty():
-            self.compact(rows, withdrawn)
-
-    def compact(self, schema_of: DataFrame, without: DataFrame | None = None) -> None:
-        """Rewrite the table as one snapshot, leaving out the rows of ``without``; parts committed
-        later are read on top of it."""
-        versions = self._versions()
-        paths = [f"{self.store.table_path(self.TABLE)}/v-{n}" for n in versions]
-        current = self.spark.read.schema(schema_of.schema).parquet(*paths)
-        if without is not None:
-            current = rows_missing_in(current, without)
-        version, path = self.store.new_version(self.TABLE)
-        current.write.parquet(path)
-        earlier = self._markers("_snapshots")[-1:]
-        held = {*versions, *(self._markers(f"_held/{earlier[0]}") if earlier else [])}
-        for name in held:
-            fs, marker = self.store._fs(f"{self.store.table_path(self.TABLE)}/_held/{version}/{name}")
-            fs.create(marker, False).close()
-        fs, marker = self.store._fs(f"{self.store.table_path(self.TABLE)}/_snapshots/{version}")
-        fs.create(marker, False).close()
+                              url_host("oaire_url").alias("domain"), *others)
+    return urls.join(works, "oaire_result_id").select(*WORK_URL_COLUMNS, *others).distinct()
 
 
 MONTH = "collection_month"
@@ -146,17 +55,13 @@ def content_hash(*columns: str) -> Column:
     return F.coalesce(F.sum(F.xxhash64(*columns).cast("decimal(20,0)")), F.lit(0))
 
 
-def month_contents(result_urls: DataFrame, works: DataFrame) -> dict[str, tuple[int, int]]:
-    """The months present, ascending, each with the number of its records and a hash over them
-    and over the works they are linked to. One short row a month, from one pass."""
-    linked = works.agg(F.count("*").alias("n"),
-                       content_hash(*sorted(works.columns)).alias("hash")).first()
+def month_contents(result_urls: DataFrame) -> dict[str, tuple[int, int]]:
+    """The months present, each with the number of its records and a hash over them. One short row
+    a month, from one pass."""
     rows = result_urls.groupBy(collection_month().alias("m")).agg(
         F.count("*").alias("n"), content_hash("oaire_result_id", "data_source_id", "oaire_url",
-                                              "collected_at").alias("hash")).orderBy("m").collect()
-    digests = {r.m: hashlib.sha256(f"{r.hash} {linked.n} {linked.hash}".encode()).digest()
-               for r in rows}
-    return {r.m: (r.n, int.from_bytes(digests[r.m][:8], "big", signed=True)) for r in rows}
+                                              "collected_at").alias("hash")).collect()
+    return {r.m: (r.n, int(r.hash) % 2 ** 63) for r in rows}
 
 
 def collection_months(result_urls: DataFrame) -> list[str]:
@@ -165,69 +70,68 @@ def collection_months(result_urls: DataFrame) -> list[str]:
     return [r.m for r in months.collect()]
 
 
-def stage_by_month(result_urls: DataFrame, store: TableStore, name: str = "urls_by_month"
-                   ) -> DataFrame:
-    """Write the URL records once, in folders per collection month, and read them back.
+def changed_works(works: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Ids of the works whose rows differ between two versions of the programme works."""
+    sides = works.withColumn("n", F.lit(1)).unionByName(earlier.withColumn("n", F.lit(-1)))
+    return (sides.groupBy(*works.columns).agg(F.sum("n").alias("n")).where("n != 0")
+            .select("oaire_result_id").distinct())
+
+
+def month_rows(works: DataFrame, result_urls: DataFrame, *months: str) -> DataFrame:
+    """Funded work URL rows of some months (YYYY-MM), each with its month."""
+    urls = result_urls.withColumn(MONTH, collection_month()).where(F.col(MONTH).isin(*months))
+    return work_url_rows(works, urls, MONTH)
+
 
-    A month's merge then reads only its own folder (partition pruning) instead of scanning
-    the whole extract again, so replaying many months costs one pass over the records.
-    """
-    version, path = store.new_version(name)
-    records = result_urls.select("oaire_result_id", "data_source_id", "oaire_url",
-                                 "collected_at", collection_month().alias(MONTH))
-    # rebalance: one task per month where it fits, and adaptive execution splits a month
-    # holding a large share of the records over several tasks
-    records.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(path)
-    store.commit(name, version)
-    # the declared schema keeps the month a string instead of a type guessed from folder names
-    return store.read(name, schema=records.schema)
+TABLE, WORKS, MERGED = "funded_work_urls", "programme_works", "merged_months"
 
 
-MERGED = "merged_months"
-BEGUN = (-1, 0)
+def merged_table(store: TableStore, folders: dict[str, str]) -> DataFrame:
+    """The table, given the folder that holds each month."""
+    if not folders:
+        return store.spark.createDataFrame([], WORK_URL_TYPES)
+    rows = store.spark.read.schema(f"{WORK_URL_TYPES}, part string, {MONTH} string").parquet(
+        store.table_path(TABLE))
+    # both columns are folder names, so only the folders named are read
+    return rows.where(F.concat_ws("/", "part", MONTH).isin(
+        [f"{part}/{month}" for month, part in folders.items()])).select(*WORK_URL_COLUMNS).distinct()
 
 
-def merge_months(ex: Extracts, store: TableStore, months: list[str] | None = None,
-                 at_once: int = 12) -> DataFrame:
+def merge_months(ex: Extracts, store: TableStore, months: list[str] | None = None) -> DataFrame:
     """Merge the given months, or those whose records or works have changed since they were last
-    merged.
-
-    Months are taken in the given order (ascending by default), ``at_once`` in one merge, so a
-    backlog of many months compares with the table only a few times. Which records a month had is
-    noted after its merge; a run stopped in between merges that month again, which adds nothing.
-    If a month that was merged before has changed or is gone, rows that the whole input no longer
-    gives are removed first.
-    """
-    done = {r.month: (r.records, r.hash) for r in store.read(MERGED).collect()} if store.has(
-        MERGED) else {}
-    # the static side is built once and written, so each merge joins a stored table
-    store.write("programme_works", programme_works(ex.graph_project, ex.result_project, ex.result))
-    works = store.read("programme_works")
-    present = month_contents(ex.result_urls, works)
-    if months is None:
-        months = [m for m, content in present.items() if done.get(m) != content]
-    merger = MonthlyMerge(store)
-
-    def note() -> None:
-        store.write(MERGED, ex.spark.createDataFrame(
-            [(m, *content) for m, content in done.items()],
-            "month string, records long, hash long").coalesce(1))
-
-    if any(present.get(m) != content for m, content in done.items()):
-        merger.keep_only(work_url_rows(works, ex.result_urls))
-    begun = {m: done.get(m, BEGUN) for m in [*done, *months] if m in present}
-    if begun != done:
-        # a month is noted before its merge too, so that a stopped one counts as changed
-        done = begun
-        note()
-    if months:
-        staged = stage_by_month(ex.result_urls.where(collection_month().isin(*months)), store)
-    for first in range(0, len(months), at_once):
-        some = months[first:first + at_once]
-        merger.merge(month_rows(works, staged.where(F.col(MONTH).isin(*some)), *some))
-        done |= {m: present[m] for m in some if m in present}
-        note()
-    return merger.table(ex.spark.createDataFrame([], WORK_URL_TYPES))
+    merged, and return the table. Months that the input no longer has leave it."""
+    merged = {r.month: (r.records, r.hash, r.part) for r in store.read(MERGED).collect()
+              } if store.has(MERGED) else {}
+    version, path = store.new_version(WORKS)
+    programme_works(ex.graph_project, ex.result_project, ex.result).write.parquet(path)
+    works = ex.spark.read.parquet(path)
+    present = month_contents(ex.result_urls)
+    changed = {m for m in present if merged.get(m, ())[:2] != present[m]}
+    if merged and store.has(WORKS):
+        ids = changed_works(works, store.read(WORKS))
+        changed |= set(collection_months(ex.result_urls.join(ids, "oaire_result_id", "left_semi")))
+
+    def note(now: dict[str, tuple[int, int, str]]) -> dict[str, tuple[int, int, str]]:
+        if now != merged:
+            store.write(MERGED, ex.spark.createDataFrame(
+                [(m, *mark) for m, mark in now.items()],
+                "month string, records long, hash long, part string").coalesce(1))
+        return now
+
+    # changed months are noted before the new works are, so that a run stopped from here on leaves
+    # them to the next one
+    merged = note({m: (-1, 0, mark[2]) if m in changed else mark
+                   for m, mark in merged.items() if m in present})
+    store.commit(WORKS, version)
+    due = sorted(changed if months is None else set(months) & set(present))
+    if due:
+        part, _ = store.new_version(TABLE)
+        # rebalance: one task per month where it fits, while adaptive execution splits a month
+        # holding a large share of the records over several tasks
+        (month_rows(works, ex.result_urls, *due).hint("rebalance", MONTH)
+         .write.partitionBy(MONTH).parquet(f"{store.table_path(TABLE)}/part={part}"))
+        merged = note(merged | {m: (*present[m], part) for m in due})
+    return merged_table(store, {m: mark[2] for m, mark in merged.items()})
 
 
 def run_deposit_monthly_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Sources are file streams of arriving Parquet files. No watermark is set: the counts must
 include records however late they arrive, so state is kept for every key (RocksDB state
-store) rather than evicted. Sinks are exactly once: deduplicated records go to the Parquet
-file sink, whose commit log hides files of unfinished batches; running counts go through
-``foreachBatch`` into a batch-keyed change log that skips a batch already written, and
-readers take each key's value from its newest batch.
+store) rather than evicted. Results are exactly once: deduplicated records go to the Parquet
+file sink, whose commit log hides files of unfinished batches; running counts are read from
+the state that Spark's checkpoints hold.
 """

@@ -11,7 +11,6 @@ from repotrace.plans.catalogue import CATALOGUE_COLUMNS
 from repotrace.sources.extracts import Extracts, SchemaMismatch, read_extract
 from repotrace.sources.store import TableStore
 from repotrace.streaming import url_streams
-from repotrace.streaming.changelog import ChangeLog
 from tests.compare import spark_rows
 
 
@@ -19,18 +18,14 @@ def test_a_stream_stopped_inside_a_batch_resumes_without_loss(spark, data_dir, s
     urls = Extracts(spark, f"{data_dir}/sf0.001").result_urls
     folder = f"{scratch}/result_urls.parquet"
     urls.repartition(4).write.parquet(folder)
-    original = ChangeLog.write_batch
-
-    def stopping(self, df, batch_id):
-        if batch_id == 2:
-            df.write.parquet(f"{self.folder}/batch={batch_id:020d}/attempt-0-stopped")
-            raise RuntimeError("stopped inside a batch")
-        original(self, df, batch_id)
-
-    monkeypatch.setattr(ChangeLog, "write_batch", stopping)
+    last = urls.agg(F.max("oaire_url")).first()[0]
+    original = url_streams.url_host
+    monkeypatch.setattr(url_streams, "url_host", lambda url: F.when(
+        F.col(url) == last, F.raise_error(F.lit("stopped inside a batch")).cast("string"))
+        .otherwise(original(url)))
     with pytest.raises(Exception, match="stopped inside a batch"):
         url_streams.url_host_counts(spark, folder, f"{scratch}/state", max_files_per_trigger=1)
-    monkeypatch.setattr(ChangeLog, "write_batch", original)
+    monkeypatch.setattr(url_streams, "url_host", original)
     got = url_streams.url_host_counts(spark, folder, f"{scratch}/state", max_files_per_trigger=1)
     assert spark_rows(got) == spark_rows(profiles.url_hosts(urls))
 
@@ -47,7 +42,7 @@ def test_a_second_merge_takes_only_changed_months(spark, data_dir, scratch, monk
     store = TableStore(spark, f"{scratch}/merge")
     ex._cache["result_urls"] = everything.where(~late)
     merge.merge_months(ex, store)
-    assert merged == months[:-2]
+    assert sorted(merged) == months[:-2]
     merged.clear()
     ex._cache["result_urls"] = everything
     got = merge.merge_months(ex, store)

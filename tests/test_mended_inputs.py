@@ -1,14 +1,11 @@
-"""Folder tables in streams, merges during a compaction, and values that are easy to change."""
+"""Folder tables in streams, and values that are easy to change."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from repotrace.functions.text import url_host
 from repotrace.plans.identity import work_identity_clusters
-from repotrace.plans.linkage import WORK_URL_COLUMNS
-from repotrace.plans.merge import MonthlyMerge
 from repotrace.sources.extracts import Extracts
-from repotrace.sources.store import TableStore
 from repotrace.sources.workbook import _number_text
 from repotrace.streaming.url_streams import url_host_counts
 
@@ -23,21 +20,6 @@ def test_stream_reads_a_table_of_several_part_files(spark, data_dir, scratch):
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
 
 
-def test_a_part_committed_during_a_compaction_is_kept(spark, scratch):
-    rows = spark.createDataFrame([["a"] * len(WORK_URL_COLUMNS), ["b"] * len(WORK_URL_COLUMNS)],
-                                 WORK_URL_COLUMNS)
-    store = TableStore(spark, scratch)
-    merger = MonthlyMerge(store, compact_every=0)
-    merger.merge(rows.limit(1))
-    version, path = store.new_version(merger.TABLE)
-    merger.compact(rows)
-    rows.exceptAll(merger.table(rows)).write.parquet(path)
-    store.commit(merger.TABLE, version)
-    assert merger.table(rows).count() == 2
-    merger.compact(rows)
-    assert merger.table(rows).count() == 2 and len(merger.parts()) == 1
-
-
 @pytest.mark.parametrize("url,host", [("a.org /x", "a.org "), ("  HTTP://A.org/x ", "a.org"),
                                       ("a.org \n", "a.org"), (" ", None)])
 def test_only_white_space_around_a_url_is_trimmed(spark, url, host):

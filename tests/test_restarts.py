@@ -162,32 +162,67 @@ def test_extract_validation_counts(spark):
     assert out == {("rows", 3), ("null_key", 1), ("repeated_row", 1)}
 
 
-def test_change_log_snapshots_keep_reads_bounded(spark, scratch):
-    from repotrace.streaming.changelog import ChangeLog
-    log = ChangeLog(spark, f"{scratch}/log", ["k"], compact_every=2)
-    schema = "k string, v long"
-    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)],
-                                  [(None, 3)]]):
-        log.write_batch(spark.createDataFrame(rows, schema), batch)
-    log.write_batch(spark.createDataFrame([("a", 99)], schema), 3)  # a replayed batch
-    assert log._snapshots() == [2, 4]
-    assert dict(log.current().collect()) == {"a": 2, "b": 7, "c": 5, None: 3}
-
-
-def test_monthly_merge_snapshots_keep_reads_bounded(spark, data_dir, scratch):
+def test_a_stopped_merge_keeps_the_earlier_rows_and_is_made_up_for(spark, data_dir, scratch,
+                                                                   monkeypatch):
     ex = Extracts(spark, f"{data_dir}/sf0.001")
-    months = M.collection_months(ex.result_urls)
+    links = ex.result_project
+    store = TableStore(spark, f"{scratch}/merge")
+    ex._cache["result_project"] = links.where(F.crc32("oaire_result_id") % 2 == 0)
+    before = spark_rows(M.merge_months(ex, store))
+    ex._cache["result_project"] = links
+
+    def stopping(*_):
+        raise StopRequested("stopped before the months were written")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(M, "month_rows", stopping)
+        with pytest.raises(StopRequested):
+            M.merge_months(ex, store)
+    held = {r.month: r.part for r in store.read(M.MERGED).collect()}
+    assert spark_rows(M.merged_table(store, held)) == before
+    got = spark_rows(M.merge_months(ex, store))
+    assert got == spark_rows(L.run_funded_work_urls(spark, f"{data_dir}/sf0.001")) != before
+
+
+def test_a_new_link_merges_only_the_months_of_its_work(spark, data_dir, scratch):
+    ex = Extracts(spark, f"{data_dir}/sf0.001")
+    links = ex.result_project
     store = TableStore(spark, f"{scratch}/merge")
-    store.write("programme_works", M.programme_works(ex.graph_project, ex.result_project,
-                                                     ex.result))
-    works = store.read("programme_works")
-    merger = M.MonthlyMerge(store, compact_every=3)
-    for month in months[:8] + months[:2]:
-        merger.merge(M.month_rows(works, ex.result_urls, month))
-        assert len(merger.parts()) <= 3
-    want = M.month_rows(works, ex.result_urls, months[0])
-    for month in months[1:8]:
-        want = want.unionByName(M.month_rows(works, ex.result_urls, month))
-    got = spark_rows(merger.table(want))
-    assert got == spark_rows(want.distinct())
-    assert sum(got.values()) == len(got)
+    work = L.run_funded_work_urls(spark, f"{data_dir}/sf0.001").agg(
+        F.min("oaire_result_id")).first()[0]
+    ex._cache["result_project"] = links.where(F.col("oaire_result_id") != work)
+    M.merge_months(ex, store)
+    first = {r.month: r.part for r in store.read(M.MERGED).collect()}
+    ex._cache["result_project"] = links
+    got = M.merge_months(ex, store)
+    second = {r.month: r.part for r in store.read(M.MERGED).collect()}
+    assert {m for m in second if second[m] != first[m]} == set(M.collection_months(
+        ex.result_urls.where(F.col("oaire_result_id") == work)))
+    assert spark_rows(got) == spark_rows(L.run_funded_work_urls(spark, f"{data_dir}/sf0.001"))
+
+
+def test_streams_count_afresh_when_a_file_was_replaced(spark, data_dir, scratch):
+    urls = Extracts(spark, f"{data_dir}/sf0.001").result_urls
+    landing, states = f"{scratch}/landing with+signs", f"{scratch}/states"
+    urls.coalesce(1).write.parquet(landing)
+    first = U.state_for(spark, landing, states)
+    U.url_host_counts(spark, landing, first)
+    assert U.state_for(spark, landing, states) == first
+    fewer = urls.where(F.crc32("oaire_url") % 2 == 0)
+    fewer.coalesce(1).write.parquet(f"{scratch}/fewer")
+    name, = [n for n in os.listdir(landing) if n.endswith(".parquet")]
+    new, = [n for n in os.listdir(f"{scratch}/fewer") if n.endswith(".parquet")]
+    os.replace(f"{scratch}/fewer/{new}", f"{landing}/{name}")
+    os.utime(f"{landing}/{name}", (2_000_000_000, 2_000_000_000))
+    # the checksum beside the file belongs to the one replaced
+    os.replace(f"{scratch}/fewer/.{new}.crc", f"{landing}/.{name}.crc")
+    second = U.state_for(spark, landing, states)
+    assert second != first
+    assert spark_rows(U.url_host_counts(spark, landing, second)) == spark_rows(Pr.url_hosts(fewer))
+    assert U.state_for(spark, landing, states) == second
+
+
+def test_streams_without_files_have_no_counts(spark, data_dir, scratch):
+    os.makedirs(f"{scratch}/landing")
+    got = U.daily_source_counts(spark, f"{scratch}/landing", f"{scratch}/state")
+    assert got.columns == ["data_source_id", "day", "rows", "works"] and got.isEmpty()
