@@ -3,16 +3,18 @@
 Every document gets a hash as its random place in its source. The source is sorted by that
 place in key ranges, so the largest source is spread over many tasks, and distributed prefix
 sums of the word counts say where its budget ends. A budget above the source's own size takes
-the whole source again, once for each epoch, and cuts the last one.
+the whole source again, once for each epoch, and cuts the last one. The document in which a budget
+ends is taken up to that word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from repotrace.llm.common import documents, running_total, small_side, words_of, written
+from repotrace.llm.common import (BLANKS, documents, running_total, small_side, words_of,
+                                  written)
 
 
 def source_targets(sizes: DataFrame, most: float = 3.0) -> DataFrame:
@@ -40,11 +42,12 @@ def source_targets(sizes: DataFrame, most: float = 3.0) -> DataFrame:
 
 def mix_plan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              source_col: str = "source", most: int = 3, seed: int = 17) -> DataFrame:
-    """One row (doc_id, size, source_size, target, copies, taken, source) for each input row.
+    """One row (doc_id, size, source_size, target, copies, part, taken, source) for each input row.
 
-    ``size`` is the text's word count (NULL: 0), ``copies`` how often the mix takes the document
-    and ``taken`` the words that makes. Documents stay whole, so a source's words can miss its
-    target by a part of one document. NULL is a source of its own. Reruns give the same plan; rows
+    ``size`` is the text's word count (NULL: 0), ``copies`` how often the mix takes the whole
+    document, ``part`` how many of its first words it takes once more, and ``taken`` the words that
+    makes. A source's taken words equal its target, rounded to whole words; one document at most of
+    each source is taken in part. NULL is a source of its own. Reruns give the same plan; rows
     equal in id and size are interchangeable. Other columns are ignored.
     """
     size = F.size(words_of(F.col(text_col))).cast("long")
@@ -53,47 +56,49 @@ def mix_plan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = written(rows.withColumn("place", F.shiftrightunsigned(
         F.xxhash64(F.lit(seed), "doc_id", "size"), 1)), "mix")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, most).withColumnRenamed("source", "of")
+    budget = F.round("target").cast("long")
+    epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(
+        F.lit(0))
+    budgets = (source_targets(sizes, most).withColumnRenamed("source", "of")
+               .withColumn("epochs", epochs)
+               .withColumn("rest", budget - F.col("epochs") * F.col("source_size")))
     placed = running_total(rows, ["source"], "place", "size", "before", ["doc_id", "size"])
-    epochs = F.when(F.col("source_size") > 0, F.floor(
-        F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
-    placed = written(
-        placed.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-        .withColumn("epochs", epochs)
-        .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
-        .withColumn("fits", F.col("before") + F.col("size") <= F.col("rest")), "mix-places")
-    # what whole documents up to the cut leave open goes to the later one of the closest size;
-    # documents with words have different values of "before" in their source
-    gaps = placed.groupBy(F.col("source").alias("of")).agg(F.min(
-        F.col("rest") - F.when(F.col("fits"), F.col("before") + F.col("size")).otherwise(0))
-        .alias("gap"))
-    off = F.abs(F.col("size") - F.col("gap"))
-    closest = (placed.where(~F.col("fits") & (F.col("size") > 0))
-               .join(gaps, F.col("source").eqNullSafe(F.col("of"))).where(off < F.col("gap"))
-               .groupBy("source").agg(F.min(F.struct(off.alias("off"), "before")).alias("best"))
-               .select(F.col("source").alias("of"), F.col("best.before").alias("last")))
-    copies = (F.col("epochs") + (F.col("fits") | F.coalesce(
-        (F.col("before") == F.col("last")) & (F.col("size") > 0), F.lit(False))).cast("long"))
-    return (placed.join(closest, F.col("source").eqNullSafe(F.col("of")), "left")
-            .withColumn("copies", copies.cast("int"))
-            .select("doc_id", "size", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken"), "source"))
+    whole = F.col("before") + F.col("size") <= F.col("rest")
+    return (placed.join(budgets, F.col("source").eqNullSafe(F.col("of")))
+            .withColumn("copies", (F.col("epochs") + whole.cast("long")).cast("int"))
+            .withColumn("part", F.when(whole, F.lit(0)).otherwise(
+                F.greatest(F.col("rest") - F.col("before"), F.lit(0))).cast("long"))
+            .select("doc_id", "size", "source_size", "target", "copies", "part",
+                    (F.col("size") * F.col("copies") + F.col("part")).alias("taken"), "source"))
+
+
+def first_words(text: Column, n: Column) -> Column:
+    """A text up to the end of its n-th word, with its white space as it is."""
+    # pieces start at words; white space before the first word is a piece of its own
+    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    led = text.rlike(r"\A[\x20\x09-\x0D]").cast("int")
+    return F.rtrim(F.array_join(F.slice(pieces, 1, n.cast("int") + led), ""), F.lit(BLANKS))
 
 
 def mixed_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     source_col: str = "source", most: int = 3) -> DataFrame:
-    """The mix itself: each input row as often as the plan takes it, with all its columns. Rows
-    that share id, source and size are taken alike."""
+    """The mix itself: each input row as often as the plan takes it, with all its columns; a copy
+    taken in part has the first words of the text. Rows that share id, source and size are taken
+    alike."""
     plan = written(mix_plan(df, id_col, text_col, source_col, most)
                    .groupBy(F.col("doc_id").alias("__id"), F.col("source").alias("__source"),
                             F.col("size").alias("__size"))
-                   .agg(F.max("copies").alias("__copies")).where(F.col("__copies") > 0), "mix-copies")
+                   .agg(F.max(F.struct("copies", "part")).alias("__take"))
+                   .where("__take.copies > 0 OR __take.part > 0"), "mix-copies")
     size = F.size(words_of(F.col(text_col))).cast("long")
     same = (F.col(id_col).eqNullSafe(F.col("__id")) & F.col(source_col).eqNullSafe(F.col("__source"))
             & (size == F.col("__size")))
+    copies, part = F.col("__take.copies"), F.col("__take.part")
+    text = F.when(F.col("__copy") > copies, first_words(F.col(text_col), part)).otherwise(
+        F.col(text_col))
     return (df.join(small_side(plan), same)
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-            .select(*df.columns))
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), copies + (part > 0).cast("int"))))
+            .withColumn(text_col, text).select(*df.columns))
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:

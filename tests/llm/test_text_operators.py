@@ -261,12 +261,43 @@ def test_sources_meet_their_targets(spark):
     assert sum(rs[0].target for rs in by_source.values()) == pytest.approx(sum(r["size"] for r in plan))
     for rs in by_source.values():
         assert rs[0].source_size == sum(r["size"] for r in rs)
-        assert sum(r.taken for r in rs) == pytest.approx(rs[0].target, abs=20)
+        assert sum(r.taken for r in rs) == round(rs[0].target)
+        assert sum(r.part > 0 for r in rs) <= 1
         assert rs[0].target <= 3 * rs[0].source_size
     again = mixing.mix_plan(rows_of(spark, texts)).collect()
     assert Counter(plan) == Counter(again)
 
 
+def test_the_mix_is_the_source_read_in_hash_order_up_to_its_budget(spark):
+    rng = random.Random(10)
+    texts = [prose(rng, rng.randint(0, 30)) for _ in range(300)] + [None, " \n", prose(rng, 4000)]
+    docs = rows_of(spark, texts)
+    plan = {r.doc_id: r for r in mixing.mix_plan(docs).collect()}
+    places = spark.createDataFrame([(i, r["size"]) for i, r in plan.items()], "doc_id long, size long")
+    place = {r.doc_id: r.place for r in places.select("doc_id", F.shiftrightunsigned(
+        F.xxhash64(F.lit(17), "doc_id", "size"), 1).alias("place")).collect()}
+    taken = Counter()
+    for source in {r.source for r in plan.values()}:
+        ids = sorted((i for i, r in plan.items() if r.source == source), key=place.get)
+        words = [i for i in ids for _ in range(plan[i]["size"])]
+        budget = round(plan[ids[0]].target)
+        taken.update((words * (budget // max(1, len(words)) + 1))[:budget])
+    assert {i: r.taken for i, r in plan.items()} == {i: taken[i] for i in plan}
+
+    mixed = Counter()
+    for r in mixing.mixed_documents(docs).collect():
+        assert (r.text or "") == (texts[r.doc_id] or "")[:len(r.text or "")]
+        mixed[r.doc_id] += len(WORDS.findall(r.text or ""))
+    assert +mixed == taken
+
+
+@pytest.mark.parametrize("text", ["one  two\n\tthree four ", " \x0b one two \r\nthree", "one two three"])
+def test_first_words_keep_their_white_space(spark, text):
+    for n in (1, 2, 3):
+        end = list(WORDS.finditer(text))[n - 1].end()
+        assert spark.range(1).select(mixing.first_words(F.lit(text), F.lit(n))).first()[0] == text[:end]
+
+
 def test_targets_share_the_excess_of_capped_sources(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 100), (None, 890)],
                                   "source string, source_size long")
