@@ -39,8 +39,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take documents from every source up to its word budget, repeating small sources."""
-    return mixing.mixed_documents(docs)
+    """Take documents from every source up to its word budget, repeating small sources. The
+    document in which a budget ends is cut there."""
+    return mixing.mixed_documents(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
