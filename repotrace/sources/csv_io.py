@@ -11,9 +11,10 @@ record is one line, so large files can be read in parts by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 WRITE_OPTIONS = {
     "header": "true", "nullValue": "NA", "quote": '"', "escape": '"',
@@ -75,36 +76,59 @@ def _named(df: DataFrame, positions: dict[int, str], types: dict[str, str] | Non
 
 
 def read_positional_csv(spark: SparkSession, path: str, positions: dict[int, str],
-                        types: dict[str, str] | None = None, multi_line: bool = True) -> DataFrame:
+                        types: dict[str, str] | None = None, multi_line: bool = True,
+                        reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
     """Read a headerless extract and name chosen 1-based positions; other columns are dropped.
 
     Values may hold line breaks, so a file is read by one task. Pass ``multi_line=False`` for
-    extracts without them, whose files are then read in parts.
+    extracts without them, whose files are then read in parts. A ``reader`` of a stream must have a
+    schema that names its columns ``_c0``, ``_c1`` and so on.
     """
-    df = spark.read.options(**READ_OPTIONS | {"header": "false", "multiLine": str(multi_line).lower()}).csv(path)
+    df = (reader or spark.read).options(
+        **READ_OPTIONS | {"header": "false", "multiLine": str(multi_line).lower()}).csv(path)
     return _named(df, positions, types)
 
 
 def write_exact_csv(df: DataFrame, path: str) -> None:
     """Write a headerless CSV from which ``read_exact_csv`` restores every value."""
-    text = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
-    for mark, sign in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
-        text = text.select(*[F.replace(F.col(f"`{c}`"), F.lit(mark), F.lit(sign)).alias(c) for c in df.columns])
-    marked = [F.when(F.col(f"`{c}`").isNull(), "\\N").when(F.col(f"`{c}`") == "", "\\E")
-              .otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns]
-    text.select(*marked).write.options(**WRITE_OPTIONS | EXACT).csv(path)
+    _exact_fields(df, "\\N").write.options(**WRITE_OPTIONS | EXACT).csv(path)
 
 
-def read_exact_csv(spark: SparkSession, path: str, positions: dict[int, str],
-                   types: dict[str, str] | None = None) -> DataFrame:
-    """Read chosen 1-based positions of files that ``write_exact_csv`` wrote."""
-    df = spark.read.options(**READ_OPTIONS | EXACT).csv(path)
+def read_exact_csv(spark: SparkSession, path: str, positions: dict[int, str], types: dict[str, str] | None = None,
+                   reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
+    """Read chosen 1-based positions of files that ``write_exact_csv`` wrote. A ``reader`` of a stream
+    must have a schema that names its columns ``_c0``, ``_c1`` and so on."""
+    df = (reader or spark.read).options(**READ_OPTIONS | EXACT).csv(path)
     return _named(df.select(*[exact_value(F.col(c)).alias(c) for c in df.columns]), positions, types)
 
 
-def exact_value(field: Column) -> Column:
+def write_result_csv(df: DataFrame, path: str) -> None:
+    """Write a CSV with a header and ``NA`` for NULL from which ``read_result_csv`` restores every value:
+    the text 'NA' is written ``\\NA``, and the other marks are those of exact files."""
+    _exact_fields(csv_ready(df), "NA").write.options(**WRITE_OPTIONS | EXACT | {"header": "true"}).csv(path)
+
+
+def read_result_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read files that ``write_result_csv`` wrote, as text unless a schema gives the types."""
+    df = spark.read.options(**READ_OPTIONS | EXACT | {"header": "true"}).csv(path)
+    types = {f.name: f.dataType for f in schema} if schema else {}
+    return df.select(*[exact_value(F.col(f"`{c}`"), "NA").cast(types.get(c, "string")).alias(c)
+                       for c in df.columns])
+
+
+def _exact_fields(df: DataFrame, missing: str) -> DataFrame:
+    """Every value as a field of one line that is never empty; ``missing`` stands for NULL."""
+    text = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+    for mark, sign in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = text.select(*[F.replace(F.col(f"`{c}`"), F.lit(mark), F.lit(sign)).alias(c) for c in df.columns])
+    return text.select(*[
+        F.when(F.col(f"`{c}`").isNull(), missing).when(F.col(f"`{c}`") == "", "\\E")
+        .when(F.col(f"`{c}`") == missing, "\\" + missing).otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns])
+
+
+def exact_value(field: Column, missing: str = "\\N") -> Column:
     """The value that a field of an exact CSV stands for."""
     parts = F.transform(F.split(field, r"\\\\", -1), lambda part: F.replace(F.replace(
         part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
-    return (F.when(field == "\\N", None).when(field == "\\E", "")
+    return (F.when(field == missing, None).when(field == "\\E", "").when(field == "\\" + missing, missing)
             .when(F.contains(field, F.lit("\\")), F.array_join(parts, "\\")).otherwise(field))

@@ -12,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from repotrace.sources.csv_io import read_exact_csv, read_positional_csv
 from repotrace.sources.json_dump import read_json_dump
@@ -81,10 +82,12 @@ def read_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def _headerless(read) -> Callable[[SparkSession, str, str], DataFrame]:
-    def run(spark: SparkSession, path: str, name: str) -> DataFrame:
+    def run(spark: SparkSession, path: str, name: str, reader: DataStreamReader | None = None) -> DataFrame:
         fields = EXTRACTS[name].fields
+        if reader is not None:
+            reader = reader.schema(", ".join(f"_c{i} string" for i in range(len(fields))))
         return read(spark, path, {i: f.name for i, f in enumerate(fields, 1)},
-                    {f.name: f.dataType.simpleString() for f in fields})
+                    {f.name: f.dataType.simpleString() for f in fields}, reader=reader)
     return run
 
 
@@ -96,6 +99,14 @@ READERS = {
     "csv": _headerless(read_positional_csv),
 }
 
+# how files of these kinds are read as they arrive
+STREAM_READERS = {
+    "parquet": lambda spark, path, name, reader: reader.schema(EXTRACTS[name]).parquet(path),
+    "json": lambda spark, path, name, reader: reader.schema(EXTRACTS[name]).json(path),
+    "exact.csv": READERS["exact.csv"],
+    "csv": READERS["csv"],
+}
+
 
 class Extracts:
     """Lazy access to the raw extracts of a folder, one file or folder for each table.
@@ -112,14 +123,16 @@ class Extracts:
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        """Where a table lies, in whatever format it has."""
+        kind = next((k for k in READERS if self._exists(f"{self.folder}/{name}.{k}")), "parquet")
+        return f"{self.folder}/{name}.{kind}"
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in EXTRACTS:
             raise AttributeError(name)
         if name not in self._cache:
-            kind = next((k for k in READERS if self._exists(f"{self.folder}/{name}.{k}")), "parquet")
-            self._cache[name] = READERS[kind](self.spark, f"{self.folder}/{name}.{kind}", name)
+            path = self.path(name)
+            self._cache[name] = READERS[path[len(f"{self.folder}/{name}."):]](self.spark, path, name)
         return self._cache[name]
 
     def _exists(self, path: str) -> bool:

@@ -18,26 +18,31 @@ from repotrace.functions.text import url_host
 from repotrace.operators.joins import null_safe_join
 from repotrace.plans.linkage import funded_projects
 from repotrace.session import input_folder
-from repotrace.sources.extracts import Extracts
+from repotrace.sources.extracts import STREAM_READERS, Extracts
 from repotrace.sources.schemas import EXTRACTS
 
 
 def arriving(spark: SparkSession, source: str, table: str,
              max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of Parquet files with the table's declared schema.
+    """A file stream with the table's declared schema.
 
-    ``source`` is a folder that files arrive in (subfolders included), whatever its name, or a
-    single Parquet file (its folder is watched for that file name only).
+    ``source`` is a folder that files arrive in (subfolders included) or a single file (its folder is
+    watched for that file name only). A name that ends in ``.json``, ``.exact.csv`` or ``.csv`` tells
+    the format, as for ``Extracts``; under any other name the files are Parquet.
     """
-    reader = spark.readStream.schema(EXTRACTS[table])
+    name = source.rstrip("/")
+    if name.endswith(".xlsx"):
+        raise ValueError(f"workbooks cannot be read as a stream: {source}")
+    read = STREAM_READERS[next((k for k in STREAM_READERS if name.endswith(f".{k}")), "parquet")]
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(path) and fs.getFileStatus(path).isFile():
-        folder, name = os.path.split(source.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.option("recursiveFileLookup", "true").parquet(source)
+        folder, file = os.path.split(name)
+        return read(spark, folder, table, reader.option("pathGlobFilter", file))
+    return read(spark, source, table, reader.option("recursiveFileLookup", "true"))
 
 
 def _run_counts(*runs: tuple[DataFrame, str]) -> None:
