@@ -14,7 +14,7 @@ from repotrace.plans.open_access import oa_location_counts
 from repotrace.plans.panels import grants_tidy
 from repotrace.plans.report import usage_table
 from repotrace.session import input_folder
-from repotrace.sources.csv_io import read_result_csv, write_result_csv
+from repotrace.sources.csv_io import exact_value, read_result_csv, read_result_fields, write_result_csv
 from repotrace.sources.extracts import Extracts
 from repotrace.sources.store import TableStore
 
@@ -46,21 +46,21 @@ def study_results(ex: Extracts, store: TableStore) -> dict[str, DataFrame]:
     }
 
 
-def file_manifest(files: dict[str, DataFrame]) -> DataFrame:
-    """One row per file and column: its position from 1, the file's rows, and the column's missing and
+def file_manifest(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """One row per column of each file that ``write_result_csv`` wrote: its position from 1, the file's rows, and the column's missing and
     distinct values.
 
     Every value is first counted per column, partly before the shuffle, so neither a frequent value nor a
     column with very many values falls to one task. A file without rows has zeros.
     """
-    spark = next(iter(files.values())).sparkSession
+    files = {name: read_result_fields(spark, path) for name, path in paths.items()}
     columns = spark.createDataFrame([(name, i, c) for name, df in files.items() for i, c in enumerate(df.columns, 1)],
                                     "file string, position int, column_name string")
     cells = reduce(DataFrame.unionAll, [
         df.select(F.lit(name).alias("file"), F.posexplode(F.array(
-            *[F.col(f"`{c}`").cast("string") for c in df.columns])).alias("position", "value"))
+            *[F.col(f"`{c}`") for c in df.columns])).alias("position", "field"))
         for name, df in files.items()])
-    counted = cells.groupBy("file", "position", "value").agg(F.count("*").alias("n")).groupBy(
+    counted = cells.groupBy("file", "position", exact_value(F.col("field"), "NA").alias("value")).agg(F.count("*").alias("n")).groupBy(
         "file", (F.col("position") + 1).alias("position")).agg(
         F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("missing"),
         F.count("value").alias("distinct_values"))
@@ -77,7 +77,7 @@ def publish_results(results: dict[str, DataFrame], store: TableStore) -> DataFra
     version, folder = store.new_version("study_results")
     for name, table in results.items():
         write_result_csv(table, f"{folder}/{name}.csv")
-    manifest = file_manifest({name: read_result_csv(store.spark, f"{folder}/{name}.csv") for name in results})
+    manifest = file_manifest(store.spark, {name: f"{folder}/{name}.csv" for name in results})
     write_result_csv(manifest.coalesce(1), f"{folder}/manifest.csv")
     store.commit("study_results", version)
     return read_result_csv(store.spark, f"{folder}/manifest.csv", manifest.schema)

@@ -110,12 +110,17 @@ def write_result_csv(df: DataFrame, path: str) -> None:
 
 def read_result_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read files that ``write_result_csv`` wrote, as text unless a schema gives the types."""
-    df = spark.read.options(**READ_OPTIONS | EXACT | {"header": "true"}).csv(path)
+    df = read_result_fields(spark, path)
     types = {f.name: f.dataType for f in schema} if schema else {}
     return df.select(*[exact_value(F.col(f"`{c}`"), "NA").cast(types.get(c, "string")).alias(c)
                        for c in df.columns])
 
 
+def read_result_fields(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of such files as they are written; ``exact_value(field, "NA")`` gives their values."""
+    return spark.read.options(**READ_OPTIONS | EXACT | {"header": "true"}).csv(path)
+
+
 def _exact_fields(df: DataFrame, missing: str) -> DataFrame:
     """Every value as a field of one line that is never empty; ``missing`` stands for NULL."""
     text = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])

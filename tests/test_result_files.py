@@ -35,10 +35,13 @@ def test_result_csv_keeps_every_value(spark, scratch):
     assert spark_rows(read_result_csv(spark, f"{scratch}/t", table.schema)) == spark_rows(table)
 
 
-def test_manifest_of_small_files(spark):
+def test_manifest_of_small_files(spark, scratch):
     files = {"odd": spark.createDataFrame([(v, "x") for v in ODD + ODD], "a string, b string"),
              "none": spark.createDataFrame([], "c string, d string")}
-    assert sorted(map(tuple, results.file_manifest(files).collect())) == [
+    for name, table in files.items():
+        write_result_csv(table, f"{scratch}/{name}")
+    manifest = results.file_manifest(spark, {name: f"{scratch}/{name}" for name in files})
+    assert sorted(map(tuple, manifest.collect())) == [
         ("none", 1, "c", 0, 0, 0), ("none", 2, "d", 0, 0, 0),
         ("odd", 1, "a", 2 * len(ODD), 2, len(ODD) - 1), ("odd", 2, "b", 2 * len(ODD), 0, 1)]
 
@@ -54,8 +57,9 @@ def test_study_result_files(spark, data_dir, scratch, size):
             values = columns[i] if columns and c != "content_type" else [None] * (len(columns[0]) if columns else 0)
             want.append((name, i + 1, c, len(values), values.count(None), len(set(values) - {None})))
     store = TableStore(spark, scratch)
+    tables = results.study_results(Extracts(spark, f"{data_dir}/{size}"), store)
     for _ in range(2 if size == "odd" else 1):
-        got = results.publish_results(results.study_results(Extracts(spark, f"{data_dir}/{size}"), store), store)
+        got = results.publish_results(tables, store)
         assert sorted(map(tuple, got.collect())) == sorted(want)
     headed = read_result_csv(spark, store.path("study_results") + "/panel_works.csv", store.read("panel_works").schema)
     assert spark_rows(headed) == spark_rows(store.read("panel_works"))
