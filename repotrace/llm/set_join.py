@@ -6,9 +6,9 @@ of that size can differ, so that one part is equal in both; each part's content
 inverted list. The size that separates the two is the one with the lowest cost. Sets on the same
 list are candidates: a bitmap bound removes most false ones, the rest compare their n-grams.
 
-Equal sets become one node first. A list of many near copies is never paired off: its members
-are compared with a few leaders, and only members that are still in different groups afterwards
-are compared with each other.
+Equal sets become one node first. A list of many near copies is never paired off: each set is
+compared with two leaders of its lists, then with leaders that are still in another group, and only
+members that are in different groups after that are compared with each other.
 """
 
 from __future__ import annotations
@@ -276,23 +276,43 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             F.coalesce("node", "part").alias("node"),
             F.coalesce("whole", "component").alias("component")), "set-groups")
 
-    ordered = [F.least("node", "leader").alias("x"), F.greatest("node", "leader").alias("y")]
-    pairs = (shared.select("node", F.explode(F.array("one", "two")).alias("leader"))
-             .where(F.col("node") != F.col("leader")).select(*ordered).distinct())
-    near = (pairs.join(about.alias("p"), F.col("x") == F.col("p.node"))
+    def near(pairs: DataFrame) -> DataFrame:
+        """The links among pairs of (node, leader)."""
+        ends = pairs.select(F.least("node", "leader").alias("x"), F.greatest("node", "leader").alias("y"))
+        return written(linked(
+            ends.distinct().join(about.alias("p"), F.col("x") == F.col("p.node"))
             .join(about.alias("q"), F.col("y") == F.col("q.node"))
-            .where(_may_link("p", "q", percent)).select("x", "y"))
-    links = written(linked(near), "set-links")
-    # one link of each set joins most of them, so the rounds need not repeat over all links
-    nearest = links.groupBy("y").agg(F.min("x").alias("x"))
-    groups = merged(grouped(written(nearest, "set-nearest")), links)
-
-    # lists whose members are still in different groups: compare across the groups
-    placed = shared.select("key", "node").join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    open_lists = placed.withColumn("low", F.min("component").over(on_list)).withColumn(
-        "high", F.max("component").over(on_list)).where(F.col("low") != F.col("high"))
-    sides = written(open_lists.select("key", "node", "component").join(about, "node"), "set-open")
+            .where(_may_link("p", "q", percent)).select("x", "y")), "set-links")
+
+    def open_lists(groups: DataFrame) -> DataFrame:
+        """(key, node, component) of the lists whose members are still in different groups."""
+        placed = shared.select("key", "node").join(groups, "node", "left").withColumn(
+            "component", F.coalesce("component", "node"))
+        return placed.withColumn("low", F.min("component").over(on_list)).withColumn(
+            "high", F.max("component").over(on_list)).where(F.col("low") != F.col("high"))
+
+    # near copies are on many lists together; two leaders for each set, which most of a crowd agree
+    # on, join them without a comparison for every list
+    rank = F.struct(F.xxhash64("leader").alias("rank"), "leader")
+    first = (shared.select("node", F.explode(F.array("one", "two")).alias("leader"))
+             .where(F.col("node") != F.col("leader"))
+             .groupBy("node").agg(F.min(rank).alias("low"), F.max(rank).alias("high"))
+             .select("node", F.explode(F.array("low.leader", "high.leader")).alias("leader")))
+    groups = grouped(near(first))
+
+    # then a leader from each other group that is on one of the set's open lists
+    turn = F.struct(F.xxhash64("key", "node").alias("turn"), "node", "component")
+    others = (open_lists(groups).withColumn("one", F.min(turn).over(on_list))
+              .withColumn("two", F.max(turn).over(on_list))
+              .select("node", "component", F.explode(F.array("one", "two")).alias("other"))
+              .where(F.col("component") != F.col("other.component"))
+              .groupBy("node", "other.component").agg(
+                  F.min(F.struct(F.xxhash64("other.node").alias("rank"), "other.node")).alias("other"))
+              .select("node", F.col("other.node").alias("leader")))
+    groups = merged(groups, near(others))
+
+    # what is left is compared across the groups
+    sides = written(open_lists(groups).select("key", "node", "component").join(about, "node"), "set-open")
     across = (sides.alias("p").join(sides.alias("q"), (F.col("p.key") == F.col("q.key"))
                                     & (F.col("p.component") < F.col("q.component"))
                                     & _may_link("p", "q", percent))

@@ -363,3 +363,24 @@ def test_quality_model_on_held_out_rows(spark):
     held = [r for r in scored if r.held and r.doc_id < 600]
     assert len(held) > 100
     assert np.mean([r.predicted == int(r.doc_id % 3 > 0) for r in held]) > 0.95
+
+
+def test_near_copies_are_compared_with_few_leaders(spark, monkeypatch):
+    # a crowd of texts made for the test that differ from each other in up to four of 200 words
+    texts = []
+    for i in range(300):
+        words = [f"w{k}" for k in range(200)]
+        words[i * 7 % 200], words[i * 31 % 199] = f"a{i}", f"b{i}"
+        texts.append((i, " ".join(words)))
+    compared, write = [], set_join.written
+
+    def counted(df, job):
+        table = write(df, job)
+        if job == "set-pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(set_join, "written", counted)
+    groups = set_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.component_id for r in groups.collect()} == {0}
+    assert sum(compared) <= 4 * len(texts)
