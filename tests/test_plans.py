@@ -102,3 +102,9 @@ def test_a_month_merge_reads_only_its_folder(spark, data_dir, scratch):
     assert dict(staged.dtypes)[M.MONTH] == "string"
     plan = _plan(staged.where(F.col(M.MONTH) == "2020-01").select("oaire_url"))
     assert re.search(r"PartitionFilters: \[[^]]*collection_month#\d+ = 2020-01", plan)
+
+
+def test_deposit_facts_never_compare_whole_rows(spark, data_dir):
+    from repotrace.plans import linkage as L
+    plan = L.run_deposit_facts(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "peer_reviewed" in line]
