@@ -50,6 +50,16 @@ def test_deposit_job_restart_after_stop_mid_write(spark, data_dir, scratch):
     assert spark_rows(again) == spark_rows(L.run_repository_deposits(spark, f"{data_dir}/sf0.001"))
 
 
+def test_resumed_deposit_job_keeps_finished_tables(spark, data_dir, scratch):
+    ex, store = Extracts(spark, f"{data_dir}/odd"), TableStore(spark, f"{scratch}/store")
+    with pytest.raises(StopRequested):
+        J.deposit_fact_build(ex, store, stop_before_commit="deposit_facts")
+    finished = {t: store.current_version(t) for t in ("funded_work_urls", "funded_work_dois")}
+    again = J.deposit_fact_build(ex, store, resume=True)
+    assert finished == {t: store.current_version(t) for t in finished}
+    assert spark_rows(again) == spark_rows(L.run_repository_deposits(spark, f"{data_dir}/odd"))
+
+
 def test_deposit_job_restart_after_cancelled_write(spark, data_dir, scratch):
     """Cancel the Spark jobs while a table is being written, then run again."""
     ex = Extracts(spark, f"{data_dir}/odd")
