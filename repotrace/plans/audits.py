@@ -27,21 +27,28 @@ RELATIONS = [
 ]
 
 
-def orphan_rows(table: DataFrame, column: str, targets: DataFrame, target: str, prefix: str = "") -> DataFrame:
-    """The rows whose id is not NULL and names no target, all columns unchanged."""
+def orphan_ids(table: DataFrame, column: str, targets: DataFrame, target: str, prefix: str = "") -> DataFrame:
+    """The distinct ids that are not NULL and name no target."""
     key = F.concat(F.lit(prefix), F.col(column)) if prefix else F.col(column)
     known = targets.select(F.col(target).alias("__target"))
-    return table.where(F.col(column).isNotNull()).join(known, key == F.col("__target"), "left_anti")
+    return table.select(column).where(F.col(column).isNotNull()).distinct().join(
+        known, key == F.col("__target"), "left_anti")
 
 
 def orphan_quarantine(ex: Extracts, store: TableStore) -> DataFrame:
     """Write the orphan rows of every relation as a quarantine table named after it, and report per
-    relation: all rows, rows without an id, orphan rows and their distinct ids."""
+    relation: all rows, rows without an id, orphan rows and their distinct ids.
+
+    The orphan ids are written first. Where they are few, Spark sends them to the rows, and no whole
+    row is shuffled.
+    """
     reports = []
     for table, column, prefix, target_table, target in RELATIONS:
         name = f"{table}.{column}"
-        store.write(name, orphan_rows(ex.table(table), column, ex.table(target_table), target, prefix))
-        whole = ex.table(table).agg(F.count("*").alias("rows"), F.count_if(F.col(column).isNull()).alias("null_rows"))
+        rows = ex.table(table)
+        store.write(f"{name}.ids", orphan_ids(rows, column, ex.table(target_table), target, prefix))
+        store.write(name, rows.join(store.read(f"{name}.ids"), column, "left_semi").select(*rows.columns))
+        whole = rows.agg(F.count("*").alias("rows"), F.count_if(F.col(column).isNull()).alias("null_rows"))
         orphans = store.read(name).agg(F.count("*").alias("orphan_rows"),
                                        F.count_distinct(column).alias("orphan_ids"))
         reports.append(whole.crossJoin(F.broadcast(orphans)).select(F.lit(name).alias("relation"), "*"))

@@ -97,3 +97,14 @@ def test_similar_names_equal_all_pairs(spark, threshold):
                         spark.createDataFrame(b, "j long, n string"), "j", "n", threshold).collect()
     assert {(r.i, r.j): r.similarity for r in got} == {p: s for p, s in want.items() if s >= threshold}
     assert len(got) == len({(r.i, r.j) for r in got})
+
+
+def test_orphan_ids_are_written_once_each(spark, scratch):
+    # ids made up for the test; w9 is no work and x no source
+    rows = spark.createDataFrame([("w1", "s"), ("w9", "s"), ("w9", "x"), (None, "x")], "work string, source string")
+    works = spark.createDataFrame([("w1",), ("w1",)], "id string")
+    sources = spark.createDataFrame([("10|s",)], "id string")
+    assert spark_rows(audits.orphan_ids(rows, "work", works, "id")) == spark_rows(
+        spark.createDataFrame([("w9",)], "work string"))
+    assert spark_rows(audits.orphan_ids(rows, "source", sources, "id", "10|")) == spark_rows(
+        spark.createDataFrame([("x",)], "source string"))
