@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from repotrace.llm import (byte_pair_encoding, fingerprints, mixing, personal_data, quality_model,
                            repeated_bytes, repetition, set_join, sharding, token_counts)
+from repotrace.llm.common import small_side
 from repotrace.llm.pieces import parts
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -384,3 +385,9 @@ def test_near_copies_are_compared_with_few_leaders(spark, monkeypatch):
     groups = set_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"))
     assert {r.component_id for r in groups.collect()} == {0}
     assert sum(compared) <= 4 * len(texts)
+
+
+def test_small_side_counts_the_values_of_arrays(spark):
+    table = spark.createDataFrame([(i, list(range(50))) for i in range(10)], "name long, spans array<long>")
+    assert small_side(table, 100) is table
+    assert small_side(table, 1_000) is not table
