@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from repotrace.plans import reference_sql as R
 from repotrace.plans import results
 from repotrace.plans.catalogue import CATALOGUE_COLUMNS
+from repotrace.plans.jobs import panel_usage_report
+from repotrace.plans.linkage import Linkage
 from repotrace.sources.csv_io import read_result_csv, write_exact_csv, write_result_csv
 from repotrace.sources.extracts import Extracts
 from repotrace.sources.store import TableStore
@@ -92,3 +94,17 @@ def test_streams_read_other_formats(spark, scratch, kind):
      "csv": lambda: rows.write.options(nullValue="NA", escape='"').csv(source)}[kind]()
     assert Extracts(spark, scratch).path("result_urls") == source
     assert spark_rows(url_streams.distinct_url_records(spark, source, f"{scratch}/state")) == spark_rows(rows)
+
+
+def test_the_usage_report_decodes_grants_once(spark, data_dir, scratch):
+    ex, decoded = Extracts(spark, f"{data_dir}/sf0.001"), spark.sparkContext.accumulator(0)
+
+    def decode(batches):
+        for batch in batches:
+            decoded.add(len(batch))
+            yield batch
+
+    grants = ex.grants.mapInPandas(decode, ex.grants.schema)
+    deposits = Linkage(ex).repository_deposits
+    assert panel_usage_report(grants, deposits, TableStore(spark, scratch)).count() > 0
+    assert decoded.value == ex.grants.count()
