@@ -1,5 +1,7 @@
 """Published result files and usage that follows arriving files, against the reference SQL."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +98,14 @@ def test_streams_read_other_formats(spark, scratch, kind):
     assert spark_rows(url_streams.distinct_url_records(spark, source, f"{scratch}/state")) == spark_rows(rows)
 
 
+def test_result_files_are_compressed(spark, scratch):
+    table = spark.createDataFrame([(f"https://repository.example.org/record/{i % 7}", i) for i in range(5000)], "url string, n long")
+    write_result_csv(table.coalesce(1), f"{scratch}/t")
+    size = sum(f.stat().st_size for f in Path(f"{scratch}/t").glob("part-*"))
+    assert 0 < size < table.agg(F.sum(F.length("url"))).first()[0] / 5
+    assert spark_rows(read_result_csv(spark, f"{scratch}/t", table.schema)) == spark_rows(table)
+
+
 def test_the_usage_report_decodes_grants_once(spark, data_dir, scratch):
     ex, decoded = Extracts(spark, f"{data_dir}/sf0.001"), spark.sparkContext.accumulator(0)
 
