@@ -23,12 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from repotrace.llm.common import documents, written
+from repotrace.llm.common import documents, hash_map, in_hash_map, written
 from repotrace.llm.word_arrays import ODD, mixed
 from repotrace.llm.word_ids import WordCounts, WordReader, text_ids
 
 BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
-FILTER_BITS = 27
 # a prefix with more than one in so many words is split by its next word
 SHARES = 1_000
 BURST, FULL = 20_000, 600_000
@@ -123,22 +122,6 @@ def phrase_hash(ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def _bit_map(frequent: DataFrame, column: str) -> np.ndarray:
-    """A map of 2 ** FILTER_BITS bits with the low bits of each row's hash set, built by all tasks."""
-    place = F.col(column).bitwiseAND((1 << FILTER_BITS) - 1) + 1
-    rows = (frequent.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toArrow())
-    out = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for part, bits in zip(rows["part"].to_pylist(), rows["bits"].to_pylist()):
-        out[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return out
-
-
-def _in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def _partition(ids: np.ndarray, heavy: np.ndarray, partitions: int) -> np.ndarray:
     """The partition of each phrase: by its shortest prefix that is not heavy, or by all its words."""
     prefix, out = ids[:, 0], ids[:, 0].copy()
@@ -210,10 +193,10 @@ def _count_phrases(texts: DataFrame, lengths: range, words: np.ndarray, pairs: n
                 ids = np.concatenate([last[0], block.ids ^ langs[block.row]])
                 joined = np.concatenate([last[1], block.joined])
                 old = len(last[0])
-                good = _in_map(words, ids)
+                good = in_hash_map(words, ids)
                 linked = joined[1:] & good[1:] & good[:-1]
                 if pairs is not None:
-                    linked &= _in_map(pairs, mixed(ids[:-1] * ODD + ids[1:]))
+                    linked &= in_hash_map(pairs, mixed(ids[:-1] * ODD + ids[1:]))
                 whole = np.ones(len(ids), bool)
                 for k in range(2, lengths.stop):
                     whole = whole[:-1] & linked[k - 2:]
@@ -273,13 +256,13 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int) -> tuple[DataFr
         return found[column].to_numpy().astype(np.int64).view(np.uint64)
 
     frequent = words.where(F.col("n") >= least)
-    word_map, heavy_words = _bit_map(frequent, "id"), heavy(words, "id")
+    word_map, heavy_words = hash_map(frequent, "id"), heavy(words, "id")
     phrases = written(_count_phrases(texts, range(2, 3), word_map, None, heavy_words, partitions, least),
                       "pairs")
     if longest > 2:
         both = np.concatenate([heavy_words, heavy(phrases, "hash")])
         phrases = phrases.unionByName(written(_count_phrases(
-            texts, range(3, longest + 1), word_map, _bit_map(phrases, "hash"), both, partitions, least),
+            texts, range(3, longest + 1), word_map, hash_map(phrases, "hash"), both, partitions, least),
             "phrases"))
     return words, phrases.select("ids", "n")
 

@@ -391,3 +391,20 @@ def test_small_side_counts_the_values_of_arrays(spark):
     table = spark.createDataFrame([(i, list(range(50))) for i in range(10)], "name long, spans array<long>")
     assert small_side(table, 100) is table
     assert small_side(table, 1_000) is not table
+
+
+def test_only_texts_with_repeats_are_shuffled(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefgh", k=900)) for _ in range(60)]
+    texts[7] = texts[3][:450] + texts[7]
+    want = sorted(map(tuple, repeated_bytes.remove_repeats(rows_of(spark, texts)).collect()))
+    monkeypatch.setattr(repeated_bytes, "small_side", lambda df: df)
+    got = repeated_bytes.remove_repeats(rows_of(spark, texts))
+    assert sorted(map(tuple, got.collect())) == want
+    assert [r[0] for r in want if r[2]] == [3, 7]
+    named = rows_of(spark, texts).select("doc_id", F.struct(
+        F.xxhash64("text").alias("hash"), F.length("text").alias("size")).alias("name"))
+    side = named.where("doc_id IN (3, 7)").select("name", F.lit(1).alias("spans"))
+    met = repeated_bytes._with_texts(named, side, every_text=True)
+    assert met.where("spans = 1").count() == 2 and met.count() == 60
+    assert repeated_bytes._with_texts(named, side).count() == 2
