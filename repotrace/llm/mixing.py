@@ -40,6 +40,11 @@ def source_targets(sizes: DataFrame, most: float = 3.0) -> DataFrame:
         full, F.max("share").over(everything) * F.col("weight")).alias("target"))
 
 
+def _place(doc_id: Column, size: Column, seed: int) -> Column:
+    """A document's random place in its source."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, size), 1)
+
+
 def mix_plan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              source_col: str = "source", most: int = 3, seed: int = 17) -> DataFrame:
     """One row (doc_id, size, source_size, target, copies, part, taken, source) for each input row.
@@ -53,8 +58,7 @@ def mix_plan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     size = F.size(words_of(F.col(text_col))).cast("long")
     rows = df.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                      size.alias("size"))
-    rows = written(rows.withColumn("place", F.shiftrightunsigned(
-        F.xxhash64(F.lit(seed), "doc_id", "size"), 1)), "mix")
+    rows = written(rows.withColumn("place", _place(F.col("doc_id"), F.col("size"), seed)), "mix")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(
@@ -81,23 +85,34 @@ def first_words(text: Column, n: Column) -> Column:
 
 
 def mixed_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    source_col: str = "source", most: int = 3) -> DataFrame:
+                    source_col: str = "source", most: int = 3, seed: int = 17) -> DataFrame:
     """The mix itself: each input row as often as the plan takes it, with all its columns; a copy
     taken in part has the first words of the text. Rows that share id, source and size are taken
-    alike."""
-    plan = written(mix_plan(df, id_col, text_col, source_col, most)
-                   .groupBy(F.col("doc_id").alias("__id"), F.col("source").alias("__source"),
-                            F.col("size").alias("__size"))
-                   .agg(F.max(F.struct("copies", "part")).alias("__take"))
-                   .where("__take.copies > 0 OR __take.part > 0"), "mix-copies")
+    alike.
+
+    Within a source the plan only depends on whether a document comes before the place where the
+    budget ends. The texts meet these ends, one row for each source, and are not shuffled.
+    """
+    order = [_place(F.col("doc_id"), F.col("size"), seed).alias("place"), "doc_id", "size"]
+    ends = written(mix_plan(df, id_col, text_col, source_col, most, seed)
+                   .groupBy(F.col("source").alias("__source")).agg(
+                       F.min("copies").alias("__fewest"),
+                       F.max(F.struct("copies", F.struct(*order).alias("at"))).alias("__last"),
+                       F.max(F.when(F.col("part") > 0, F.struct(
+                           "copies", F.struct(*order).alias("at"), "part"))).alias("__cut")), "mix-ends")
     size = F.size(words_of(F.col(text_col))).cast("long")
-    same = (F.col(id_col).eqNullSafe(F.col("__id")) & F.col(source_col).eqNullSafe(F.col("__source"))
-            & (size == F.col("__size")))
-    copies, part = F.col("__take.copies"), F.col("__take.part")
-    text = F.when(F.col("__copy") > copies, first_words(F.col(text_col), part)).otherwise(
+    at = F.struct(_place(F.col(id_col), size, seed).alias("place"), F.col(id_col).alias("doc_id"),
+                  size.alias("size"))
+    copies = F.when(F.col("__at") <= F.col("__last.at"), F.col("__last.copies")).otherwise(F.col("__fewest"))
+    cut = (F.col("__at") == F.col("__cut.at")) & (F.col("__copies") == F.col("__cut.copies"))
+    text = F.when(F.col("__copy") > F.col("__copies"), first_words(F.col(text_col), F.col("__part"))).otherwise(
         F.col(text_col))
-    return (df.join(small_side(plan), same)
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), copies + (part > 0).cast("int"))))
+    return (df.withColumn("__at", at).join(small_side(ends), F.col(source_col).eqNullSafe(F.col("__source")))
+            .withColumn("__copies", copies)
+            .withColumn("__part", F.when(cut, F.col("__cut.part")).otherwise(F.lit(0)))
+            .withColumn("__taken", F.col("__copies") + (F.col("__part") > 0).cast("int"))
+            .where(F.col("__taken") > 0)
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__taken"))))
             .withColumn(text_col, text).select(*df.columns))
 
 

@@ -393,6 +393,14 @@ def test_small_side_counts_the_values_of_arrays(spark):
     assert small_side(table, 1_000) is not table
 
 
+def test_the_mix_never_shuffles_texts(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "small_side", lambda df: small_side(df, 100))
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), (F.col("id") % 3).cast("string").alias("source"),
+                                   F.repeat(F.lit("word "), (F.col("id") % 9).cast("int")).alias("text"))
+    plan = mixing.mixed_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_only_texts_with_repeats_are_shuffled(spark, monkeypatch):
     rng = random.Random(3)
     texts = ["".join(rng.choices("abcdefgh", k=900)) for _ in range(60)]
