@@ -1,10 +1,11 @@
 """Byte-level byte-pair encoding with given ranks, and decoding.
 
-A word's merges are found with a segment tree over its byte positions. A leaf holds the rank
+A long word's merges are found with a segment tree over its byte positions. A leaf holds the rank
 of the pair that starts there; an inner node the lowest rank below it, so the leftmost lowest
 pair is one walk down from the root, and a merge changes three leaves. A word of n bytes takes
-n log n steps, also when it is a megabyte long. Spark deals the texts out; the words that a
-Python worker has met are remembered up to a fixed number.
+n log n steps, also when it is a megabyte long. For the usual short words a plain search of all
+pairs is several times faster. Spark deals the texts out; the words that a Python worker has met
+lately are remembered up to a fixed number.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from repotrace.llm.word_arrays import chunks
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 NONE = 1 << 62
 REMEMBERED = 400_000
+# up to so many bytes, searching all pairs for each merge is faster than keeping a tree
+SHORT = 48
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,11 +39,29 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
 
 
+def merge_short_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """``merge_word`` in steps that grow with the square of the length."""
+    rank = ranks.get
+    parts = [word[i:i + 1] for i in range(len(word))]
+    pairs = [rank(word[i:i + 2], NONE) for i in range(len(word) - 1)]
+    while pairs and (low := min(pairs)) != NONE:
+        i = pairs.index(low)
+        parts[i:i + 2] = [joined := parts[i] + parts[i + 1]]
+        del pairs[i]
+        if i < len(pairs):
+            pairs[i] = rank(joined + parts[i + 1], NONE)
+        if i:
+            pairs[i - 1] = rank(parts[i - 1] + joined, NONE)
+    return [ranks[part] for part in parts]
+
+
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of one word: merge the leftmost pair of lowest rank until none is left."""
     if word in ranks:
         return [ranks[word]]
     n = len(word)
+    if n <= SHORT:
+        return merge_short_word(word, ranks)
     size = 1 << (n - 1).bit_length()
     tree = [NONE] * (2 * size)
     rank = ranks.get
@@ -102,20 +123,27 @@ class Encoder(dict):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
         self.tokens = {i: token for token, i in ranks.items()}
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, part: str) -> bytes:
-        words = self.split(part)
-        if words == [part]:
-            ids = merge_word(part.encode("utf-8"), self.ranks)
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-        else:
-            packed = b"".join([self[word] for word in words])
+        packed = self.older.get(part)
+        if packed is None:
+            packed = self.merged(part)
         if len(part) <= 64:
-            if len(self) >= REMEMBERED:
+            # parts that were not met since the last change are forgotten, the common ones stay
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[part] = packed
         return packed
 
+    def merged(self, part: str) -> bytes:
+        words = self.split(part)
+        if words == [part]:
+            ids = merge_word(part.encode("utf-8"), self.ranks)
+            return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join([self[word] for word in words])
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, parts(text)))
 

@@ -87,6 +87,23 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(odd_texts):
         assert encoder.decode(packed) == text.encode()
 
 
+def test_common_words_stay_remembered_and_both_merges_agree(monkeypatch):
+    ranks = byte_pair_encoding.read_ranks(
+        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    merge, merged = byte_pair_encoding.merge_word, Counter()
+    monkeypatch.setattr(byte_pair_encoding, "REMEMBERED", 100)
+    monkeypatch.setattr(byte_pair_encoding, "merge_word",
+                        lambda word, ranks: merged.update([word]) or merge(word, ranks))
+    rng = random.Random(2)
+    encoder = byte_pair_encoding.Encoder(ranks)
+    for _ in range(1000):
+        encoder.encode("qzcommon " + prose(rng, 1))
+    assert merged[b"qzcommon"] == 1
+    plain = {word: merge(word, ranks) for word in merged}
+    monkeypatch.setattr(byte_pair_encoding, "SHORT", 0)
+    assert plain == {word: merge(word, ranks) for word in merged}
+
+
 def test_token_counts_equal_the_library(spark, odd_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = odd_texts + ["a <|endoftext|> b<|endoftext|>", "x  y \n\n z"]
