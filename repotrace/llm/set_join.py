@@ -269,7 +269,10 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                    .join(side("y"), F.col("y") == F.col("y_node"), "left")
                    .select(F.coalesce("x_group", "x").alias("x"), F.coalesce("y_group", "y").alias("y"))
                    .where(F.col("x") != F.col("y")).distinct())
-        top = grouped(written(between, "set-between")).select(
+        between = written(between, "set-between")
+        if between.isEmpty():
+            return groups
+        top = grouped(between).select(
             F.col("node").alias("part"), F.col("component").alias("whole"))
         # a part that is no group yet is a set without earlier links
         return written(groups.join(top, F.col("component") == F.col("part"), "full").select(

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from repotrace.session import run_folder
 
+# labels of up to so many items are broadcast in every round
+FEW_ITEMS = 100_000
+
 
 class _Rounds:
     """Working tables of one run of an iterative algorithm, written as Parquet below the
@@ -157,13 +160,15 @@ def connected_components(memberships: DataFrame, item: str, group: str) -> DataF
     edges = linked
     labels = rounds.write(edges.select("item").distinct().withColumn("label", F.col("item")),
                           "labels-0")
+    # the table of labels keeps its size; where it is small, a round shuffles its edges only
+    near = F.broadcast if labels.count() <= FEW_ITEMS else lambda table: table
     for round_number in count(1):
-        group_label = (edges.join(labels, "item").groupBy("grp")
+        group_label = (edges.join(near(labels), "item").groupBy("grp")
                        .agg(F.min("label").alias("glabel")))
         item_label = (edges.join(group_label, "grp").groupBy("item")
                       .agg(F.min("glabel").alias("new_label")))
         pointers = labels.select(F.col("item").alias("__via"), F.col("label").alias("__jump"))
-        jumped = (item_label.join(pointers, F.col("new_label") == F.col("__via"), "left")
+        jumped = (item_label.join(near(pointers), F.col("new_label") == F.col("__via"), "left")
                   .select("item", F.least("new_label", F.coalesce("__jump", "new_label"))
                           .alias("new_label")))
         updated = rounds.write(labels.join(jumped, "item", "left").select(

@@ -84,6 +84,29 @@ def test_a_long_chain_settles_in_few_rounds(spark, monkeypatch):
     assert label_rounds <= 10 < n
 
 
+def test_rounds_do_not_shuffle_a_small_table_of_labels(spark, monkeypatch):
+    from repotrace.operators import graph
+    pairs = [(f"w{i // 2}", f"g{(i + 1) // 2}") for i in range(30)]
+    memberships = spark.createDataFrame(pairs, "item string, grp string")
+    plans, original = {}, graph._Rounds.write
+
+    def seen(self, df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return original(self, df, name)
+
+    monkeypatch.setattr(graph._Rounds, "write", seen)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for few, joins in ((100, 2), (1, 0)):
+            monkeypatch.setattr(graph, "FEW_ITEMS", few)
+            got = {tuple(r) for r in connected_components(memberships, "item", "grp").collect()}
+            assert got == _components(pairs)
+            assert plans["labels-1"].count("BroadcastHashJoin") == joins
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_random_links_with_cycles_match_brute_force(spark):
     import random
     chance = random.Random(5)
