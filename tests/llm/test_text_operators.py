@@ -433,3 +433,11 @@ def test_only_texts_with_repeats_are_shuffled(spark, monkeypatch):
     met = repeated_bytes._with_texts(named, side, every_text=True)
     assert met.where("spans = 1").count() == 2 and met.count() == 60
     assert repeated_bytes._with_texts(named, side).count() == 2
+
+
+def test_only_stretches_with_shared_anchors_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "small_side", lambda df: df)
+    rows = spark.range(2_000).select(F.xxhash64("id").alias("anchor"), F.col("id").alias("start"))
+    met = repeated_bytes._with_anchors(rows, rows.where("start % 100 = 0").select("anchor"))
+    assert {r.start for r in met.collect()} == set(range(0, 2_000, 100))
+    assert "listed(" in met._jdf.queryExecution().optimizedPlan().toString()
