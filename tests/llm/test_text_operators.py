@@ -6,6 +6,7 @@ All personal data, credentials and texts here are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -230,6 +231,19 @@ def test_repeated_bytes_against_brute_force(spark):
             sum(gone), len(re.findall(b"\1+", bytes(gone))))
 
 
+def test_hashing_a_large_batch_of_texts_takes_little_memory():
+    rng = random.Random(8)
+    texts = pa.array(["".join(rng.choices("abcdefgh ", k=2_000)) for _ in range(2_000)])
+    tracemalloc.start()
+    try:
+        found = sum(len(repeated_bytes.stretches(part, 400, 160)[0])
+                    for _, _, part in repeated_bytes._parts(texts, 400))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found > 2_000 and peak < 50 << 20
+
+
 def test_a_passage_in_very_many_texts_is_not_compared_in_one_task(spark, monkeypatch):
     rng = random.Random(12)
     letters = "abcdefghijklmnop"
