op12_collocations: leave out rare pairs before phrases are counted

Symptom: counting collocations cost more per GB the more text there was; five times the text took 6.9 times the shuffle (179 MB on 0.10 GB, 1,231 MB on 0.51 GB) and its CPU seconds grew with the power 1.16.
Evidence: 661 of the 1,231 MB and 120 of 273 task seconds went into counting every pair of frequent words, though very few of these pairs are frequent themselves.
Fix: pairs are first added up by a 32-bit hash. Only pairs whose hash is frequent go into the phrase trie, which now counts phrases of all lengths in one reading; counts stay exact.
Effect: at 0.6 GB of input CPU 916 -> 687 s, shuffle 1.26 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.00 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 9637 -> 7061 s, shuffle 19.36 -> 16.75 GB, spill 0.00 -> 0.00 GB, read 18.86 -> 18.79 GB, longest task 98 -> 94 s, peak JVM execution memory of a task 471 -> 640 MB; with hot keys, at 0.6 GB of input CPU 390 -> 321 s, shuffle 0.29 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than their parts suggest.
 
-Words and phrases are counted exactly, in three readings of the texts: words; pairs of frequent
-words; phrases of up to five words in which every pair is frequent. A phrase can only be frequent if
-all its parts are, and a bit map of fixed size tells which parts are; a false hit adds work, never a
-result.
+The texts are read three times: to count words; to add up pairs of frequent words by a short hash,
+which tells the pairs that can be frequent; to count the phrases of up to five words in which every
+pair can. A phrase can only be frequent if all its parts are, and a bit map of fixed size tells which
+parts may be; a false hit adds work, never a result. Words and phrases are counted exactly.
 
 A task counts phrases in hash containers under a trie of word ids. A container that grows too large
 bursts into one for each next word. When the trie is full, its largest subtrees leave as sorted
@@ -15,6 +15,7 @@ grows with a common word or pair.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 SHARES = 1_000
 BURST, FULL = 20_000, 600_000
 PARTITION_WORDS = 2_000_000
+# pairs that a task holds before it counts them
+HELD_PAIRS = 4_000_000
 
 
 class PhraseTrie:
@@ -123,11 +126,12 @@ def phrase_hash(ids: np.ndarray) -> np.ndarray:
 
 
 def _partition(ids: np.ndarray, heavy: np.ndarray, partitions: int) -> np.ndarray:
-    """The partition of each phrase: by its shortest prefix that is not heavy, or by all its words."""
+    """The partition of each phrase: by its shortest prefix that is not heavy, or by all its words.
+    ``heavy`` has the low 32 bits of ids and hashes; a prefix that shares them is split as well."""
     prefix, out = ids[:, 0], ids[:, 0].copy()
     for column in ids.T[1:]:
         prefix = mixed(prefix * ODD + column)
-        out = np.where(np.isin(out, heavy), prefix, out)
+        out = np.where(np.isin(out.astype(np.uint32), heavy), prefix, out)
     return (mixed(out) % np.uint64(partitions)).astype(np.int32)
 
 
@@ -159,10 +163,64 @@ def count_words(texts: DataFrame) -> DataFrame:
             .groupBy("id", "lang", "word").agg(F.sum("n").alias("n")))
 
 
-def _count_phrases(texts: DataFrame, lengths: range, words: np.ndarray, pairs: np.ndarray | None,
+def _word_links(batches: Iterator[pa.RecordBatch], reader: WordReader, words: np.ndarray,
+                keep: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For each block of (text, lang): the ids of its words, after the last ``keep`` of the block before;
+    whether each word and the next are frequent and in one stretch; the number of words before."""
+    for batch in batches:
+        langs = text_ids(batch.column(1).to_pylist())
+        last = np.zeros(0, np.uint64), np.zeros(0, bool)
+        for block in reader.blocks(batch.column(0)):
+            ids = np.concatenate([last[0], block.ids ^ langs[block.row]])
+            joined = np.concatenate([last[1], block.joined])
+            good = in_hash_map(words, ids)
+            yield ids, joined[1:] & good[1:] & good[:-1], len(last[0])
+            last = ids[-keep:], joined[-keep:]
+
+
+def _pair_hashes(texts: DataFrame, words: np.ndarray, partitions: int, least: int) -> DataFrame:
+    """(hash, n) for 32-bit hashes that pairs of frequent words have ``least`` times or more in all.
+    ``words`` is a bit map of the frequent ones."""
+    known = texts.sparkSession.sparkContext.broadcast(words)
+    bounds = ((np.arange(1, partitions) << 32) // partitions).astype(np.uint32)
+
+    def count(batches):
+        def run():
+            hashes, n = np.unique(np.concatenate(held), return_counts=True)
+            cuts = pa.array(np.concatenate([[0], np.searchsorted(hashes, bounds), [len(n)]]), pa.int32())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(partitions), pa.int32()),
+                 pa.ListArray.from_arrays(cuts, pa.array(hashes.view(np.int32))),
+                 pa.ListArray.from_arrays(cuts, pa.array(n.astype(np.int32)))], ["part", "hashes", "counts"])
+
+        held, size = [], 0
+        for ids, linked, _ in _word_links(batches, WordReader(BLANKS, BREAKS), known.value, 1):
+            at = np.flatnonzero(linked)
+            held.append(phrase_hash(np.stack([ids[at], ids[at + 1]], 1)).astype(np.uint32))
+            size += len(at)
+            if size > HELD_PAIRS:
+                yield run()
+                held, size = [], 0
+        if size:
+            yield run()
+
+    def merge(batches):
+        runs = [[batch[c].flatten().to_numpy() for c in ("hashes", "counts")] for batch in batches]
+        if runs:
+            hashes, counts = map(np.concatenate, zip(*runs))
+            hashes, which = np.unique(hashes, return_inverse=True)
+            n = np.bincount(which, counts, len(hashes)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[n >= least]), pa.array(n[n >= least])], ["hash", "n"])
+
+    return (texts.select("text", "lang").mapInArrow(count, "part int, hashes array<int>, counts array<int>")
+            .repartitionById(partitions, F.col("part")).mapInArrow(merge, "hash int, n long"))
+
+
+def _count_phrases(texts: DataFrame, lengths: range, words: np.ndarray, pairs: np.ndarray,
                    heavy: np.ndarray, partitions: int, least: int) -> DataFrame:
     """(ids, n) for the phrases of some lengths that occur ``least`` times or more. ``words`` and
-    ``pairs`` are bit maps of the frequent ones."""
+    ``pairs`` are bit maps of those that may be frequent."""
     maps = texts.sparkSession.sparkContext.broadcast((words, pairs))
 
     def count(batches):
@@ -185,31 +243,18 @@ def _count_phrases(texts: DataFrame, lengths: range, words: np.ndarray, pairs: n
                      pa.array([n[a:b].astype("<i8").tobytes() for a, b in cuts], pa.binary())],
                     ["part", "length", "ids", "counts"])
 
-        for batch in batches:
-            langs = text_ids(batch.column(1).to_pylist())
-            last = np.zeros(0, np.uint64), np.zeros(0, bool)
-            for block in reader.blocks(batch.column(0)):
-                # the last words of one block go before the next block's
-                ids = np.concatenate([last[0], block.ids ^ langs[block.row]])
-                joined = np.concatenate([last[1], block.joined])
-                old = len(last[0])
-                good = in_hash_map(words, ids)
-                linked = joined[1:] & good[1:] & good[:-1]
-                if pairs is not None:
-                    linked &= in_hash_map(pairs, mixed(ids[:-1] * ODD + ids[1:]))
-                whole = np.ones(len(ids), bool)
-                for k in range(2, lengths.stop):
-                    whole = whole[:-1] & linked[k - 2:]
-                    if k >= lengths.start:
-                        # phrases that end among the old words are counted already
-                        at = np.flatnonzero(whole)
-                        at = at[at + k > old]
-                        if len(at):
-                            tries[k].add(np.stack([ids[at + i] for i in range(k)], 1))
-                keep = lengths.stop - 2
-                last = ids[-keep:], joined[-keep:]
-                if sum(trie.size for trie in tries.values()) > FULL:
-                    yield from runs(FULL // 4 // len(tries))
+        for ids, linked, old in _word_links(batches, reader, words, lengths.stop - 2):
+            linked &= in_hash_map(pairs, mixed(ids[:-1] * ODD + ids[1:]))
+            whole = np.ones(len(ids), bool)
+            for k in lengths:
+                whole = whole[:-1] & linked[k - 2:]
+                # phrases that end among the old words are counted already
+                at = np.flatnonzero(whole)
+                at = at[at + k > old]
+                if len(at):
+                    tries[k].add(np.stack([ids[at + i] for i in range(k)], 1))
+            if sum(trie.size for trie in tries.values()) > FULL:
+                yield from runs(FULL // 4 // len(tries))
         yield from runs(0)
 
     def merge(batches):
@@ -224,9 +269,8 @@ def _count_phrases(texts: DataFrame, lengths: range, words: np.ndarray, pairs: n
             ids, n = ids[first[n >= least]], n[n >= least]
             ends = np.arange(0, k * len(n) + 1, k, dtype=np.int32)
             return pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.ravel().view(np.int64))),
-                 pa.array(phrase_hash(ids).view(np.int64) if len(ids) else [], pa.int64()), pa.array(n)],
-                ["ids", "hash", "n"])
+                [pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.ravel().view(np.int64))), pa.array(n)],
+                ["ids", "n"])
 
         held = []
         for batch in batches:
@@ -241,7 +285,7 @@ def _count_phrases(texts: DataFrame, lengths: range, words: np.ndarray, pairs: n
     return (texts.select("text", "lang").mapInArrow(
         count, "part int, length int, ids binary, counts binary")
         .repartitionById(partitions, F.col("part")).sortWithinPartitions("part", "length")
-        .mapInArrow(merge, "ids array<long>, hash long, n long"))
+        .mapInArrow(merge, "ids array<long>, n long"))
 
 
 def frequent_phrases(texts: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
@@ -253,18 +297,14 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int) -> tuple[DataFr
 
     def heavy(table, column):
         found = table.where(F.col("n") * SHARES > total).select(column).toArrow()
-        return found[column].to_numpy().astype(np.int64).view(np.uint64)
-
-    frequent = words.where(F.col("n") >= least)
-    word_map, heavy_words = hash_map(frequent, "id"), heavy(words, "id")
-    phrases = written(_count_phrases(texts, range(2, 3), word_map, None, heavy_words, partitions, least),
-                      "pairs")
-    if longest > 2:
-        both = np.concatenate([heavy_words, heavy(phrases, "hash")])
-        phrases = phrases.unionByName(written(_count_phrases(
-            texts, range(3, longest + 1), word_map, hash_map(phrases, "hash"), both, partitions, least),
-            "phrases"))
-    return words, phrases.select("ids", "n")
+        return found[column].to_numpy().astype(np.uint32)
+
+    word_map = hash_map(words.where(F.col("n") >= least), "id")
+    pairs = written(_pair_hashes(texts, word_map, partitions, least), "pairs")
+    phrases = written(_count_phrases(
+        texts, range(2, max(longest, 2) + 1), word_map, hash_map(pairs, "hash"),
+        np.concatenate([heavy(words, "id"), heavy(pairs, "hash")]), partitions, least), "phrases")
+    return words, phrases
 
 
 def collocations(df: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = 100,

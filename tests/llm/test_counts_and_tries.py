@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from repotrace.llm import lattice_model, phrases, prefix_trie, repeated_bytes
-from repotrace.llm.word_ids import WordReader
+from repotrace.llm.common import FILTER_BITS
+from repotrace.llm.word_ids import WordReader, text_ids
 
 SCHEMA = "doc_id long, text string, lang string, n string, id string, ids string"
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -82,6 +83,21 @@ def test_collocations_against_brute_force(spark, texts, monkeypatch):
     assert sorted(tuple(r) for r in got) == want and len(want) > 80
 
 
+def test_only_frequent_pairs_pass_the_hash_count(spark, texts, monkeypatch):
+    monkeypatch.setattr(phrases, "HELD_PAIRS", 100)
+    counts = Counter()
+    for block in WordReader(phrases.BLANKS, phrases.BREAKS).blocks(pa.array(texts * 2)):
+        ids = block.ids ^ text_ids(["xx"])
+        pairs = np.stack([ids[:-1], ids[1:]], 1)[block.joined[1:]]
+        counts.update(phrases.phrase_hash(pairs).astype(np.uint32).view(np.int32).tolist())
+    least = sorted(counts.values())[len(counts) // 2] + 1
+    table = spark.createDataFrame([(t, "xx") for t in texts * 2], "text string, lang string")
+    every_word = np.full((1 << FILTER_BITS) // 8, 255, np.uint8)
+    got = phrases._pair_hashes(table, every_word, 3, least).collect()
+    assert sorted(map(tuple, got)) == sorted((h, n) for h, n in counts.items() if n >= least)
+    assert 0 < len(got) < len(counts)
+
+
 def test_phrase_trie_counts_when_containers_burst_and_leave(monkeypatch):
     monkeypatch.setattr(phrases, "BURST", 10)
     rng = np.random.default_rng(1)
