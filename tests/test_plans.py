@@ -3,10 +3,13 @@ main chain, broadcasts only of small sides, and results independent of partition
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from repotrace.plans import linkage as L
 from repotrace.plans import panels as P
+from repotrace.plans import report
+from repotrace.sources.schemas import EXTRACTS
 from tests.compare import spark_rows
 
 
@@ -51,6 +54,43 @@ def test_deposit_chain_reads_the_url_extract_once(spark, data_dir):
     assert sum("[oaire_result_id,oaire_project_id" in line for line in scans) == 1
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_usage_table_drops_other_grants_before_the_large_joins(spark, data_dir, tables):
+    folder = f"{data_dir}/{tables}"
+    usage, every = report.run_usage_table(spark, folder), P.panels(spark, folder)
+    assert spark_rows(usage) == spark_rows(report.usage_table(every.repo_works, every.panel_works))
+    kept = P.cohort_panels(spark, folder).lk
+    cohort = {r.grant_id for r in every.cohort.collect()}
+    assert {r.corda_id for r in kept.work_hosts.collect()} == {
+        r.corda_id for r in every.lk.work_hosts.collect()} & cohort
+    assert "LeftSemi" in _plan(usage)
+
+
+def test_usage_table_with_missing_and_repeated_values(spark, tmp_path):
+    """Grants and projects without ids or panels, and links, records and sources that come twice."""
+    rows = {
+        "grants": [(1, "H2020", "LS1"), (2, "H2020", None), (3, "FP7", "LS1")],
+        "graph_project": [("p1", 1), ("p2", 2), ("p3", 3), ("p4", None), ("p5", 1)],
+        "result_project": [("w1", "p1"), ("w1", "p1"), ("w1", "p5"), ("w2", "p2"), ("w3", "p3"), ("w4", "p4")],
+        "result_urls": [(w, s) for w in ("w1", "w2", "w3", "w4") for s in ("s1", "s1", None)],
+        "result": [(f"w{i}", "publication") for i in range(1, 5)],
+        "datasources": [("10|s1", "Archive", ("Institutional Repository",))] * 2, "final_pubs": []}
+    names = {
+        "grants": ["grant_id", "programme", P.PANEL], "graph_project": ["oaire_project_id", "corda_id"],
+        "result_project": ["oaire_result_id", "oaire_project_id"], "result_urls": ["oaire_result_id", "data_source_id"],
+        "result": ["oaire_result_id", "oaire_result_type"], "datasources": ["id", "officialname", "datasourcetype"],
+        "final_pubs": []}
+    for table, values in rows.items():
+        full = [{**dict(zip(names[table], row)), **({"funding_stream": "ERC"} if table == "graph_project" else {})}
+                for row in values]
+        columns = EXTRACTS[table].names
+        spark.createDataFrame([tuple(r.get(c) for c in columns) for r in full], EXTRACTS[table]).write.parquet(
+            f"{tmp_path}/{table}.parquet")
+    got = {(r.reference_evaluation_panel, r.works, r.projects_with_repo_works, r.projects)
+           for r in report.run_usage_table(spark, str(tmp_path)).collect()}
+    assert got == {("LS1", 1, 1, 1), (None, 1, 1, 1)}
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     base = spark_rows(P.run_repo_works_by_panel(spark, folder))
